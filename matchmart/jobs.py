@@ -644,3 +644,32 @@ def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position",
         parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
     )
+
+
+# DuckDB reference SQL for the storage and stream jobs whose results are stated
+# by other models: a job that stores rows and reads them back returns exactly
+# the rows it was given.
+RAW_TEAMS_ROWS_SQL = "SELECT * FROM raw_teams"
+RAW_LEAGUES_ROWS_SQL = "SELECT * FROM raw_leagues"
+RAW_MATCHES_ROWS_SQL = "SELECT * FROM raw_matches"
+
+
+def _stream_load_report_sql() -> str:
+    from matchmart.operators import pages_sql as P
+
+    loaded = {
+        "leagues": P.LOADED_LEAGUES_SQL,
+        "tournaments": P.LOADED_TOURNAMENTS_SQL,
+        "teams": P.LOADED_TEAMS_SQL,
+        "matches": P.LOADED_MATCHES_SQL,
+        "tournament_rosters": P.LOADED_TOURNAMENT_ROSTERS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count, "
+        f"(SELECT count(*) FROM ({P.REJECTED_PAGES_SQL}) WHERE entity = '{RAW_TABLES[t].source_entity}')::BIGINT "
+        "AS rejected_pages"
+        for t, sql in loaded.items()
+    )
+
+
+STREAM_LOAD_REPORT_SQL = _stream_load_report_sql()

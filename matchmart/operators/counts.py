@@ -94,3 +94,4 @@ def tournament_activity(
         zero_fill("finished_matches").alias("finished_matches"),
         zero_fill("upcoming_matches").alias("upcoming_matches"),
     )
+

@@ -10,7 +10,6 @@ refusing a page needs no shuffle and no second pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,23 +29,15 @@ from matchmart.sources.pages import element_count
 
 ID, TS, TEXT, NULL_ID, NULL_TEXT = "id", "ts", "text", "null_id", "null_text"
 
-Extractor = Callable[[Column], Column]
+Path = tuple
 
 
-def _f(*path) -> Extractor:
-    """Extractor following field names (str) and array slots (int) from an item."""
-
-    def get(item: Column) -> Column:
-        c = item
-        for step in path:
-            c = array_slot(c, step) if isinstance(step, int) else c.getField(step)
-        return c
-
-    return get
-
-
-def _none(item: Column) -> Column:
-    return F.lit(None)
+def extract(item: Column, path: Path) -> Column:
+    """Follow field names (str) and 0-based array slots (int) from an item; NULL-safe."""
+    c = item
+    for step in path:
+        c = array_slot(c, step) if isinstance(step, int) else c.getField(step)
+    return c
 
 
 @dataclass(frozen=True)
@@ -56,7 +47,7 @@ class Flattener:
     table: str
     entity: str
     wire: T.StructType
-    fields: tuple[tuple[str, str, Extractor], ...]
+    fields: tuple[tuple[str, str, Path], ...]
     fans_out_teams: bool = False
 
     @property
@@ -77,8 +68,8 @@ class Flattener:
     def is_bad(self, item: Column) -> Column:
         """True when some value of the item cannot be read as its column's type."""
         flags = [
-            is_bad_id(get(item)) if kind == ID else is_bad_timestamp(get(item))
-            for _, kind, get in self.fields
+            is_bad_id(extract(item, path)) if kind == ID else is_bad_timestamp(extract(item, path))
+            for _, kind, path in self.fields
             if kind in (ID, TS)
         ]
         out = F.lit(False)
@@ -102,15 +93,22 @@ class Flattener:
         return F.flatten(F.filter(per_record, lambda a: a.isNotNull()))
 
     def columns(self, item: Column) -> list[Column]:
-        return [self.value(kind, get(item)).alias(name) for name, kind, get in self.fields]
+        return [self.value(kind, extract(item, path)).alias(name) for name, kind, path in self.fields]
+
+
+def _f(*path) -> Path:
+    return tuple(path)
+
+
+def _rec(*path) -> Path:
+    return ("rec", *path)
 
 
-def _rec(*path) -> Extractor:
-    return _f("rec", *path)
+def _team(*path) -> Path:
+    return ("team", *path)
 
 
-def _team(*path) -> Extractor:
-    return _f("team", *path)
+_none: Path = ()
 
 
 # Field mappings of the five raw tables: (column, kind, JSON path).

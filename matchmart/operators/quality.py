@@ -191,3 +191,22 @@ def check_not_empty(tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _raw_matches_columns() -> list[str]:
+    from matchmart.schemas import RAW_MATCHES
+
+    return [f.name for f in RAW_MATCHES.fields]
+
+
+# DuckDB reference SQL for the checks on the raw matches table.
+DUPLICATE_MATCH_IDS_SQL = """
+SELECT match_id, count(*)::BIGINT AS occurrences
+FROM raw_matches WHERE match_id IS NOT NULL
+GROUP BY match_id HAVING count(*) > 1
+"""
+
+RAW_MATCHES_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_rows FROM raw_matches"
+    for c in _raw_matches_columns()
+)

@@ -5,6 +5,12 @@ single task, so one group holding a third of the data becomes one straggler
 task.  Here the rows are range-partitioned on (group, order): a large group
 spans several partitions, each numbers its slice locally, and a small table of
 per-partition counts gives each slice its offset.
+
+The numbered slices are checkpointed before the offsets are taken, so the
+counts and the rows they apply to come from one and the same range
+partitioning (range bounds are sampled, and a recomputed branch could
+otherwise be cut differently); the checkpoint also cuts the lineage, so a lost
+executor does not send the job back to the start.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.session import checkpoint_root
+
 _PID = "_range_part"
 _LOCAL = "_local_number"
 _COUNT = "_slice_rows"
@@ -40,8 +48,11 @@ def number_within_groups(
         _PID, F.spark_partition_id()
     )
     local_spec = Window.partitionBy(_PID, *groups).orderBy(*order)
-    local = ranged.withColumn(_LOCAL, F.row_number().over(local_spec)).withColumn(
-        _COUNT, F.count(F.lit(1)).over(Window.partitionBy(_PID, *groups))
+    checkpoint_root(df.sparkSession)
+    local = (
+        ranged.withColumn(_LOCAL, F.row_number().over(local_spec))
+        .withColumn(_COUNT, F.count(F.lit(1)).over(Window.partitionBy(_PID, *groups)))
+        .checkpoint(eager=True)
     )
     slices = local.groupBy(_PID, *groups).agg(F.max(_COUNT).alias(_COUNT))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(

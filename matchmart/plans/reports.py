@@ -268,3 +268,239 @@ def raw_load_summary(raw: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL over the raw tables, registered under their file names.
+def _declared_checks_sql() -> str:
+    from matchmart.operators.quality import DECLARED_CHECKS
+    from matchmart.plans import models as M
+
+    sources = {
+        "stg_leagues": M.STG_LEAGUES_SQL,
+        "stg_tournaments": M.STG_TOURNAMENTS_SQL,
+        "stg_teams": M.STG_TEAMS_SQL,
+        "stg_matches": M.STG_MATCHES_SQL,
+        "stg_tournament_rosters": M.STG_TOURNAMENT_ROSTERS_SQL,
+        "dim_leagues": M.DIM_LEAGUES_SQL,
+        "dim_tournaments": M.DIM_TOURNAMENTS_SQL,
+        "dim_teams": M.DIM_TEAMS_SQL,
+        "fact_matches": M.FACT_MATCHES_SQL,
+        "fact_tournament_team_participation": M.FACT_TOURNAMENT_TEAM_PARTICIPATION_SQL,
+    }
+    parts = []
+    for spec in DECLARED_CHECKS:
+        src = f"({sources[spec.model]})"
+        for u in spec.unique:
+            parts.append(
+                f"SELECT '{spec.model}' AS model, '{u}' AS column_name, 'unique' AS check_name, "
+                f"(SELECT count(*) FROM (SELECT {u} FROM {src} WHERE {u} IS NOT NULL "
+                f"GROUP BY {u} HAVING count(*) > 1))::BIGINT AS failures"
+            )
+        for c in spec.not_null:
+            parts.append(
+                f"SELECT '{spec.model}', '{c}', 'not_null', "
+                f"(SELECT count(*) FROM {src} WHERE {c} IS NULL)::BIGINT"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM ({body})"
+
+
+def _layer_sources() -> list[tuple[str, str, str]]:
+    from matchmart.plans import models as M
+
+    raw = [("raw", name, f"raw_{name}") for name in RAW_TABLES]
+    built = [
+        ("analytics", "dim_leagues", f"({M.DIM_LEAGUES_SQL})"),
+        ("analytics", "dim_tournaments", f"({M.DIM_TOURNAMENTS_SQL})"),
+        ("analytics", "dim_teams", f"({M.DIM_TEAMS_SQL})"),
+        ("analytics", "fact_matches", f"({M.FACT_MATCHES_SQL})"),
+        ("analytics", "fact_tournament_team_participation", f"({M.FACT_TOURNAMENT_TEAM_PARTICIPATION_SQL})"),
+        ("analytics", "mart_team_match_results", f"({M.MART_TEAM_MATCH_RESULTS_SQL})"),
+        ("analytics", "mart_tournament_activity", f"({M.MART_TOURNAMENT_ACTIVITY_SQL})"),
+    ]
+    return raw + built
+
+
+DECLARED_CHECKS_SQL = _declared_checks_sql()
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT count(*) FROM {src})::BIGINT AS row_count"
+    for layer, name, src in _layer_sources()
+)
+
+TABLES_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT count(*) FROM {src}) > 0 AS has_rows"
+    for layer, name, src in _layer_sources()
+)
+
+
+def _duplicate_load_sql() -> str:
+    parts = []
+    for name, spec in RAW_TABLES.items():
+        t = f"raw_{name}"
+        keys = ", ".join(spec.keys)
+        null_key = " OR ".join(f"{k} IS NULL" for k in spec.keys)
+        parts.append(
+            f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {t}))::BIGINT AS current_rows, "
+            f"(SELECT count(*) FROM {t} WHERE {null_key})::BIGINT AS null_key_rows"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        "SELECT table_name, row_count, distinct_rows, current_rows, null_key_rows, "
+        f"distinct_rows - current_rows AS superseded_rows FROM ({body})"
+    )
+
+
+DUPLICATE_LOAD_REPORT_SQL = _duplicate_load_sql()
+
+
+def _stale_versions_sql() -> str:
+    from matchmart.plans.models import LATEST_MATCH_ROWS_SQL
+
+    return f"""
+WITH latest AS ({LATEST_MATCH_ROWS_SQL}),
+     stats AS (SELECT match_id, count(*)::BIGINT AS row_count, max(modified_at) AS max_modified_at
+               FROM raw_matches WHERE match_id IS NOT NULL GROUP BY match_id)
+SELECT s.match_id, s.row_count, l.modified_at AS current_modified_at, l.match_status AS current_status,
+       s.max_modified_at
+FROM stats s JOIN latest l ON s.match_id = l.match_id
+WHERE l.modified_at IS NOT NULL AND s.max_modified_at > l.modified_at
+"""
+
+
+STALE_MATCH_VERSIONS_SQL = _stale_versions_sql()
+
+
+def _orphans_sql() -> str:
+    from matchmart.plans import models as M
+
+    refs = [
+        ("match_tournament", M.FACT_MATCHES_SQL, "tournament_id", M.DIM_TOURNAMENTS_SQL, "tournament_id"),
+        ("side_team", M.INT_MATCH_OPPONENTS_SQL, "team_id", M.DIM_TEAMS_SQL, "team_id"),
+        ("roster_team", M.FACT_TOURNAMENT_TEAM_PARTICIPATION_SQL, "team_id", M.DIM_TEAMS_SQL, "team_id"),
+        ("tournament_league", M.DIM_TOURNAMENTS_SQL, "league_id", M.DIM_LEAGUES_SQL, "league_id"),
+        ("match_winner", M.FACT_MATCHES_SQL, "winner_id", M.DIM_TEAMS_SQL, "team_id"),
+    ]
+    parts = [
+        f"SELECT '{ref}' AS reference, s.{col} AS id, count(*)::BIGINT AS rows FROM ({src}) s "
+        f"WHERE s.{col} IS NOT NULL AND s.{col} NOT IN "
+        f"(SELECT {key} FROM ({tgt}) WHERE {key} IS NOT NULL) GROUP BY s.{col}"
+        for ref, src, col, tgt, key in refs
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+ORPHAN_REFERENCES_SQL = _orphans_sql()
+
+
+def _load_summary_sql() -> str:
+    parts = []
+    for name, spec in RAW_TABLES.items():
+        null_key = " OR ".join(f"{k} IS NULL" for k in spec.keys)
+        key = spec.keys[0] if len(spec.keys) == 1 else "[" + ", ".join(spec.keys) + "]"
+        parts.append(
+            f"SELECT 'raw_{name}' AS table_name, CAST(ingested_at AS DATE) AS load_date, "
+            f"count(*)::BIGINT AS row_count, "
+            f"count(DISTINCT CASE WHEN NOT ({null_key}) THEN {key} END)::BIGINT AS distinct_keys, "
+            f"count(*) FILTER (WHERE {null_key})::BIGINT AS null_key_rows "
+            f"FROM raw_{name} GROUP BY 2"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_LOAD_SUMMARY_SQL = _load_summary_sql()
+
+
+def _team_sql() -> dict[str, str]:
+    from matchmart.plans import models as M
+
+    team_matches_sql = f"""
+WITH fm AS ({M.FACT_MATCHES_SQL}),
+tm AS (
+  SELECT DISTINCT team_id, match_id, opponent_id, match_status, scheduled_at,
+         coalesce(winner_id = team_id, false) AS is_winner
+  FROM (SELECT match_id, match_status, scheduled_at, winner_id, opponent_1_id AS team_id, opponent_2_id AS opponent_id
+        FROM fm WHERE opponent_1_id IS NOT NULL AND match_id IS NOT NULL
+        UNION ALL
+        SELECT match_id, match_status, scheduled_at, winner_id, opponent_2_id, opponent_1_id
+        FROM fm WHERE opponent_2_id IS NOT NULL AND match_id IS NOT NULL)
+)"""
+    return {
+        "win_rates": team_matches_sql
+        + """
+SELECT team_id, count(*)::BIGINT AS matches,
+       count(*) FILTER (WHERE match_status = 'finished')::BIGINT AS finished_matches,
+       count(*) FILTER (WHERE match_status = 'finished' AND is_winner)::BIGINT AS wins,
+       CASE WHEN count(*) FILTER (WHERE match_status = 'finished') > 0
+            THEN (count(*) FILTER (WHERE match_status = 'finished' AND is_winner))::DOUBLE
+                 / count(*) FILTER (WHERE match_status = 'finished') END AS win_rate
+FROM tm GROUP BY team_id
+""",
+        "history": team_matches_sql
+        + """
+SELECT team_id, match_id,
+       (row_number() OVER (PARTITION BY team_id ORDER BY scheduled_at ASC NULLS LAST, match_id ASC))::INTEGER AS match_seq,
+       scheduled_at, match_status, opponent_id, is_winner
+FROM tm
+""",
+        "monthly": team_matches_sql
+        + """
+SELECT team_id, CAST(date_trunc('month', scheduled_at) AS DATE) AS month,
+       count(*)::BIGINT AS finished_matches, count(*) FILTER (WHERE is_winner)::BIGINT AS wins
+FROM tm WHERE match_status = 'finished' AND scheduled_at IS NOT NULL GROUP BY 1, 2
+""",
+        "h2h": f"""
+WITH fm AS ({M.FACT_MATCHES_SQL})
+SELECT least(opponent_1_id, opponent_2_id) AS team_a, greatest(opponent_1_id, opponent_2_id) AS team_b,
+       count(DISTINCT match_id)::BIGINT AS matches,
+       count(DISTINCT CASE WHEN match_status = 'finished' THEN match_id END)::BIGINT AS finished_matches,
+       count(DISTINCT CASE WHEN match_status = 'finished' AND winner_id = least(opponent_1_id, opponent_2_id)
+                           THEN match_id END)::BIGINT AS team_a_wins,
+       count(DISTINCT CASE WHEN match_status = 'finished' AND winner_id = greatest(opponent_1_id, opponent_2_id)
+                           THEN match_id END)::BIGINT AS team_b_wins
+FROM fm
+WHERE match_id IS NOT NULL AND opponent_1_id IS NOT NULL AND opponent_2_id IS NOT NULL
+  AND opponent_1_id <> opponent_2_id
+GROUP BY 1, 2
+""",
+        "top": f"""
+WITH a AS ({M.MART_TOURNAMENT_ACTIVITY_SQL})
+SELECT (row_number() OVER (ORDER BY total_matches DESC, team_count DESC, tournament_id ASC))::INTEGER AS rank,
+       tournament_id, tournament_name, total_matches, team_count
+FROM a WHERE tournament_id IS NOT NULL
+ORDER BY total_matches DESC, team_count DESC, tournament_id ASC LIMIT 10
+""",
+        "league": f"""
+WITH a AS ({M.MART_TOURNAMENT_ACTIVITY_SQL}),
+     fp AS ({M.FACT_TOURNAMENT_TEAM_PARTICIPATION_SQL}),
+     dl AS ({M.DIM_LEAGUES_SQL}),
+     s AS (SELECT league_id, count(*)::BIGINT AS tournaments, sum(total_matches)::BIGINT AS total_matches,
+                  sum(finished_matches)::BIGINT AS finished_matches, sum(upcoming_matches)::BIGINT AS upcoming_matches
+           FROM a GROUP BY league_id),
+     t AS (SELECT a.league_id, count(DISTINCT fp.team_id)::BIGINT AS distinct_teams
+           FROM a JOIN fp ON a.tournament_id = fp.tournament_id
+           WHERE fp.team_id IS NOT NULL GROUP BY a.league_id)
+SELECT s.league_id, dl.league_name, s.tournaments, s.total_matches, s.finished_matches, s.upcoming_matches,
+       coalesce(t.distinct_teams, 0)::BIGINT AS distinct_teams
+FROM s LEFT JOIN t ON s.league_id IS NOT DISTINCT FROM t.league_id
+       LEFT JOIN dl ON s.league_id = dl.league_id
+""",
+        "sizes": f"""
+WITH a AS ({M.MART_TOURNAMENT_ACTIVITY_SQL})
+SELECT team_count, count(*)::BIGINT AS tournaments, avg(total_matches)::DOUBLE AS avg_total_matches,
+       max(total_matches)::BIGINT AS max_total_matches
+FROM a GROUP BY team_count
+""",
+    }
+
+
+_TEAM_SQL = _team_sql()
+TEAM_WIN_RATES_SQL = _TEAM_SQL["win_rates"]
+TEAM_MATCH_HISTORY_SQL = _TEAM_SQL["history"]
+TEAM_RESULTS_BY_MONTH_SQL = _TEAM_SQL["monthly"]
+HEAD_TO_HEAD_SQL = _TEAM_SQL["h2h"]
+MOST_ACTIVE_TOURNAMENTS_SQL = _TEAM_SQL["top"]
+LEAGUE_ACTIVITY_SUMMARY_SQL = _TEAM_SQL["league"]
+TOURNAMENT_SIZE_DISTRIBUTION_SQL = _TEAM_SQL["sizes"]
