@@ -296,15 +296,10 @@ def _store(spark: SparkSession, purpose: str, base=None):
 
 
 def _ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from matchmart.plans.ingest import ingest_entity, quarantine
-    from matchmart.schemas import RAW_TABLES
+    from matchmart.plans.ingest import ingest_entity
 
     store = _store(spark, f"ingest_{table}")
-    p = pages(spark, tables_dir)
-    ingest_entity(p, table, store)
-    quarantine(p.where(F.col("entity") == RAW_TABLES[table].source_entity), store.quarantine_path())
+    ingest_entity(pages(spark, tables_dir), table, store)
     return store.read(table)
 
 
@@ -424,9 +419,7 @@ def winner_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.counts import team_counts as counts
-
-    return counts(models(spark, tables_dir)["fact_tournament_team_participation"])
+    return models(spark, tables_dir)["team_counts"]
 
 
 def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,7 +438,7 @@ def zero_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchmart.operators.counts import zero_fill_team_counts
 
     m = models(spark, tables_dir)
-    return zero_fill_team_counts(m["dim_tournaments"], m["fact_tournament_team_participation"])
+    return zero_fill_team_counts(m["dim_tournaments"], m["team_counts"])
 
 
 # Quality.

@@ -38,6 +38,21 @@ def team_counts(participation: DataFrame) -> DataFrame:
     )
 
 
+def team_counts_from_history(raw_rosters: DataFrame) -> DataFrame:
+    """The same counts as :func:`team_counts`, read straight from the raw roster history.
+
+    Roster rows are never deleted, so the participation fact holds exactly one
+    row per distinct (tournament_id, team_id) pair of the history: the teams of
+    a tournament are the same set either way.  Counting them here reads two
+    columns and needs no latest-row window.  The distinct count is planned as a
+    partial aggregate on (tournament, team) before the shuffle, so a tournament
+    listed in millions of loads is reduced on the map side.
+    """
+    return raw_rosters.groupBy("tournament_id").agg(
+        F.count_distinct("team_id").alias("team_count")
+    )
+
+
 def _status_count(status: str):
     return F.count_if((F.col("match_status") == status) & F.col("match_id").isNotNull())
 
@@ -64,23 +79,28 @@ def match_activity_counts(fact_matches: DataFrame) -> DataFrame:
     )
 
 
-def zero_fill_team_counts(dim_tournaments: DataFrame, participation: DataFrame) -> DataFrame:
-    """Every tournament of the dimension with its team count, 0 when nothing matches."""
-    counts = team_counts(participation).where(F.col("tournament_id").isNotNull())
+def zero_fill_team_counts(dim_tournaments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every tournament of the dimension with its team count, 0 when nothing matches.
+
+    ``counts`` is :func:`team_counts` or :func:`team_counts_from_history`.
+    """
+    counts = counts.where(F.col("tournament_id").isNotNull())
     return dim_tournaments.select("tournament_id").join(counts, "tournament_id", "left").select(
         "tournament_id", zero_fill("team_count").alias("team_count")
     )
 
 
 def tournament_activity(
-    dim_tournaments: DataFrame, participation: DataFrame, fact_matches: DataFrame
+    dim_tournaments: DataFrame, teams: DataFrame, fact_matches: DataFrame
 ) -> DataFrame:
     """One row per dimension tournament with team, total, finished and upcoming counts.
 
-    Left joins on plain equality: a NULL tournament id matches nothing, and
-    matches of unknown tournaments do not appear.  Teams come from rosters.
+    ``teams`` holds the team count per tournament (:func:`team_counts` or
+    :func:`team_counts_from_history`).  Left joins on plain equality: a NULL
+    tournament id matches nothing, and matches of unknown tournaments do not
+    appear.  Teams come from rosters, not from match opponents.
     """
-    teams = team_counts(participation).where(F.col("tournament_id").isNotNull())
+    teams = teams.where(F.col("tournament_id").isNotNull())
     matches = match_activity_counts(fact_matches).where(F.col("tournament_id").isNotNull())
     joined = (
         dim_tournaments.select(*DIM_TOURNAMENT_HEAD)

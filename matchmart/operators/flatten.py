@@ -223,10 +223,11 @@ def page_has_bad_value(flattener: Flattener, records: Column | None = None) -> C
     """True when the decoded array is unreadable or one of its items holds a bad value.
 
     An array body that does not decode under the record schema (an element that
-    is a scalar rather than an object) counts as holding a bad value.
+    is a scalar rather than an object) counts as holding a bad value.  The
+    array is referenced once, so the body is decoded once.
     """
     records = F.col("records") if records is None else records
-    return records.isNull() | F.exists(flattener.items(records), flattener.is_bad)
+    return F.coalesce(F.exists(flattener.items(records), flattener.is_bad), F.lit(True))
 
 
 def flatten_pages(pages: DataFrame, table: str, ids: bool = True) -> DataFrame:
@@ -239,14 +240,17 @@ def flatten_pages(pages: DataFrame, table: str, ids: bool = True) -> DataFrame:
     """
     fl = flattener_for(table)
     decoded = decode(pages.where(F.col("entity") == fl.entity), fl.wire)
-    accepted = decoded.where(
-        F.col("n_elements").isNotNull() & ~page_has_bad_value(fl)
+    # Validity is decided inside the generator: a refused page explodes a NULL
+    # array.  An outer explode keeps the optimizer from inferring a filter on
+    # the array, which it would push below the decoding and so parse twice.
+    accepted = F.when(
+        F.col("n_elements").isNotNull() & ~page_has_bad_value(fl), fl.items(F.col("records"))
     )
-    exploded = accepted.select(
+    exploded = decoded.select(
         "page_id",
         "fetched_at",
-        F.posexplode(fl.items(F.col("records"))).alias("_seq", "_item"),
-    )
+        F.posexplode_outer(accepted).alias("_seq", "_item"),
+    ).where(F.col("_seq").isNotNull())
     item = F.col("_item")
     if fl.fans_out_teams:
         position = [
@@ -278,9 +282,7 @@ def rejection_reason(pages: DataFrame) -> Column:
     for entity in schemas.ENTITIES:
         loads = [fl for fl in FLATTENERS.values() if fl.entity == entity]
         records = F.from_json("body", T.ArrayType(loads[0].wire))
-        bad = F.lit(False)
-        for fl in loads:
-            bad = bad | page_has_bad_value(fl, records)
+        bad = _records_bad(loads, records)
         cond = F.col("entity") == entity
         branches = F.when(cond, bad) if branches is None else branches.when(cond, bad)
     return (
@@ -290,14 +292,45 @@ def rejection_reason(pages: DataFrame) -> Column:
     )
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages the loads refuse, with the reason: page_id, entity, fetched_at, reason."""
+def _records_bad(loads: list[Flattener], records: Column) -> Column:
+    """Whether any load of one endpoint refuses the decoded array, referencing it once."""
+
+    def pair_bad(fl: Flattener, r: Column):
+        return lambda t: fl.is_bad(F.struct(r.alias("rec"), t.alias("team")))
+
+    def record_bad(r: Column) -> Column:
+        out = F.lit(False)
+        for fl in loads:
+            if fl.fans_out_teams:
+                team_bad = F.exists(r.getField("teams"), pair_bad(fl, r))
+                out = out | F.coalesce(team_bad, F.lit(False))
+            else:
+                out = out | fl.is_bad(r)
+        return out
+
+    return F.coalesce(F.exists(records, record_bad), F.lit(True))
+
+
+def with_rejection(pages: DataFrame, columns: list[str]) -> DataFrame:
+    """The refused pages among ``pages``: ``columns`` plus their ``reason``.
+
+    The reason is computed once per page; keeping only refused pages through an
+    outer explode of the reason stops the optimizer from pushing the filter
+    below the decoding and so decoding each body twice.
+    """
+    reasoned = pages.select(*columns, rejection_reason(pages).alias("_reason"))
+    kept = F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason")))
     return (
-        pages.select("page_id", "entity", "fetched_at", rejection_reason(pages).alias("reason"))
+        reasoned.select(*columns, F.explode_outer(kept).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages the loads refuse, with the reason: page_id, entity, fetched_at, reason."""
+    return with_rejection(pages, ["page_id", "entity", "fetched_at"])
+
+
 def conform_columns(df: DataFrame, target: T.StructType) -> DataFrame:
     """Lay ``df`` out as ``target`` by column name.
 

@@ -8,8 +8,9 @@ raw columns) and of every roster pair.  This version reads far less:
   current roster rows are exactly its distinct teams over all raw rows, and the
   roster history needs no deduplication at all;
 * the current row of a match is chosen on five pruned columns (key, load order,
-  tournament and status), breaking exact load-order ties on those columns only,
-  and the match counts are HyperLogLog estimates.
+  tournament and status) instead of all of them, so only rows tied exactly on
+  load order may resolve differently from the full rule; the match ids of the
+  current rows are unique, so they are counted directly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from matchmart.schemas import FINISHED, NOT_STARTED
 
 
 def approx_tournament_activity(
-    dim_tournaments: DataFrame, raw_rosters: DataFrame, raw_matches: DataFrame, rsd: float = 0.01
+    dim_tournaments: DataFrame, raw_rosters: DataFrame, raw_matches: DataFrame, rsd: float = 0.02
 ) -> DataFrame:
     """Estimated team, total, finished and upcoming counts per dimension tournament."""
     teams = (
@@ -36,13 +37,9 @@ def approx_tournament_activity(
         F.col("tournament_id").isNotNull() & F.col("match_id").isNotNull()
     )
     matches = current.groupBy("tournament_id").agg(
-        F.approx_count_distinct("match_id", rsd).alias("total_matches"),
-        F.approx_count_distinct(F.when(F.col("match_status") == FINISHED, F.col("match_id")), rsd).alias(
-            "finished_matches"
-        ),
-        F.approx_count_distinct(F.when(F.col("match_status") == NOT_STARTED, F.col("match_id")), rsd).alias(
-            "upcoming_matches"
-        ),
+        F.count(F.lit(1)).alias("total_matches"),
+        F.count_if(F.col("match_status") == FINISHED).alias("finished_matches"),
+        F.count_if(F.col("match_status") == NOT_STARTED).alias("upcoming_matches"),
     )
     joined = (
         dim_tournaments.select("tournament_id")

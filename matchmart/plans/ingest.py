@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.flatten import flatten_pages, rejected_pages
+from matchmart.operators.flatten import flatten_pages, with_rejection
 from matchmart.schemas import RAW_TABLES
 from matchmart.sinks import append_raw
+from matchmart.sources.pages import known_entity
 from matchmart.sources.raw import scan_raw
 
 QUARANTINE_COLUMNS = ["page_id", "entity", "page", "per_page", "fetched_at", "reason", "body"]
@@ -79,36 +80,52 @@ class RawStore:
         return p.getFileSystem(conf).exists(p)
 
 
-def quarantine(pages: DataFrame, path: str, entities: Iterable[str] | None = None) -> int:
-    """Append the refused pages (with their reason and body) to the quarantine at ``path``."""
-    scoped = pages if entities is None else pages.where(F.col("entity").isin(*entities))
-    reasons = rejected_pages(scoped).select("page_id", "reason")
-    refused = scoped.join(reasons, "page_id").select(*QUARANTINE_COLUMNS)
+def quarantine(pages: DataFrame, path: str) -> int:
+    """Append the refused pages, with their reason and body, to the quarantine at ``path``.
+
+    One pass: the reason is computed on the page rows themselves and the count
+    is observed on the write.  Nothing is written when no page is refused.
+    """
+    columns = [c for c in QUARANTINE_COLUMNS if c != "reason"]
+    refused = with_rejection(pages, columns).select(*QUARANTINE_COLUMNS)
+    seen = Observation("refused")
+    observed = refused.observe(seen, F.count(F.lit(1)).alias("pages"))
     if refused.isEmpty():
         return 0
-    refused.write.mode("append").parquet(path)
-    return refused.count()
+    observed.write.mode("append").parquet(path)
+    return int(seen.get["pages"])
 
 
-def ingest_entity(pages: DataFrame, table: str, store: RawStore) -> LoadResult:
+def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refused: bool = True) -> LoadResult:
     """Load one raw table from the landed pages: append the accepted rows, report the count.
 
-    Refused pages of the table's source endpoint are counted; they are written
-    to the quarantine by :func:`quarantine`.
+    Refused pages of the table's source endpoint are written to the store's
+    quarantine with their reason (unless ``quarantine_refused`` is false, for
+    a second table fed by the same endpoint).
     """
     spec = RAW_TABLES[table]
     rows = flatten_pages(pages, table, ids=False)
     appended = store.append(table, rows)
-    refused = (
-        rejected_pages(pages.where(F.col("entity") == spec.source_entity)).count()
-    )
+    refused = 0
+    if quarantine_refused:
+        own = pages.where(F.col("entity") == spec.source_entity)
+        refused = quarantine(own, store.quarantine_path())
     return LoadResult(table, appended, refused)
 
 
 def ingest_all(pages: DataFrame, store: RawStore) -> list[LoadResult]:
-    """The five loads, each independent: a refused page only withholds its own rows."""
-    results = [ingest_entity(pages, t, store) for t in RAW_TABLES]
-    quarantine(pages, store.quarantine_path())
+    """The five loads, each independent: a refused page only withholds its own rows.
+
+    Each endpoint's refused pages are quarantined once, and pages of endpoints
+    no load handles are quarantined as well.
+    """
+    results = []
+    seen_sources: set[str] = set()
+    for table, spec in RAW_TABLES.items():
+        first = spec.source_entity not in seen_sources
+        seen_sources.add(spec.source_entity)
+        results.append(ingest_entity(pages, table, store, quarantine_refused=first))
+    quarantine(pages.where(~known_entity()), store.quarantine_path())
     return results
 
 

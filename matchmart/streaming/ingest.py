@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.flatten import flatten_pages, rejected_pages
+from matchmart.operators.flatten import flatten_pages, with_rejection
 from matchmart.schemas import API_PAGES, RAW_TABLES
-from matchmart.sources.raw import scan_raw
 from matchmart.streaming.sinks import write_batch
 
 QUARANTINE = "_quarantine"
@@ -28,7 +27,7 @@ def _load_batch(raw_root: str):
             for table in RAW_TABLES:
                 rows = flatten_pages(batch, table, ids=False)
                 write_batch(rows, f"{raw_root}/{table}", batch_id)
-            refused = batch.join(rejected_pages(batch).select("page_id", "reason"), "page_id")
+            refused = with_rejection(batch, batch.columns)
             write_batch(refused, f"{raw_root}/{QUARANTINE}", batch_id)
         finally:
             batch.unpersist()
@@ -60,18 +59,32 @@ def start_page_stream(
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_stream_raw(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     """A raw table written by the stream: the union of its committed micro-batches."""
+    spec = RAW_TABLES[table]
     path = f"{raw_root.rstrip('/')}/{table}"
-    return scan_raw(spark, path, table)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], spec.schema)
+    return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
 
 def stream_load_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """(table_name, row_count, rejected_pages) over everything the stream has loaded."""
     root = raw_root.rstrip("/")
+    quarantined = f"{root}/{QUARANTINE}"
+    pages = (
+        spark.read.schema(API_PAGES).parquet(quarantined)
+        if _exists(spark, quarantined)
+        else spark.createDataFrame([], API_PAGES)
+    )
     refused = (
-        spark.read.parquet(f"{root}/{QUARANTINE}")
-        .groupBy("entity")
+        pages.groupBy("entity")
         .agg(F.count_distinct("page_id").alias("rejected_pages"))
     )
     rows = None
