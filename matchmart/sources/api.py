@@ -98,7 +98,7 @@ class PagedApiReader(DataSourceReader):
         ]
 
     def read(self, partition: PageRange):
-        fetch = self._http if self.transport == "http" else self._landed()
+        fetch = self._http if self.transport == "http" else self._landed(partition.first, partition.last)
         for page in range(partition.first, partition.last + 1):
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             body, fetched = fetch(page)
@@ -123,7 +123,7 @@ class PagedApiReader(DataSourceReader):
         except (urllib.error.URLError, TimeoutError) as exc:
             raise ApiError(f"{self.path} page {page}: {type(exc).__name__}") from None
 
-    def _landed(self):
+    def _landed(self, first: int, last: int):
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
@@ -131,7 +131,12 @@ class PagedApiReader(DataSourceReader):
         table = pq.read_table(
             self.landed,
             columns=["entity", "page", "per_page", "fetched_at", "body"],
-            filters=[("entity", "=", source), ("per_page", "=", self.per_page)],
+            filters=[
+                ("entity", "=", source),
+                ("per_page", "=", self.per_page),
+                ("page", ">=", first),
+                ("page", "<=", last),
+            ],
         )
         newest: dict[int, tuple] = {}
         pages = table.column("page").to_pylist()
