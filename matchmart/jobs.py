@@ -553,6 +553,18 @@ def tournament_size_distribution(spark: SparkSession, tables_dir: str) -> DataFr
     return dist(models(spark, tables_dir)["mart_tournament_activity"])
 
 
+def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from matchmart.plans.reports import tournament_standings as standings
+
+    return standings(models(spark, tables_dir)["fact_matches"])
+
+
+def team_recent_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from matchmart.plans.reports import team_recent_form as form
+
+    return form(models(spark, tables_dir)["fact_matches"])
+
+
 # History, streams and estimates.
 
 

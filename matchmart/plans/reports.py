@@ -88,6 +88,47 @@ def head_to_head(fact_matches: DataFrame) -> DataFrame:
     )
 
 
+def tournament_standings(fact_matches: DataFrame) -> DataFrame:
+    """League table per tournament: each team's matches, wins, losses and no-results.
+
+    Over the distinct (team, match) sides of current matches with a tournament:
+    ``matches`` counts any status; ``wins`` finished matches the team won;
+    ``losses`` finished matches another team won; ``no_result`` finished
+    matches without a winner.  One partially aggregated grouping on
+    (tournament, team), so a large tournament is combined on the map side.
+    """
+    tm = team_matches(fact_matches, ["match_id", "match_status", "scheduled_at", "winner_id", "tournament_id"])
+    tm = tm.where(F.col("tournament_id").isNotNull())
+    finished = _finished()
+    return tm.groupBy("tournament_id", "team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(finished).alias("finished_matches"),
+        F.count_if(finished & F.col("is_winner")).alias("wins"),
+        F.count_if(finished & F.col("winner_id").isNotNull() & ~F.col("is_winner")).alias("losses"),
+        F.count_if(finished & F.col("winner_id").isNull()).alias("no_result"),
+    )
+
+
+def team_recent_form(fact_matches: DataFrame, k: int = 5) -> DataFrame:
+    """Each team's last ``k`` finished, scheduled matches, newest first, with the result.
+
+    ``result`` is 'W' (the team won), 'L' (another team won) or 'N' (no winner).
+    Planned as a per-team top-k: each map task forwards at most ``k`` rows per
+    team before the shuffle, however many matches a team has played.
+    """
+    tm = team_matches(fact_matches).where(_finished() & F.col("scheduled_at").isNotNull())
+    order = Window.partitionBy("team_id").orderBy(F.col("scheduled_at").desc(), F.col("match_id").desc())
+    ranked = tm.withColumn("recency", F.row_number().over(order)).where(F.col("recency") <= k)
+    return ranked.select(
+        "team_id",
+        "recency",
+        "match_id",
+        "scheduled_at",
+        "opponent_id",
+        F.when(F.col("is_winner"), "W").when(F.col("winner_id").isNotNull(), "L").otherwise("N").alias("result"),
+    )
+
+
 def most_active_tournaments(activity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` tournaments with most matches, then most teams, then lowest id.
 
@@ -413,6 +454,12 @@ def _load_summary_sql() -> str:
 RAW_LOAD_SUMMARY_SQL = _load_summary_sql()
 
 
+def _fact_sql() -> str:
+    from matchmart.plans.models import FACT_MATCHES_SQL
+
+    return FACT_MATCHES_SQL
+
+
 def _team_sql() -> dict[str, str]:
     from matchmart.plans import models as M
 
@@ -428,6 +475,7 @@ tm AS (
         FROM fm WHERE opponent_2_id IS NOT NULL AND match_id IS NOT NULL)
 )"""
     return {
+        "sides": team_matches_sql,
         "win_rates": team_matches_sql
         + """
 SELECT team_id, count(*)::BIGINT AS matches,
@@ -497,6 +545,7 @@ FROM a GROUP BY team_count
 
 
 _TEAM_SQL = _team_sql()
+_TEAM_MATCHES_SQL = _TEAM_SQL["sides"]
 TEAM_WIN_RATES_SQL = _TEAM_SQL["win_rates"]
 TEAM_MATCH_HISTORY_SQL = _TEAM_SQL["history"]
 TEAM_RESULTS_BY_MONTH_SQL = _TEAM_SQL["monthly"]
@@ -504,3 +553,33 @@ HEAD_TO_HEAD_SQL = _TEAM_SQL["h2h"]
 MOST_ACTIVE_TOURNAMENTS_SQL = _TEAM_SQL["top"]
 LEAGUE_ACTIVITY_SUMMARY_SQL = _TEAM_SQL["league"]
 TOURNAMENT_SIZE_DISTRIBUTION_SQL = _TEAM_SQL["sizes"]
+
+TOURNAMENT_STANDINGS_SQL = f"""
+WITH fm AS ({_fact_sql()}),
+tm AS (
+  SELECT DISTINCT tournament_id, team_id, match_id, match_status, winner_id,
+         coalesce(winner_id = team_id, false) AS is_winner
+  FROM (SELECT tournament_id, match_id, match_status, winner_id, opponent_1_id AS team_id FROM fm
+        WHERE opponent_1_id IS NOT NULL AND match_id IS NOT NULL
+        UNION ALL
+        SELECT tournament_id, match_id, match_status, winner_id, opponent_2_id FROM fm
+        WHERE opponent_2_id IS NOT NULL AND match_id IS NOT NULL)
+  WHERE tournament_id IS NOT NULL
+)
+SELECT tournament_id, team_id, count(*)::BIGINT AS matches,
+       count(*) FILTER (WHERE match_status = 'finished')::BIGINT AS finished_matches,
+       count(*) FILTER (WHERE match_status = 'finished' AND is_winner)::BIGINT AS wins,
+       count(*) FILTER (WHERE match_status = 'finished' AND winner_id IS NOT NULL AND NOT is_winner)::BIGINT AS losses,
+       count(*) FILTER (WHERE match_status = 'finished' AND winner_id IS NULL)::BIGINT AS no_result
+FROM tm GROUP BY tournament_id, team_id
+"""
+
+TEAM_RECENT_FORM_SQL = _TEAM_MATCHES_SQL + """
+SELECT team_id, recency, match_id, scheduled_at, opponent_id, result FROM (
+  SELECT team_id, match_id, scheduled_at, opponent_id,
+         CASE WHEN is_winner THEN 'W' WHEN winner_id IS NOT NULL THEN 'L' ELSE 'N' END AS result,
+         (row_number() OVER (PARTITION BY team_id ORDER BY scheduled_at DESC, match_id DESC))::INTEGER AS recency
+  FROM tm JOIN (SELECT match_id AS m, winner_id FROM fm) w ON w.m = tm.match_id
+  WHERE match_status = 'finished' AND scheduled_at IS NOT NULL)
+WHERE recency <= 5
+"""

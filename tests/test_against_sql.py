@@ -65,6 +65,8 @@ CASES = [
     (jobs.most_active_tournaments, R.MOST_ACTIVE_TOURNAMENTS_SQL),
     (jobs.league_activity_summary, R.LEAGUE_ACTIVITY_SUMMARY_SQL),
     (jobs.tournament_size_distribution, R.TOURNAMENT_SIZE_DISTRIBUTION_SQL),
+    (jobs.tournament_standings, R.TOURNAMENT_STANDINGS_SQL),
+    (jobs.team_recent_form, R.TEAM_RECENT_FORM_SQL),
     (jobs.refresh_warehouse, R.DECLARED_CHECKS_SQL),
     (jobs.upsert_latest_state, M.LATEST_MATCH_ROWS_SQL),
     (jobs.append_raw, jobs.RAW_TEAMS_ROWS_SQL),

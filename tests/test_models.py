@@ -7,9 +7,11 @@ from matchmart.plans.reports import (
     league_activity_summary,
     most_active_tournaments,
     team_match_history,
+    team_recent_form,
     team_results_by_month,
     team_win_rates,
     tournament_size_distribution,
+    tournament_standings,
 )
 from tests.conftest import assert_same_rows, ts
 from tests.rows import LOAD_1, LOAD_2, match, raw
@@ -126,3 +128,13 @@ def test_side_count_equals_present_opponent_ids(spark):
     assert m["int_match_opponents"].count() == present
     acts = m["mart_tournament_activity"].collect()
     assert all(a.finished_matches + a.upcoming_matches <= a.total_matches for a in acts)
+
+
+def test_standings_and_recent_form(spark):
+    fm = handworked(spark)["fact_matches"]
+    table = {(r.tournament_id, r.team_id): tuple(r)[2:] for r in tournament_standings(fm).collect()}
+    assert table == {(1, 10): (2, 1, 0, 1, 0), (1, 20): (1, 1, 1, 0, 0), (1, 30): (1, 0, 0, 0, 0)}
+    form = {(r.team_id, r.recency): (r.match_id, r.opponent_id, r.result) for r in team_recent_form(fm).collect()}
+    assert form == {(10, 1): (100, 20, "L"), (20, 1): (100, 10, "W")}
+    plan = team_recent_form(fm)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
