@@ -463,12 +463,9 @@ def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _layers(spark: SparkSession, tables_dir: str):
-    from matchmart.plans.models import DIMENSIONS, MARTS
+    from matchmart.plans.reports import layer_tables
 
-    m = models(spark, tables_dir)
-    raw = [("raw", name, df) for name, df in m.raw.items()]
-    built = [("analytics", t, m[t]) for t in tuple(DIMENSIONS) + MARTS]
-    return raw + built
+    return layer_tables(models(spark, tables_dir))
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:

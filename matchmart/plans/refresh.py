@@ -19,6 +19,9 @@ from matchmart.sinks import materialize_table, publish_dataframe_view
 
 TABLES = tuple(DIMENSIONS) + MARTS
 
+# The stored table each staging view is published into.
+STORED_FROM = {f"stg_{name}": table for table, name in DIMENSIONS.items()}
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -33,6 +36,11 @@ def refresh_warehouse(
     facts and marts are rebuilt in full as tables of ``database`` stored under
     ``warehouse_root``.  Each table is written once and later models read the
     written table, so the latest-row window over matches runs once per refresh.
+
+    The staging checks are evaluated on the stored table built from the same
+    staging rows (a dimension or fact is its staging view without the load
+    stamp, over the same raw snapshot, and every checked column is kept), so
+    checking does not rescan and re-sort the raw history a second time.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     models = Models(raw)
@@ -43,8 +51,9 @@ def refresh_warehouse(
         models.use(table, stored)
         if table == "fact_matches":
             publish_dataframe_view(models["int_match_opponents"], "int_match_opponents")
-    checked = {m: spark.table(m) for m in STAGING}
-    checked.update({t: spark.table(f"{database}.{t}") for t in DIMENSIONS})
+    stored = {t: spark.table(f"{database}.{t}") for t in DIMENSIONS}
+    checked = {view: stored[STORED_FROM[view]] for view in STAGING}
+    checked.update(stored)
     report = check_suite(checked)
     if fail_on_check:
         raise_on_failures(report.collect())

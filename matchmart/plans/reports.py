@@ -261,13 +261,22 @@ def stale_match_versions(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def _orphans(reference: str, source: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
+def distinct_keys(raw: DataFrame, name: str) -> DataFrame:
+    """The key set of raw table ``name``: one row per distinct key, NULL included.
+
+    A staging model, dimension or fact holds exactly one row per distinct key
+    of its raw history, so this is also its key set, read from the key columns
+    alone instead of building the latest rows.
+    """
+    return raw.select(*RAW_TABLES[name].keys).distinct()
+
+
+def _orphans(reference: str, source: DataFrame, column: str, known: DataFrame) -> DataFrame:
     counts = (
         source.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("id"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    known = target.where(F.col(key).isNotNull()).select(F.col(key).alias("id")).distinct()
     return counts.join(known, "id", "left_anti").select(F.lit(reference).alias("reference"), "id", "rows")
 
 
@@ -275,14 +284,23 @@ def orphan_references(models) -> DataFrame:
     """Ids that current facts refer to but no current dimension row holds, with row counts.
 
     Source ids are counted per id before the anti-join, so a popular id is one
-    row in the join however many rows refer to it.
+    row in the join however many rows refer to it.  The dimensions' key sets
+    and the participation pairs are read from the key columns of the raw
+    history (the models hold exactly those keys), so only the match and
+    tournament facts need their latest rows.
     """
+    raw = models.raw
+
+    def keys(name: str, column: str) -> DataFrame:
+        return raw[name].where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
+
+    pairs = distinct_keys(raw["tournament_rosters"], "tournament_rosters")
     parts = [
-        _orphans("match_tournament", models["fact_matches"], "tournament_id", models["dim_tournaments"], "tournament_id"),
-        _orphans("side_team", models["int_match_opponents"], "team_id", models["dim_teams"], "team_id"),
-        _orphans("roster_team", models["fact_tournament_team_participation"], "team_id", models["dim_teams"], "team_id"),
-        _orphans("tournament_league", models["dim_tournaments"], "league_id", models["dim_leagues"], "league_id"),
-        _orphans("match_winner", models["fact_matches"], "winner_id", models["dim_teams"], "team_id"),
+        _orphans("match_tournament", models["fact_matches"], "tournament_id", keys("tournaments", "tournament_id")),
+        _orphans("side_team", models["int_match_opponents"], "team_id", keys("teams", "team_id")),
+        _orphans("roster_team", pairs, "team_id", keys("teams", "team_id")),
+        _orphans("tournament_league", models["dim_tournaments"], "league_id", keys("leagues", "league_id")),
+        _orphans("match_winner", models["fact_matches"], "winner_id", keys("teams", "team_id")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -290,6 +308,33 @@ def orphan_references(models) -> DataFrame:
     return out
 
 
+def layer_tables(models) -> list[tuple[str, str, DataFrame]]:
+    """(layer, table_name, rows) of every raw table and every built table, for counting.
+
+    Where a built table has one row per distinct raw key (dimensions, facts,
+    and the activity mart, one row per tournament of the dimension), its rows
+    are stood in for by that key set, which has the same count and emptiness
+    and reads only key columns.  The match results mart needs the latest match
+    rows and is built.
+    """
+    raw = models.raw
+    out = [("raw", name, df) for name, df in raw.items()]
+    out += [
+        ("analytics", "dim_leagues", distinct_keys(raw["leagues"], "leagues")),
+        ("analytics", "dim_tournaments", distinct_keys(raw["tournaments"], "tournaments")),
+        ("analytics", "dim_teams", distinct_keys(raw["teams"], "teams")),
+        ("analytics", "fact_matches", distinct_keys(raw["matches"], "matches")),
+        (
+            "analytics",
+            "fact_tournament_team_participation",
+            distinct_keys(raw["tournament_rosters"], "tournament_rosters"),
+        ),
+        ("analytics", "mart_team_match_results", models["mart_team_match_results"]),
+        ("analytics", "mart_tournament_activity", distinct_keys(raw["tournaments"], "tournaments")),
+    ]
+    return out
+
+
 def raw_load_summary(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and load date: rows, distinct non-NULL keys and NULL-key rows."""
     parts = []
