@@ -457,9 +457,18 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 23 checks; each staging view is checked on the dimension or fact built from it.
+
+    A dimension or fact is its staging view without the load stamp and keeps
+    every checked column, so both models' checks come from one aggregate.
+    """
     from matchmart.operators.quality import check_suite as suite
+    from matchmart.plans.refresh import STORED_FROM
 
-    return suite(models(spark, tables_dir))
+    m = models(spark, tables_dir)
+    checked = {view: m[table] for view, table in STORED_FROM.items()}
+    checked.update({table: m[table] for table in STORED_FROM.values()})
+    return suite(checked)
 
 
 def _layers(spark: SparkSession, tables_dir: str):

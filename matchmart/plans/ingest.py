@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.flatten import flatten_pages, with_rejection
 from matchmart.schemas import RAW_TABLES
+from matchmart.session import path_exists
 from matchmart.sinks import append_raw
 from matchmart.sources.pages import known_entity
 from matchmart.sources.raw import scan_raw
@@ -61,7 +62,7 @@ class RawStore:
         parts = []
         if table in self.base:
             parts.append(self.base[table].select(*spec.columns))
-        if table in self._written or self._exists(self.path(table)):
+        if table in self._written or path_exists(self.spark, self.path(table)):
             parts.append(scan_raw(self.spark, self.path(table), table))
         if not parts:
             return self.spark.createDataFrame([], spec.schema)
@@ -73,12 +74,6 @@ class RawStore:
     def read_all(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in RAW_TABLES}
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
 
 def quarantine(pages: DataFrame, path: str) -> int:
     """Append the refused pages, with their reason and body, to the quarantine at ``path``.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.flatten import flatten_pages, with_rejection
 from matchmart.schemas import API_PAGES, RAW_TABLES
+from matchmart.session import path_exists
 from matchmart.streaming.sinks import write_batch
 
 QUARANTINE = "_quarantine"
@@ -59,17 +60,11 @@ def start_page_stream(
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_stream_raw(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     """A raw table written by the stream: the union of its committed micro-batches."""
     spec = RAW_TABLES[table]
     path = f"{raw_root.rstrip('/')}/{table}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
@@ -80,7 +75,7 @@ def stream_load_report(spark: SparkSession, raw_root: str) -> DataFrame:
     quarantined = f"{root}/{QUARANTINE}"
     pages = (
         spark.read.schema(API_PAGES).parquet(quarantined)
-        if _exists(spark, quarantined)
+        if path_exists(spark, quarantined)
         else spark.createDataFrame([], API_PAGES)
     )
     refused = (

@@ -8,20 +8,15 @@ rewrites only that folder.  Readers see the union of committed batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
+from matchmart.session import path_exists
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch's rows under ``root``; return False when already committed."""
     path = f"{root.rstrip('/')}/batch_id={batch_id}"
-    if _committed(df.sparkSession, path):
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return False
     df.write.mode("overwrite").parquet(path)
     return True
