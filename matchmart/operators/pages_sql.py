@@ -16,16 +16,16 @@ _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|
 
 
 def _is_array(body: str = "body") -> str:
-    return f"(json_valid({body}) AND json_type({body}::JSON) = 'ARRAY')"
+    return f"coalesce(json_type(TRY_CAST({body} AS JSON)) = 'ARRAY', false)"
 
 
 def _elements(where: str) -> str:
     """One row per element of the array pages matching ``where``: page columns, position, j."""
     return f"""
 SELECT page_id, entity, fetched_at, position::INTEGER AS position,
-       json_extract(body::JSON, '$[' || position || ']') AS j
+       json_extract(TRY_CAST(body AS JSON), '$[' || position || ']') AS j
 FROM (SELECT page_id, entity, fetched_at, body,
-             unnest(range(json_array_length(body::JSON)::BIGINT)) AS position
+             unnest(range(json_array_length(TRY_CAST(body AS JSON))::BIGINT)) AS position
       FROM api_pages WHERE {where} AND {_is_array()})"""
 
 
