@@ -8,12 +8,28 @@ folder inside the session's checkpoint directory (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from matchmart import functions as fn
+from matchmart import session, sinks
+from matchmart.operators import counts, flatten, quality, route, sides
+from matchmart.plans import approx, history, refresh, reports
+from matchmart.plans import ingest as loads
 from matchmart.plans.models import Models, latest_rows
-from matchmart.schemas import RAW_TABLES
-from matchmart.sources.pages import read_pages
+from matchmart.schemas import MATCH_WIRE, RAW_TABLES, RAW_TEAMS
+from matchmart.sources import api
+from matchmart.sources import pages as landed
 from matchmart.sources.raw import scan_raw
+from matchmart.streaming import ingest as stream_ingest
+from matchmart.streaming import state as stream_state
+
+# Run time stamped on records, and the cut-off of the history jobs.
+RUN_TS = "2026-01-01 00:00:00"
+AS_OF = "2025-01-01 00:00:00"
 
 
 def raw_path(tables_dir: str, name: str) -> str:
@@ -33,7 +49,7 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_pages(spark, pages_path(tables_dir))
+    return landed.read_pages(spark, pages_path(tables_dir))
 
 
 def models(spark: SparkSession, tables_dir: str) -> Models:
@@ -102,24 +118,15 @@ def latest_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Landed pages: decoding, flattening and the per-field functions.
 
-RUN_TS = "2026-01-01 00:00:00"
-AS_OF = "2025-01-01 00:00:00"
-
 
 def _elements(spark: SparkSession, tables_dir: str, entity: str | None = None) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from matchmart.sources.pages import explode_elements, known_entity
-
     p = pages(spark, tables_dir)
-    p = p.where(known_entity()) if entity is None else p.where(F.col("entity") == entity)
-    return explode_elements(p)
+    p = p.where(landed.known_entity()) if entity is None else p.where(F.col("entity") == entity)
+    return landed.explode_elements(p)
 
 
 def _flatten(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    from matchmart.operators.flatten import flatten_pages
-
-    return flatten_pages(pages(spark, tables_dir), table, ids=True)
+    return flatten.flatten_pages(pages(spark, tables_dir), table, ids=True)
 
 
 def flatten_leagues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,31 +151,23 @@ def explode_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_ingested_at(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Every record of the array pages of known entities, stamped with the run time."""
-    from matchmart.functions import stamp_ingested_at as stamp
-
-    return _elements(spark, tables_dir).select("page_id", "position", stamp(run_ts).alias("ingested_at"))
+    return _elements(spark, tables_dir).select(
+        "page_id", "position", fn.stamp_ingested_at(run_ts).alias("ingested_at")
+    )
 
 
 def parse_iso_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """scheduled_at of every match record, as text and as a zone-less timestamp."""
-    from pyspark.sql import functions as F
-
-    from matchmart.functions import parse_iso_timestamp
-
     text = F.get_json_object("element", "$.scheduled_at")
     return _elements(spark, tables_dir, "matches").select(
         "page_id",
         "position",
         text.alias("scheduled_at_text"),
-        parse_iso_timestamp(text).alias("scheduled_at"),
+        fn.parse_iso_timestamp(text).alias("scheduled_at"),
     )
 
 
 def _match_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from matchmart.schemas import MATCH_WIRE
-
     return _elements(spark, tables_dir, "matches").select(
         "page_id", "position", "element", F.from_json("element", MATCH_WIRE).alias("r")
     )
@@ -176,44 +175,34 @@ def _match_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nested_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parent fields of match records (tournament, league, videogame, winner)."""
-    from pyspark.sql import functions as F
-
-    from matchmart.functions import nested_field as field
-    from matchmart.functions import parse_id
-
     r = F.col("r")
     return _match_records(spark, tables_dir).select(
         "page_id",
         "position",
-        parse_id(field(r.getField("tournament"), "id")).alias("tournament_id"),
-        parse_id(field(r.getField("league"), "id")).alias("league_id"),
-        field(r.getField("videogame"), "name").alias("videogame_name"),
-        parse_id(field(r.getField("winner"), "id")).alias("winner_id"),
+        fn.parse_id(fn.nested_field(r.getField("tournament"), "id")).alias("tournament_id"),
+        fn.parse_id(fn.nested_field(r.getField("league"), "id")).alias("league_id"),
+        fn.nested_field(r.getField("videogame"), "name").alias("videogame_name"),
+        fn.parse_id(fn.nested_field(r.getField("winner"), "id")).alias("winner_id"),
     )
 
 
 def json_path_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """winner.id of each match record: -1 when a step is missing, NULL for an explicit null."""
-    from matchmart.functions import json_path_or_default as walk
-
     return _elements(spark, tables_dir, "matches").select(
-        "page_id", "position", walk("element", "winner.id", -1, "bigint").alias("winner_id")
+        "page_id",
+        "position",
+        fn.json_path_or_default("element", "winner.id", -1, "bigint").alias("winner_id"),
     )
 
 
 def array_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two opponents of each match record, NULL past the array's end."""
-    from pyspark.sql import functions as F
-
-    from matchmart.functions import array_slot as slot
-    from matchmart.functions import parse_id
-
     opp = F.col("r").getField("opponents")
     cols = []
     for i in (0, 1):
-        o = slot(opp, i).getField("opponent")
+        o = fn.array_slot(opp, i).getField("opponent")
         cols += [
-            parse_id(o.getField("id")).alias(f"opponent_{i + 1}_id"),
+            fn.parse_id(o.getField("id")).alias(f"opponent_{i + 1}_id"),
             o.getField("name").alias(f"opponent_{i + 1}_name"),
         ]
     return _match_records(spark, tables_dir).select(
@@ -226,11 +215,6 @@ def array_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed NULL player columns for every team listed in a tournament record."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    from matchmart.functions import null_placeholder
-
     teams = F.from_json(F.get_json_object("element", "$.teams"), T.ArrayType(T.StringType()))
     return (
         _elements(spark, tables_dir, "tournaments")
@@ -239,67 +223,49 @@ def null_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
             "page_id",
             "position",
             "team_position",
-            null_placeholder(T.LongType()).alias("player_id"),
-            null_placeholder(T.StringType()).alias("player_name"),
-            null_placeholder(T.StringType()).alias("player_role"),
+            fn.null_placeholder(T.LongType()).alias("player_id"),
+            fn.null_placeholder(T.StringType()).alias("player_name"),
+            fn.null_placeholder(T.StringType()).alias("player_role"),
         )
     )
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team records laid out by name in the raw teams column order."""
-    from pyspark.sql import types as T
-
-    from matchmart.operators.flatten import conform_columns as conform
-    from matchmart.schemas import RAW_TEAMS
-
     target = T.StructType(
         [T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType())]
         + [f for f in RAW_TEAMS.fields if f.name not in ("ingested_at", "_ingest_seq")]
     )
-    return conform(_flatten(spark, tables_dir, "teams"), target)
+    return flatten.conform_columns(_flatten(spark, tables_dir, "teams"), target)
 
 
 def parse_json_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.sources.pages import parse_json_pages as parse
-
-    return parse(pages(spark, tables_dir))
+    return landed.parse_json_pages(pages(spark, tables_dir))
 
 
 def check_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.sources.pages import check_payload_keys as check
-
-    return check(pages(spark, tables_dir))
+    return landed.check_payload_keys(pages(spark, tables_dir))
 
 
 def rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.flatten import rejected_pages as rejected
-
-    return rejected(pages(spark, tables_dir))
+    return flatten.rejected_pages(pages(spark, tables_dir))
 
 
 def flatten_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted record routed to its entity, tournaments also fanned out into rosters."""
-    from matchmart.operators.route import route_pages
-
-    return route_pages(pages(spark, tables_dir)).rows
+    return route.route_pages(pages(spark, tables_dir)).rows
 
 
 # Loads into raw tables.
 
 
-def _store(spark: SparkSession, purpose: str, base=None):
-    from matchmart.plans.ingest import RawStore
-    from matchmart.session import new_run_dir
-
-    return RawStore(spark, new_run_dir(spark, purpose), base)
+def _store(spark: SparkSession, purpose: str, base=None) -> loads.RawStore:
+    return loads.RawStore(spark, session.new_run_dir(spark, purpose), base)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    from matchmart.plans.ingest import ingest_entity
-
     store = _store(spark, f"ingest_{table}")
-    ingest_entity(pages(spark, tables_dir), table, store)
+    loads.ingest_entity(pages(spark, tables_dir), table, store)
     return store.read(table)
 
 
@@ -325,27 +291,24 @@ def ingest_tournament_rosters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ingest_recurring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed page table into fresh raw tables and report their totals."""
-    from matchmart.session import new_run_dir
-    from matchmart.streaming.ingest import ingest_recurring as run
-
-    root = new_run_dir(spark, "ingest_recurring")
-    return run(spark, tables_dir, f"{root}/raw", f"{root}/checkpoint", file_glob="api_pages.parquet")
+    root = session.new_run_dir(spark, "ingest_recurring")
+    return stream_ingest.ingest_recurring(
+        spark, tables_dir, f"{root}/raw", f"{root}/checkpoint", file_glob="api_pages.parquet"
+    )
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.refresh import refresh_warehouse as refresh
-    from matchmart.session import new_run_dir
-
-    return refresh(spark, raw_tables(spark, tables_dir), new_run_dir(spark, "warehouse"))
+    return refresh.refresh_warehouse(
+        spark, raw_tables(spark, tables_dir), session.new_run_dir(spark, "warehouse")
+    )
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed pages to the raw history, refresh, and return the check report."""
-    from matchmart.plans.refresh import daily_run as run
-    from matchmart.session import new_run_dir
-
     store = _store(spark, "daily_raw", raw_tables(spark, tables_dir))
-    return run(spark, pages(spark, tables_dir), store, new_run_dir(spark, "daily_warehouse"))
+    return refresh.daily_run(
+        spark, pages(spark, tables_dir), store, session.new_run_dir(spark, "daily_warehouse")
+    )
 
 
 # Storage.
@@ -358,25 +321,18 @@ def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("teams")
 
 
-def append_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append all raw league rows to an embedded in-process database and read them back."""
-    import uuid
+def conform_raw(df: DataFrame, name: str) -> DataFrame:
+    """A table read back from another store laid out as raw table ``name`` (names case-folded)."""
+    lower = df.toDF(*[c.lower() for c in df.columns])
+    return flatten.conform_columns(lower, RAW_TABLES[name].schema)
 
-    from matchmart.sinks import append_jdbc as append
-    from matchmart.sinks import read_jdbc
 
+def append_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all raw league rows to an embedded in-process database and read them back."""
     url = f"jdbc:derby:memory:matchmart_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    append(raw_table(spark, tables_dir, "leagues"), url, "RAW_LEAGUES", 1000, props)
-    back = read_jdbc(spark, url, "RAW_LEAGUES", props)
-    return conform_raw(back, "leagues")
-
-
-def conform_raw(df: DataFrame, name: str) -> DataFrame:
-    from matchmart.operators.flatten import conform_columns as conform
-
-    lower = df.toDF(*[c.lower() for c in df.columns])
-    return conform(lower, RAW_TABLES[name].schema)
+    sinks.append_jdbc(raw_table(spark, tables_dir, "leagues"), url, "RAW_LEAGUES", 1000, props)
+    return conform_raw(sinks.read_jdbc(spark, url, "RAW_LEAGUES", props), "leagues")
 
 
 def scan_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,37 +341,26 @@ def scan_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish stg_teams as a view over the raw teams and read it."""
-    from matchmart.sinks import publish_dataframe_view
-
-    return publish_dataframe_view(models(spark, tables_dir)["stg_teams"], "stg_teams")
+    return sinks.publish_dataframe_view(models(spark, tables_dir)["stg_teams"], "stg_teams")
 
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild analytics.dim_teams in full and read it back."""
-    from matchmart.session import new_run_dir
-    from matchmart.sinks import materialize_table as materialize
-
     spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
-    root = new_run_dir(spark, "materialize_table")
-    return materialize(models(spark, tables_dir)["dim_teams"], "analytics.dim_teams", root)
+    root = session.new_run_dir(spark, "materialize_table")
+    return sinks.materialize_table(models(spark, tables_dir)["dim_teams"], "analytics.dim_teams", root)
 
 
 # Sides, flags and counts.
 
 
 def filter_present_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.sides import filter_present_opponents as present
-    from matchmart.operators.sides import opponent_slots
-
-    return present(opponent_slots(raw_table(spark, tables_dir, "matches"), ["match_id"])).select(
-        "match_id", "slot", "team_id", "team_name"
-    )
+    slots = sides.opponent_slots(raw_table(spark, tables_dir, "matches"), ["match_id"])
+    return sides.filter_present_opponents(slots).select("match_id", "slot", "team_id", "team_name")
 
 
 def winner_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.sides import winner_flags
-
-    return winner_flags(models(spark, tables_dir)["fact_matches"])
+    return sides.winner_flags(models(spark, tables_dir)["fact_matches"])
 
 
 def team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,37 +368,27 @@ def team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.counts import match_counts as counts
-
-    return counts(models(spark, tables_dir)["fact_matches"])
+    return counts.match_counts(models(spark, tables_dir)["fact_matches"])
 
 
 def match_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.counts import match_status_counts as counts
-
-    return counts(models(spark, tables_dir)["fact_matches"])
+    return counts.match_status_counts(models(spark, tables_dir)["fact_matches"])
 
 
 def zero_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.counts import zero_fill_team_counts
-
     m = models(spark, tables_dir)
-    return zero_fill_team_counts(m["dim_tournaments"], m["team_counts"])
+    return counts.zero_fill_team_counts(m["dim_tournaments"], m["team_counts"])
 
 
 # Quality.
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.quality import check_unique as unique
-
-    return unique(raw_table(spark, tables_dir, "matches"), "match_id")
+    return quality.check_unique(raw_table(spark, tables_dir, "matches"), "match_id")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.quality import check_not_null as not_null
-
-    return not_null(raw_table(spark, tables_dir, "matches"))
+    return quality.check_not_null(raw_table(spark, tables_dir, "matches"))
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,153 +397,109 @@ def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     A dimension or fact is its staging view without the load stamp and keeps
     every checked column, so both models' checks come from one aggregate.
     """
-    from matchmart.operators.quality import check_suite as suite
-    from matchmart.plans.refresh import STORED_FROM
-
     m = models(spark, tables_dir)
-    checked = {view: m[table] for view, table in STORED_FROM.items()}
-    checked.update({table: m[table] for table in STORED_FROM.values()})
-    return suite(checked)
-
-
-def _layers(spark: SparkSession, tables_dir: str):
-    from matchmart.plans.reports import layer_tables
-
-    return layer_tables(models(spark, tables_dir))
+    checked = {view: m[table] for view, table in refresh.STORED_FROM.items()}
+    checked.update({table: m[table] for table in refresh.STORED_FROM.values()})
+    return quality.check_suite(checked)
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.quality import check_not_empty as not_empty
-
-    return not_empty(_layers(spark, tables_dir))
+    return quality.check_not_empty(reports.layer_tables(models(spark, tables_dir)))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.operators.quality import table_row_counts as counts
-
-    return counts(_layers(spark, tables_dir))
+    return quality.table_row_counts(reports.layer_tables(models(spark, tables_dir)))
 
 
 def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import duplicate_load_report as report
-
-    return report(raw_tables(spark, tables_dir))
+    return reports.duplicate_load_report(raw_tables(spark, tables_dir))
 
 
 def stale_match_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import stale_match_versions as stale
-
-    return stale(raw_table(spark, tables_dir, "matches"))
+    return reports.stale_match_versions(raw_table(spark, tables_dir, "matches"))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import orphan_references as orphans
-
-    return orphans(models(spark, tables_dir))
+    return reports.orphan_references(models(spark, tables_dir))
 
 
 def raw_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import raw_load_summary as summary
-
-    return summary(raw_tables(spark, tables_dir))
+    return reports.raw_load_summary(raw_tables(spark, tables_dir))
 
 
 # Team and tournament reports.
 
 
 def team_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import team_win_rates as rates
-
-    return rates(models(spark, tables_dir)["fact_matches"])
+    return reports.team_win_rates(models(spark, tables_dir)["fact_matches"])
 
 
 def team_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import team_match_history as history
-
-    return history(models(spark, tables_dir)["fact_matches"])
+    return reports.team_match_history(models(spark, tables_dir)["fact_matches"])
 
 
 def team_results_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import team_results_by_month as monthly
-
-    return monthly(models(spark, tables_dir)["fact_matches"])
+    return reports.team_results_by_month(models(spark, tables_dir)["fact_matches"])
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import head_to_head as h2h
-
-    return h2h(models(spark, tables_dir)["fact_matches"])
+    return reports.head_to_head(models(spark, tables_dir)["fact_matches"])
 
 
 def most_active_tournaments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import most_active_tournaments as top
-
-    return top(models(spark, tables_dir)["mart_tournament_activity"])
+    return reports.most_active_tournaments(models(spark, tables_dir)["mart_tournament_activity"])
 
 
 def league_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import league_activity_summary as summary
-
     m = models(spark, tables_dir)
-    return summary(m["mart_tournament_activity"], m["fact_tournament_team_participation"], m["dim_leagues"])
+    return reports.league_activity_summary(
+        m["mart_tournament_activity"], m["fact_tournament_team_participation"], m["dim_leagues"]
+    )
 
 
 def tournament_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import tournament_size_distribution as dist
-
-    return dist(models(spark, tables_dir)["mart_tournament_activity"])
+    return reports.tournament_size_distribution(models(spark, tables_dir)["mart_tournament_activity"])
 
 
 def tournament_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import tournament_standings as standings
-
-    return standings(models(spark, tables_dir)["fact_matches"])
+    return reports.tournament_standings(models(spark, tables_dir)["fact_matches"])
 
 
 def team_recent_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.reports import team_recent_form as form
-
-    return form(models(spark, tables_dir)["fact_matches"])
+    return reports.team_recent_form(models(spark, tables_dir)["fact_matches"])
 
 
 # History, streams and estimates.
 
 
 def matches_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    from matchmart.plans.history import matches_as_of as as_of_fact
-
-    return as_of_fact(raw_table(spark, tables_dir, "matches"), as_of)
+    return history.matches_as_of(raw_table(spark, tables_dir, "matches"), as_of)
 
 
 def upsert_latest_state(spark: SparkSession, tables_dir: str, cutoff: str = AS_OF) -> DataFrame:
-    from matchmart.plans.history import upsert_latest_state as upsert
-    from matchmart.session import new_run_dir
-
-    path = new_run_dir(spark, "latest_state")
-    return upsert(spark, raw_table(spark, tables_dir, "matches"), path, cutoff)
+    path = session.new_run_dir(spark, "latest_state")
+    return history.upsert_latest_state(spark, raw_table(spark, tables_dir, "matches"), path, cutoff)
 
 
 def stream_latest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.session import new_run_dir
-    from matchmart.streaming.state import stream_latest_matches as run
-
-    root = new_run_dir(spark, "stream_latest_matches")
-    return run(spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet")
+    root = session.new_run_dir(spark, "stream_latest_matches")
+    return stream_state.stream_latest_matches(
+        spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet"
+    )
 
 
 def stream_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.session import new_run_dir
-    from matchmart.streaming.state import stream_match_counts as run
-
-    root = new_run_dir(spark, "stream_match_counts")
-    return run(spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet")
+    root = session.new_run_dir(spark, "stream_match_counts")
+    return stream_state.stream_match_counts(
+        spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet"
+    )
 
 
 def approx_tournament_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from matchmart.plans.approx import approx_tournament_activity as approx
-
     m = models(spark, tables_dir)
-    return approx(m["dim_tournaments"], m.raw["tournament_rosters"], m.raw["matches"])
+    return approx.approx_tournament_activity(
+        m["dim_tournaments"], m.raw["tournament_rosters"], m.raw["matches"]
+    )
 
 
 def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -616,23 +507,16 @@ def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per record: entity, page, per_page, position and record id.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    from matchmart.functions import parse_id
-    from matchmart.sources.api import register
-    from matchmart.sources.pages import is_array_body
-
-    register(spark)
-    landed = pages(spark, tables_dir)
-    bounds = landed.agg(F.max("page").alias("pages")).first()
-    n_pages = int(bounds["pages"] or 0)
+    api.register(spark)
+    n_pages = int(pages(spark, tables_dir).agg(F.max("page").alias("pages")).first()["pages"] or 0)
     if n_pages == 0:
-        return spark.createDataFrame([], "entity string, page bigint, per_page bigint, position int, record_id bigint")
-    parts = []
+        return spark.createDataFrame(
+            [], "entity string, page bigint, per_page bigint, position int, record_id bigint"
+        )
+    scanned = None
     for entity in ("leagues", "tournaments", "teams", "matches"):
         for per_page in (50, 100):
-            parts.append(
+            part = (
                 spark.read.format("matchmart_api")
                 .option("entity", entity)
                 .option("transport", "landed")
@@ -642,18 +526,18 @@ def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .option("stop_at_empty", "false")
                 .load()
             )
-    scanned = parts[0]
-    for p in parts[1:]:
-        scanned = scanned.unionByName(p)
+            scanned = part if scanned is None else scanned.unionByName(part)
     elements = F.from_json("body", T.ArrayType(T.StringType()))
-    return scanned.where(is_array_body()).select(
-        "entity", "page", "per_page", F.posexplode(elements).alias("position", "element")
-    ).select(
-        "entity",
-        "page",
-        "per_page",
-        "position",
-        parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
+    return (
+        scanned.where(landed.is_array_body())
+        .select("entity", "page", "per_page", F.posexplode(elements).alias("position", "element"))
+        .select(
+            "entity",
+            "page",
+            "per_page",
+            "position",
+            fn.parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
+        )
     )
 
 
