@@ -541,7 +541,7 @@ def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL for the storage and stream jobs whose results are stated
+# DuckDB oracle SQL for the storage and stream jobs whose results are stated
 # by other models: a job that stores rows and reads them back returns exactly
 # the rows it was given.
 RAW_TEAMS_ROWS_SQL = "SELECT * FROM raw_teams"

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the page-decoding queries, used as test oracles.
+"""DuckDB oracle SQL for the page-decoding queries, used as test oracles.
 
 The SQL reads the landed page table registered as ``api_pages`` and spells out
 the same rules as the Spark plans (JSON arrays only, ids from numbers or digit

@@ -219,7 +219,7 @@ def _raw_matches_columns() -> list[str]:
     return [f.name for f in RAW_MATCHES.fields]
 
 
-# DuckDB reference SQL for the checks on the raw matches table.
+# DuckDB oracle SQL for the checks on the raw matches table.
 DUPLICATE_MATCH_IDS_SQL = """
 SELECT match_id, count(*)::BIGINT AS occurrences
 FROM raw_matches WHERE match_id IS NOT NULL

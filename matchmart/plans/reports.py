@@ -356,7 +356,7 @@ def raw_load_summary(raw: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-# DuckDB reference SQL over the raw tables, registered under their file names.
+# DuckDB oracle SQL over the raw tables, registered under their file names.
 def _declared_checks_sql() -> str:
     from matchmart.operators.quality import DECLARED_CHECKS
     from matchmart.plans import models as M

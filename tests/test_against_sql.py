@@ -1,4 +1,4 @@
-"""Every query with reference SQL against DuckDB on the sf0.01 tables."""
+"""Every query with oracle SQL against DuckDB on the sf0.01 tables."""
 
 import pytest
 
