@@ -346,7 +346,6 @@ def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild analytics.dim_teams in full and read it back."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
     root = session.new_run_dir(spark, "materialize_table")
     return sinks.materialize_table(models(spark, tables_dir)["dim_teams"], "analytics.dim_teams", root)
 

@@ -42,7 +42,7 @@ def refresh_warehouse(
     stamp, over the same raw snapshot, and every checked column is kept), so
     checking does not rescan and re-sort the raw history a second time.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_root.rstrip('/')}/{database}'")
     models = Models(raw)
     for view in STAGING:
         publish_dataframe_view(models[view], view)

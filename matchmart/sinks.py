@@ -102,7 +102,8 @@ def materialize_table(df: DataFrame, table: str, location: str) -> DataFrame:
     target = f"{location.rstrip('/')}/{table.replace('.', '/')}/build={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        database = table.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}'")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
         spark.sql(f"REFRESH TABLE {table}")
