@@ -75,3 +75,54 @@ def test_http_transport_needs_a_token(spark):
     with pytest.raises(Exception) as err:
         df.collect()
     assert "token" in str(err.value)
+
+
+class _FakeResponse:
+    def __init__(self, body: str):
+        self._body = body.encode("utf-8")
+
+    def read(self):
+        return self._body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_requests_pages_with_bearer_token(monkeypatch):
+    # The token and the pages are made up for the test; no network is used.
+    import urllib.error
+    import urllib.request
+
+    from matchmart.sources.api import ApiError, PageRange
+
+    seen = []
+    bodies = {1: json.dumps([{"id": 1}, {"id": 2}]), 2: "[]", 3: json.dumps([{"id": 3}])}
+
+    def fake_urlopen(req, timeout):
+        seen.append((req.full_url, dict(req.header_items()), timeout))
+        page = int(req.full_url.split("page=")[1].split("&")[0])
+        return _FakeResponse(bodies[page])
+
+    monkeypatch.setenv("MATCHMART_TEST_TOKEN", "made-up-token")
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    reader = PagedApiReader(
+        {"entity": "tournament_rosters", "base_url": "https://api.example.test/", "token_env": "MATCHMART_TEST_TOKEN", "pages": "3", "per_page": "100"}
+    )
+    rows = list(reader.read(PageRange(1, 3)))
+    assert [(r[1], json.loads(r[4])) for r in rows] == [(1, [{"id": 1}, {"id": 2}]), (2, [])]
+    url, headers, timeout = seen[0]
+    assert url == "https://api.example.test/tournaments?page=1&per_page=100"
+    assert headers["Authorization"] == "Bearer made-up-token"
+    assert headers["Accept"] == "application/json"
+    assert timeout == 30.0
+
+    def failing(req, timeout):
+        raise urllib.error.HTTPError(req.full_url, 500, "server error", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", failing)
+    with pytest.raises(ApiError) as err:
+        list(reader.read(PageRange(1, 1)))
+    assert "500" in str(err.value) and "made-up-token" not in str(err.value)

@@ -47,3 +47,21 @@ def test_daily_run_twice_changes_nothing(spark, scratch_dir):
     assert [(r.tournament_id, r.team_count, r.total_matches, r.finished_matches) for r in activity] == [(1, 2, 1, 1)]
     refused = spark.read.parquet(store.quarantine_path()).collect()
     assert {(r.page_id, r.reason) for r in refused} == {(5, "not_array")}
+
+
+def test_failing_checks_raise_after_publishing(spark, scratch_dir):
+    import pytest
+
+    from matchmart.operators.quality import ChecksFailed
+
+    base = {
+        "leagues": raw(spark, "leagues", []),
+        "tournaments": raw(spark, "tournaments", []),
+        "teams": raw(spark, "teams", [{"team_id": None, "team_name": "no id", "ingested_at": LOAD_1, "_ingest_seq": 0}]),
+        "tournament_rosters": raw(spark, "tournament_rosters", []),
+        "matches": raw(spark, "matches", []),
+    }
+    store = RawStore(spark, f"{scratch_dir}/raw", base)
+    with pytest.raises(ChecksFailed):
+        daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_fail", fail_on_check=True)
+    assert spark.table("analytics_fail.dim_teams").count() == 3, "tables are published before the checks run"
