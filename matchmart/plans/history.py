@@ -12,6 +12,7 @@ from matchmart.operators.latest import latest_per_key
 from matchmart.schemas import RAW_TABLES
 
 BUCKET = "_bucket"
+SLOT = "_slot"
 
 
 def _ts(value: dt.datetime | str):
@@ -30,8 +31,8 @@ def matches_as_of(raw_matches: DataFrame, as_of: dt.datetime | str) -> DataFrame
     return latest_per_key(loaded, spec.keys).select(*spec.model_columns)
 
 
-def _bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _slot(keys: list[str], slots: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(slots)).cast("int")
 
 
 class LatestState:
@@ -42,21 +43,44 @@ class LatestState:
     partition overwrite; every other bucket's files are left untouched.  The
     merged rows are checkpointed before the overwrite, so the write never
     reads the files it replaces.
+
+    Each bucket is written by ``files_per_bucket`` tasks (the key hash picks
+    one of ``buckets * files_per_bucket`` slots and the slot picks the bucket),
+    so no single task writes a whole bucket however large the state grows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: str = "matches", buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: str = "matches",
+        buckets: int = 64,
+        files_per_bucket: int = 4,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = RAW_TABLES[table]
         self.buckets = buckets
+        self.slots = buckets * files_per_bucket
 
     def _with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.spec.columns).withColumn(BUCKET, _bucket(list(self.spec.keys), self.buckets))
+        slot = _slot(list(self.spec.keys), self.slots)
+        return (
+            df.select(*self.spec.columns)
+            .withColumn(SLOT, slot)
+            .withColumn(BUCKET, F.pmod(F.col(SLOT), F.lit(self.buckets)))
+        )
+
+    def _write(self, df: DataFrame, writer_mode: str) -> None:
+        out = df.repartition(SLOT).drop(SLOT).write.mode(writer_mode)
+        if writer_mode == "overwrite":
+            out = out.option("partitionOverwriteMode", "dynamic")
+        out.partitionBy(BUCKET).parquet(self.path)
 
     def initialize(self, history: DataFrame) -> None:
         """Store the latest row per key of ``history`` as the state table."""
         state = self._with_bucket(latest_per_key(history.select(*self.spec.columns), self.spec.keys))
-        state.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path)
+        self._write(state, "errorifexists")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*self.spec.columns)
@@ -70,19 +94,11 @@ class LatestState:
         keys = list(self.spec.keys)
         incoming = self._with_bucket(latest_per_key(batch.select(*self.spec.columns), keys))
         touched = incoming.select(BUCKET).distinct()
-        stored = (
-            self.spark.read.parquet(self.path)
-            .join(touched, BUCKET, "left_semi")
-            .select(*self.spec.columns, BUCKET)
+        stored = self._with_bucket(
+            self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi")
         )
         merged = latest_per_key(stored.unionByName(incoming), keys).checkpoint(eager=True)
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        self._write(merged, "overwrite")
 
 
 def upsert_latest_state(
@@ -91,9 +107,10 @@ def upsert_latest_state(
     path: str,
     cutoff: dt.datetime | str,
     buckets: int = 64,
+    files_per_bucket: int = 4,
 ) -> DataFrame:
     """Store the state of rows loaded before ``cutoff``, merge the rest as a batch, read it back."""
-    state = LatestState(spark, path, "matches", buckets)
+    state = LatestState(spark, path, "matches", buckets, files_per_bucket)
     before = raw_matches.where(F.col("ingested_at") < _ts(cutoff))
     after = raw_matches.where(F.col("ingested_at") >= _ts(cutoff))
     state.initialize(before)

@@ -79,15 +79,13 @@ def quarantine(pages: DataFrame, path: str) -> int:
     """Append the refused pages, with their reason and body, to the quarantine at ``path``.
 
     One pass: the reason is computed on the page rows themselves and the count
-    is observed on the write.  Nothing is written when no page is refused.
+    is observed on the write, so the usual case of no refused page costs one
+    scan, not a check followed by a write.
     """
     columns = [c for c in QUARANTINE_COLUMNS if c != "reason"]
     refused = with_rejection(pages, columns).select(*QUARANTINE_COLUMNS)
     seen = Observation("refused")
-    observed = refused.observe(seen, F.count(F.lit(1)).alias("pages"))
-    if refused.isEmpty():
-        return 0
-    observed.write.mode("append").parquet(path)
+    refused.observe(seen, F.count(F.lit(1)).alias("pages")).write.mode("append").parquet(path)
     return int(seen.get["pages"])
 
 
