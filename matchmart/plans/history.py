@@ -31,22 +31,19 @@ def matches_as_of(raw_matches: DataFrame, as_of: dt.datetime | str) -> DataFrame
     return latest_per_key(loaded, spec.keys).select(*spec.model_columns)
 
 
-def _slot(keys: list[str], slots: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(slots)).cast("int")
-
-
 class LatestState:
     """A stored current-state table (latest row per key) kept up to date by merges.
 
-    The table is hash-bucketed on its key into ``buckets`` folders.  A merge
-    rewrites only the buckets its batch touches, in place, with dynamic
-    partition overwrite; every other bucket's files are left untouched.  The
-    merged rows are checkpointed before the overwrite, so the write never
-    reads the files it replaces.
+    The table is partitioned into key ranges: bucket ``floor(key / bucket_width)``
+    of its first key column (NULL keys in bucket -1).  Ids grow over time and
+    updates mostly concern recent records, so a day's batch touches few
+    buckets.  A merge reads and rewrites only those buckets, in place, with a
+    partition filter and dynamic partition overwrite; every other bucket's
+    files are left untouched.  The merged rows are checkpointed before the
+    overwrite, so the write never reads the files it replaces.
 
-    Each bucket is written by ``files_per_bucket`` tasks (the key hash picks
-    one of ``buckets * files_per_bucket`` slots and the slot picks the bucket),
-    so no single task writes a whole bucket however large the state grows.
+    Within a bucket, rows are spread over ``files_per_bucket`` writers by a
+    hash of the key, so a crowded range is not written by a single task.
     """
 
     def __init__(
@@ -54,25 +51,27 @@ class LatestState:
         spark: SparkSession,
         path: str,
         table: str = "matches",
-        buckets: int = 64,
+        bucket_width: int = 1_000_000,
         files_per_bucket: int = 4,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = RAW_TABLES[table]
-        self.buckets = buckets
-        self.slots = buckets * files_per_bucket
+        self.bucket_width = bucket_width
+        self.files_per_bucket = files_per_bucket
 
     def _with_bucket(self, df: DataFrame) -> DataFrame:
-        slot = _slot(list(self.spec.keys), self.slots)
+        first = F.col(self.spec.keys[0])
+        bucket = F.when(first.isNull(), F.lit(-1)).otherwise(F.floor(first / F.lit(self.bucket_width)))
+        slot = F.pmod(F.xxhash64(*[F.col(k) for k in self.spec.keys]), F.lit(self.files_per_bucket))
         return (
             df.select(*self.spec.columns)
-            .withColumn(SLOT, slot)
-            .withColumn(BUCKET, F.pmod(F.col(SLOT), F.lit(self.buckets)))
+            .withColumn(BUCKET, bucket.cast("bigint"))
+            .withColumn(SLOT, slot.cast("int"))
         )
 
     def _write(self, df: DataFrame, writer_mode: str) -> None:
-        out = df.repartition(SLOT).drop(SLOT).write.mode(writer_mode)
+        out = df.repartition(BUCKET, SLOT).drop(SLOT).write.mode(writer_mode)
         if writer_mode == "overwrite":
             out = out.option("partitionOverwriteMode", "dynamic")
         out.partitionBy(BUCKET).parquet(self.path)
@@ -89,13 +88,17 @@ class LatestState:
         """Merge a batch of raw rows: each touched key keeps its latest row.
 
         An older late row never replaces a newer stored one, and merging the
-        same batch again changes nothing.
+        same batch again changes nothing.  The touched bucket ids (at most the
+        number of buckets, never rows) are gathered to form the partition
+        filter that confines both the read and the rewrite.
         """
         keys = list(self.spec.keys)
         incoming = self._with_bucket(latest_per_key(batch.select(*self.spec.columns), keys))
-        touched = incoming.select(BUCKET).distinct()
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
         stored = self._with_bucket(
-            self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi")
+            self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
         )
         merged = latest_per_key(stored.unionByName(incoming), keys).checkpoint(eager=True)
         self._write(merged, "overwrite")
@@ -106,11 +109,11 @@ def upsert_latest_state(
     raw_matches: DataFrame,
     path: str,
     cutoff: dt.datetime | str,
-    buckets: int = 64,
+    bucket_width: int = 1_000_000,
     files_per_bucket: int = 4,
 ) -> DataFrame:
     """Store the state of rows loaded before ``cutoff``, merge the rest as a batch, read it back."""
-    state = LatestState(spark, path, "matches", buckets, files_per_bucket)
+    state = LatestState(spark, path, "matches", bucket_width, files_per_bucket)
     before = raw_matches.where(F.col("ingested_at") < _ts(cutoff))
     after = raw_matches.where(F.col("ingested_at") >= _ts(cutoff))
     state.initialize(before)
