@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.operators.quality import check_suite, raise_on_failures
 from matchmart.plans.ingest import RawStore, ingest_all
 from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models
-from matchmart.sinks import materialize_table, publish_dataframe_view
+from matchmart.sinks import materialize_tables, publish_dataframe_view
 
 TABLES = tuple(DIMENSIONS) + MARTS
 
@@ -36,6 +36,8 @@ def refresh_warehouse(
     facts and marts are rebuilt in full as tables of ``database`` stored under
     ``warehouse_root``.  Each table is written once and later models read the
     written table, so the latest-row window over matches runs once per refresh.
+    The five dimensions and facts are independent and are written as
+    concurrent jobs, then the two marts, which read them.
 
     The staging checks are evaluated on the stored table built from the same
     staging rows (a dimension or fact is its staging view without the load
@@ -46,10 +48,11 @@ def refresh_warehouse(
     models = Models(raw)
     for view in STAGING:
         publish_dataframe_view(models[view], view)
-    for table in TABLES:
-        stored = materialize_table(models[table], f"{database}.{table}", warehouse_root)
-        models.use(table, stored)
-        if table == "fact_matches":
+    for stage in (tuple(DIMENSIONS), MARTS):
+        built = materialize_tables({f"{database}.{t}": models[t] for t in stage}, warehouse_root)
+        for t in stage:
+            models.use(t, built[f"{database}.{t}"])
+        if "fact_matches" in stage:
             publish_dataframe_view(models["int_match_opponents"], "int_match_opponents")
     stored = {t: spark.table(f"{database}.{t}") for t in DIMENSIONS}
     checked = {view: stored[STORED_FROM[view]] for view in STAGING}

@@ -90,17 +90,19 @@ def publish_dataframe_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_table(df: DataFrame, table: str, location: str) -> DataFrame:
-    """Rebuild ``table`` in full from ``df`` and return a read of it.
+def write_table_version(df: DataFrame, table: str, location: str) -> str:
+    """Write ``df`` as a new, complete version of ``table`` under ``location``; return its folder.
 
-    The rows are written to a new directory under ``location``; only after the
-    write succeeds is the table pointed at it, in one catalog update.  A failed
-    rebuild therefore leaves the previous contents visible, never a mix, and a
-    rebuild never appends.
+    Nothing reads the folder until :func:`point_table_at` switches the table
+    to it, so versions of several tables can be written concurrently.
     """
-    spark = df.sparkSession
     target = f"{location.rstrip('/')}/{table.replace('.', '/')}/build={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def point_table_at(spark: SparkSession, table: str, target: str, location: str) -> DataFrame:
+    """Switch ``table`` to the version stored at ``target`` in one catalog update."""
     if "." in table:
         database = table.split(".")[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}'")
@@ -110,3 +112,33 @@ def materialize_table(df: DataFrame, table: str, location: str) -> DataFrame:
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{target}'")
     return spark.table(table)
+
+
+def materialize_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Rebuild ``table`` in full from ``df`` and return a read of it.
+
+    The rows are written to a new directory under ``location``; only after the
+    write succeeds is the table pointed at it, in one catalog update.  A failed
+    rebuild therefore leaves the previous contents visible, never a mix, and a
+    rebuild never appends.
+    """
+    target = write_table_version(df, table, location)
+    return point_table_at(df.sparkSession, table, target, location)
+
+
+def materialize_tables(tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Rebuild several independent tables; their writes run as concurrent Spark jobs.
+
+    Each table is written as a new version from its own driver thread (Spark
+    schedules jobs from several threads side by side), then all tables are
+    switched one after another.  If any write fails, no table is switched.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_table_version, df, name, location) for name, df in tables.items()}
+        targets = {name: f.result() for name, f in futures.items()}
+    return {name: point_table_at(spark, name, target, location) for name, target in targets.items()}
