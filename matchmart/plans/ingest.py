@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.flatten import flatten_pages, with_rejection
-from matchmart.schemas import RAW_TABLES
+from matchmart.schemas import ENTITIES, RAW_TABLES
 from matchmart.session import path_exists
 from matchmart.sinks import append_raw
 from matchmart.sources.pages import known_entity
@@ -82,23 +82,31 @@ def quarantine(pages: DataFrame, path: str) -> int:
     is observed on the write, so the usual case of no refused page costs one
     scan, not a check followed by a write.
     """
+    return sum(quarantine_by_entity(pages, path).values())
+
+
+def quarantine_by_entity(pages: DataFrame, path: str) -> dict[str, int]:
+    """Quarantine the refused pages in one write; return how many were refused per endpoint.
+
+    Pages of endpoints no load handles are counted under ``"unknown"``.
+    """
     columns = [c for c in QUARANTINE_COLUMNS if c != "reason"]
     refused = with_rejection(pages, columns).select(*QUARANTINE_COLUMNS)
     seen = Observation("refused")
-    refused.observe(seen, F.count(F.lit(1)).alias("pages")).write.mode("append").parquet(path)
-    return int(seen.get["pages"])
+    metrics = [F.count_if(F.col("entity") == e).alias(e) for e in ENTITIES]
+    metrics.append(F.count_if(~known_entity()).alias("unknown"))
+    refused.observe(seen, *metrics).write.mode("append").parquet(path)
+    return {name: int(n) for name, n in seen.get.items()}
 
 
 def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refused: bool = True) -> LoadResult:
     """Load one raw table from the landed pages: append the accepted rows, report the count.
 
     Refused pages of the table's source endpoint are written to the store's
-    quarantine with their reason (unless ``quarantine_refused`` is false, for
-    a second table fed by the same endpoint).
+    quarantine with their reason (unless ``quarantine_refused`` is false).
     """
     spec = RAW_TABLES[table]
-    rows = flatten_pages(pages, table, ids=False)
-    appended = store.append(table, rows)
+    appended = store.append(table, flatten_pages(pages, table, ids=False))
     refused = 0
     if quarantine_refused:
         own = pages.where(F.col("entity") == spec.source_entity)
@@ -109,17 +117,23 @@ def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refu
 def ingest_all(pages: DataFrame, store: RawStore) -> list[LoadResult]:
     """The five loads, each independent: a refused page only withholds its own rows.
 
-    Each endpoint's refused pages are quarantined once, and pages of endpoints
-    no load handles are quarantined as well.
+    The five appends write to separate tables and run as concurrent Spark
+    jobs; then one pass over the pages quarantines every refused page,
+    including pages of endpoints no load handles.
     """
-    results = []
-    seen_sources: set[str] = set()
-    for table, spec in RAW_TABLES.items():
-        first = spec.source_entity not in seen_sources
-        seen_sources.add(spec.source_entity)
-        results.append(ingest_entity(pages, table, store, quarantine_refused=first))
-    quarantine(pages.where(~known_entity()), store.quarantine_path())
-    return results
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        futures = {
+            table: pool.submit(store.append, table, flatten_pages(pages, table, ids=False))
+            for table in RAW_TABLES
+        }
+        appended = {table: f.result() for table, f in futures.items()}
+    refused = quarantine_by_entity(pages, store.quarantine_path())
+    return [
+        LoadResult(table, appended[table], refused.get(spec.source_entity, 0))
+        for table, spec in RAW_TABLES.items()
+    ]
 
 
 def load_report(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:

@@ -17,8 +17,6 @@ from matchmart.plans.ingest import RawStore, ingest_all
 from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models
 from matchmart.sinks import materialize_tables, publish_dataframe_view
 
-TABLES = tuple(DIMENSIONS) + MARTS
-
 # The stored table each staging view is published into.
 STORED_FROM = {f"stg_{name}": table for table, name in DIMENSIONS.items()}
 
