@@ -468,6 +468,10 @@ def team_recent_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.team_recent_form(models(spark, tables_dir)["fact_matches"])
 
 
+def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.roster_changes(raw_table(spark, tables_dir, "tournament_rosters"))
+
+
 # History, streams and estimates.
 
 

@@ -129,6 +129,43 @@ def team_recent_form(fact_matches: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def roster_changes(raw_rosters: DataFrame) -> DataFrame:
+    """Teams joining or leaving each tournament's roster from one load to the next.
+
+    For every tournament and every load time of its roster rows, compared with
+    the tournament's previous load: teams listed now but not before are
+    'joined' (all teams of the first load), teams listed before but not now are
+    'left'.  Loads are ordered per tournament over their distinct load times
+    only (a window of at most one row per load, however many teams), and the
+    comparisons are anti-joins on (tournament, load, team), which spread a
+    large tournament over many tasks.
+    """
+    present = (
+        raw_rosters.where(F.col("tournament_id").isNotNull() & F.col("team_id").isNotNull())
+        .select("tournament_id", F.col("ingested_at").alias("load_at"), "team_id")
+        .distinct()
+    )
+    order = Window.partitionBy("tournament_id").orderBy("load_at")
+    loads = present.select("tournament_id", "load_at").distinct().select(
+        "tournament_id",
+        "load_at",
+        F.lag("load_at").over(order).alias("prev_at"),
+        F.lead("load_at").over(order).alias("next_at"),
+    )
+    with_loads = present.join(loads, ["tournament_id", "load_at"])
+    earlier = present.select("tournament_id", F.col("load_at").alias("prev_at"), "team_id")
+    joined = with_loads.join(earlier, ["tournament_id", "prev_at", "team_id"], "left_anti").select(
+        "tournament_id", "load_at", "team_id", F.lit("joined").alias("change")
+    )
+    later = present.select("tournament_id", F.col("load_at").alias("next_at"), "team_id")
+    left = (
+        with_loads.where(F.col("next_at").isNotNull())
+        .join(later, ["tournament_id", "next_at", "team_id"], "left_anti")
+        .select("tournament_id", F.col("next_at").alias("load_at"), "team_id", F.lit("left").alias("change"))
+    )
+    return joined.unionByName(left)
+
+
 def most_active_tournaments(activity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` tournaments with most matches, then most teams, then lowest id.
 
@@ -628,3 +665,24 @@ SELECT team_id, recency, match_id, scheduled_at, opponent_id, result FROM (
   WHERE match_status = 'finished' AND scheduled_at IS NOT NULL)
 WHERE recency <= 5
 """
+
+ROSTER_CHANGES_SQL = """
+WITH present AS (
+  SELECT DISTINCT tournament_id, ingested_at AS load_at, team_id FROM raw_tournament_rosters
+  WHERE tournament_id IS NOT NULL AND team_id IS NOT NULL),
+loads AS (
+  SELECT tournament_id, load_at,
+         lag(load_at) OVER (PARTITION BY tournament_id ORDER BY load_at) AS prev_at,
+         lead(load_at) OVER (PARTITION BY tournament_id ORDER BY load_at) AS next_at
+  FROM (SELECT DISTINCT tournament_id, load_at FROM present))
+SELECT p.tournament_id, p.load_at, p.team_id, 'joined' AS change
+FROM present p JOIN loads l USING (tournament_id, load_at)
+WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.tournament_id = p.tournament_id
+                  AND q.load_at = l.prev_at AND q.team_id = p.team_id)
+UNION ALL
+SELECT p.tournament_id, l.next_at, p.team_id, 'left'
+FROM present p JOIN loads l USING (tournament_id, load_at)
+WHERE l.next_at IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM present q WHERE q.tournament_id = p.tournament_id
+                  AND q.load_at = l.next_at AND q.team_id = p.team_id)
+"""

@@ -67,6 +67,7 @@ CASES = [
     (jobs.tournament_size_distribution, R.TOURNAMENT_SIZE_DISTRIBUTION_SQL),
     (jobs.tournament_standings, R.TOURNAMENT_STANDINGS_SQL),
     (jobs.team_recent_form, R.TEAM_RECENT_FORM_SQL),
+    (jobs.roster_changes, R.ROSTER_CHANGES_SQL),
     (jobs.refresh_warehouse, R.DECLARED_CHECKS_SQL),
     (jobs.upsert_latest_state, M.LATEST_MATCH_ROWS_SQL),
     (jobs.append_raw, jobs.RAW_TEAMS_ROWS_SQL),

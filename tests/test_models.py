@@ -138,3 +138,23 @@ def test_standings_and_recent_form(spark):
     assert form == {(10, 1): (100, 20, "L"), (20, 1): (100, 10, "W")}
     plan = team_recent_form(fm)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_roster_changes(spark):
+    from matchmart.plans.reports import roster_changes
+
+    rosters = raw(
+        spark,
+        "tournament_rosters",
+        [
+            {"tournament_id": 1, "team_id": 10, "ingested_at": LOAD_1, "_ingest_seq": 0},
+            {"tournament_id": 1, "team_id": 20, "ingested_at": LOAD_1, "_ingest_seq": 1},
+            {"tournament_id": 1, "team_id": 10, "ingested_at": LOAD_2, "_ingest_seq": 0},
+            {"tournament_id": 1, "team_id": 30, "ingested_at": LOAD_2, "_ingest_seq": 1},
+            {"tournament_id": 1, "team_id": 30, "ingested_at": LOAD_2, "_ingest_seq": 1},
+            {"tournament_id": 1, "team_id": None, "ingested_at": LOAD_2, "_ingest_seq": 2},
+            {"tournament_id": None, "team_id": 40, "ingested_at": LOAD_1, "_ingest_seq": 0},
+        ],
+    )
+    got = sorted((r.load_at.day, r.team_id, r.change) for r in roster_changes(rosters).collect())
+    assert got == [(1, 10, "joined"), (1, 20, "joined"), (2, 20, "left"), (2, 30, "joined")]
