@@ -271,7 +271,7 @@ def flatten_pages(pages: DataFrame, table: str, ids: bool = True) -> DataFrame:
     ).select(*fl.raw.columns)
 
 
-def rejection_reason(pages: DataFrame) -> Column:
+def rejection_reason() -> Column:
     """Why a page adds no raw rows, or NULL when it is accepted.
 
     'unknown_entity' for an endpoint no load handles; 'not_array' for a body
@@ -318,7 +318,7 @@ def with_rejection(pages: DataFrame, columns: list[str]) -> DataFrame:
     outer explode of the reason stops the optimizer from pushing the filter
     below the decoding and so decoding each body twice.
     """
-    reasoned = pages.select(*columns, rejection_reason(pages).alias("_reason"))
+    reasoned = pages.select(*columns, rejection_reason().alias("_reason"))
     kept = F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason")))
     return (
         reasoned.select(*columns, F.explode_outer(kept).alias("reason"))
