@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.operators.latest import latest_struct
@@ -18,7 +18,7 @@ from matchmart.operators.sides import team_matches
 from matchmart.schemas import FINISHED, RAW_TABLES
 
 
-def _finished() -> F.Column:
+def _finished() -> Column:
     return F.col("match_status") == FINISHED
 
 
@@ -224,7 +224,7 @@ def tournament_size_distribution(activity: DataFrame) -> DataFrame:
     )
 
 
-def _keys_null(keys: tuple[str, ...]) -> F.Column:
+def _keys_null(keys: tuple[str, ...]) -> Column:
     out = F.lit(False)
     for k in keys:
         out = out | F.col(k).isNull()
