@@ -158,3 +158,16 @@ def test_roster_changes(spark):
     )
     got = sorted((r.load_at.day, r.team_id, r.change) for r in roster_changes(rosters).collect())
     assert got == [(1, 10, "joined"), (1, 20, "joined"), (2, 20, "left"), (2, 30, "joined")]
+
+
+def test_plans_scan_once_and_stay_in_the_jvm(spark, sf001):
+    import re
+
+    from matchmart import jobs
+
+    m = jobs.models(spark, sf001)
+    sides_plan = m["int_match_opponents"]._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet", sides_plan.split("Initial Plan")[-1])) == 1
+    for model in ("stg_matches", "fact_matches", "mart_team_match_results", "mart_tournament_activity"):
+        plan = m[model]._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Python|ArrowEval|BatchEval", plan), model
