@@ -11,6 +11,7 @@ from matchmart.functions.scalars import (
     parse_id,
     parse_iso_timestamp,
     stamp_ingested_at,
+    timestamp_ntz_literal,
     winner_flag,
     zero_fill,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "parse_id",
     "parse_iso_timestamp",
     "stamp_ingested_at",
+    "timestamp_ntz_literal",
     "winner_flag",
     "zero_fill",
 ]

@@ -68,7 +68,20 @@ def stamp_ingested_at(run_ts: dt.datetime | str | None = None) -> Column:
         run_ts = dt.datetime.fromisoformat(run_ts)
     if run_ts.tzinfo is not None:
         run_ts = run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(run_ts).cast(T.TimestampNTZType())
+    return timestamp_ntz_literal(run_ts)
+
+
+def timestamp_ntz_literal(value: dt.datetime | str) -> Column:
+    """A zone-less timestamp constant, independent of the session time zone.
+
+    A Python ``datetime`` given to ``lit`` is read in the session time zone;
+    casting its ISO text to TIMESTAMP_NTZ keeps the wall-clock value as is.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def nested_field(parent: Column | str, field: str) -> Column:

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from matchmart.functions import timestamp_ntz_literal
 from matchmart.operators.latest import latest_per_key
 from matchmart.schemas import RAW_TABLES
 
@@ -16,9 +16,7 @@ SLOT = "_slot"
 
 
 def _ts(value: dt.datetime | str):
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast(T.TimestampNTZType())
+    return timestamp_ntz_literal(value)
 
 
 def matches_as_of(raw_matches: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -87,3 +87,20 @@ def test_stamp_is_one_value_per_run(spark):
     assert dict(df.dtypes)["s"] == "timestamp_ntz"
     tz = dt.datetime(2026, 1, 1, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert spark.range(1).select(stamp_ingested_at(tz)).first()[0] == dt.datetime(2026, 1, 1)
+
+
+def test_zone_less_constants_ignore_the_session_time_zone(spark):
+    from matchmart.functions import timestamp_ntz_literal
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.range(1).select(
+            stamp_ingested_at("2026-01-01 00:00:00").alias("a"),
+            stamp_ingested_at(dt.datetime(2026, 1, 1)).alias("b"),
+            timestamp_ntz_literal("2025-01-01T00:00:00.000001").alias("c"),
+        ).first()
+        assert row.a == dt.datetime(2026, 1, 1) and row.b == dt.datetime(2026, 1, 1)
+        assert row.c == dt.datetime(2025, 1, 1, 0, 0, 0, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
