@@ -55,7 +55,9 @@ class PagedApiDataSource(DataSource):
     """``spark.read.format("matchmart_api").option("entity", ...)``.
 
     Options: ``entity`` (required), ``per_page`` (50), ``pages`` (1, the number
-    of pages to request), ``pages_per_partition`` (10), ``transport``
+    of pages to request), ``pages_per_partition`` (10), ``max_partitions``
+    (widens the page ranges so that at most this many tasks call the API at
+    once, which bounds the request rate), ``transport``
     (``http`` or ``landed``), ``base_url`` and ``token_env`` for http, ``path``
     for landed, ``timeout`` in seconds (30).
     """
@@ -80,6 +82,9 @@ class PagedApiReader(DataSourceReader):
         self.per_page = int(options.get("per_page", 50))
         self.pages = int(options.get("pages", 1))
         self.step = max(1, int(options.get("pages_per_partition", 10)))
+        cap = int(options.get("max_partitions", 0))
+        if cap > 0 and -(-self.pages // self.step) > cap:
+            self.step = -(-self.pages // cap)
         self.transport = options.get("transport", "http")
         self.base_url = options.get("base_url", "")
         self.token_env = options.get("token_env", "")

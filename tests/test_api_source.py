@@ -52,6 +52,11 @@ def test_partitions_cover_page_ranges():
     reader = PagedApiReader({"entity": "matches", "pages": "25", "pages_per_partition": "10", "base_url": "http://api.invalid"})
     assert [(p.first, p.last) for p in reader.partitions()] == [(1, 10), (11, 20), (21, 25)]
     assert reader.per_page == 50
+    capped = PagedApiReader(
+        {"entity": "matches", "pages": "25", "pages_per_partition": "2", "max_partitions": "4", "base_url": "http://api.invalid"}
+    )
+    ranges = [(p.first, p.last) for p in capped.partitions()]
+    assert len(ranges) == 4 and ranges[0] == (1, 7) and ranges[-1] == (22, 25)
 
 
 def test_unknown_entity_and_missing_options():
