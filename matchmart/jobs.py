@@ -19,7 +19,7 @@ from matchmart import session, sinks
 from matchmart.operators import counts, flatten, quality, route, sides
 from matchmart.plans import approx, history, refresh, reports
 from matchmart.plans import ingest as loads
-from matchmart.plans.models import Models, latest_rows
+from matchmart.plans.models import Models, latest_rows, staging_view_sql
 from matchmart.schemas import MATCH_WIRE, RAW_TABLES, RAW_TEAMS
 from matchmart.sources import api
 from matchmart.sources import pages as landed
@@ -340,8 +340,14 @@ def scan_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish stg_teams as a view over the raw teams and read it."""
-    return sinks.publish_dataframe_view(models(spark, tables_dir)["stg_teams"], "stg_teams")
+    """Publish stg_teams as a view over the raw teams files and read it.
+
+    The view is SQL text over the files, so every read lists them again and
+    sees rows appended after publishing.
+    """
+    raw_table(spark, tables_dir, "teams")
+    source = f"parquet.`{raw_path(tables_dir, 'teams')}`"
+    return sinks.publish_view(spark, "stg_teams", staging_view_sql("teams", source))
 
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ def refresh_warehouse(
     The five dimensions and facts are independent and are written as
     concurrent jobs, then the two marts, which read them.
 
+    The staging views published here are plans over the ``raw`` DataFrames of
+    this run; for views that re-list files on every read, publish
+    :func:`matchmart.plans.models.staging_view_sql` over the raw tables.
+
     The staging checks are evaluated on the stored table built from the same
     staging rows (a dimension or fact is its staging view without the load
     stamp, over the same raw snapshot, and every checked column is kept), so

@@ -80,3 +80,17 @@ def test_rebuilt_table_replaces_contents(spark, scratch_dir):
     assert spark.table("analytics_test.dim").count() == 2
     materialize_table(b, "analytics_test.dim", scratch_dir)
     assert [tuple(r) for r in spark.table("analytics_test.dim").collect()] == [(3, "z")]
+
+
+def test_file_view_sees_appended_files(spark, scratch_dir):
+    from matchmart.plans.models import staging_view_sql
+    from matchmart.sinks import publish_view
+
+    path = f"{scratch_dir}/teams"
+    append_raw(raw(spark, "teams", [{"team_id": 1, "team_name": "a", "ingested_at": LOAD_1, "_ingest_seq": 0}]), path, RAW_TEAMS)
+    view = publish_view(spark, "stg_teams_files", staging_view_sql("teams", f"parquet.`{path}`"))
+    assert [r.team_name for r in view.collect()] == ["a"]
+    append_raw(raw(spark, "teams", [{"team_id": 1, "team_name": "b", "ingested_at": LOAD_2, "_ingest_seq": 0}]), path, RAW_TEAMS)
+    assert [r.team_name for r in spark.table("stg_teams_files").collect()] == ["b"]
+    plan = spark.table("stg_teams_files")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
