@@ -298,8 +298,13 @@ def ingest_recurring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every model from the raw files and return the 23-check report."""
+    sources = {name: f"parquet.`{raw_path(tables_dir, name)}`" for name in RAW_TABLES}
     return refresh.refresh_warehouse(
-        spark, raw_tables(spark, tables_dir), session.new_run_dir(spark, "warehouse")
+        spark,
+        raw_tables(spark, tables_dir),
+        session.new_run_dir(spark, "warehouse"),
+        view_sources=sources,
     )
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.quality import check_suite, raise_on_failures
 from matchmart.plans.ingest import RawStore, ingest_all
-from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models
-from matchmart.sinks import materialize_tables, publish_dataframe_view
+from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models, staging_view_sql
+from matchmart.sinks import materialize_tables, publish_dataframe_view, publish_view
 
 # The stored table each staging view is published into.
 STORED_FROM = {f"stg_{name}": table for table, name in DIMENSIONS.items()}
@@ -27,6 +27,7 @@ def refresh_warehouse(
     warehouse_root: str,
     database: str = "analytics",
     fail_on_check: bool = False,
+    view_sources: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild every model from ``raw`` and return the check report.
 
@@ -37,9 +38,10 @@ def refresh_warehouse(
     The five dimensions and facts are independent and are written as
     concurrent jobs, then the two marts, which read them.
 
-    The staging views published here are plans over the ``raw`` DataFrames of
-    this run; for views that re-list files on every read, publish
-    :func:`matchmart.plans.models.staging_view_sql` over the raw tables.
+    ``view_sources`` names each raw table as a relation Spark SQL resolves (a
+    catalog table or ``parquet.`path```); the staging views are then SQL text
+    over it and see rows appended after the refresh.  Without it they are
+    plans over the ``raw`` DataFrames of this run.
 
     The staging checks are evaluated on the stored table built from the same
     staging rows (a dimension or fact is its staging view without the load
@@ -48,8 +50,11 @@ def refresh_warehouse(
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_root.rstrip('/')}/{database}'")
     models = Models(raw)
-    for view in STAGING:
-        publish_dataframe_view(models[view], view)
+    for view, name in STAGING.items():
+        if view_sources and name in view_sources:
+            publish_view(spark, view, staging_view_sql(name, view_sources[name]))
+        else:
+            publish_dataframe_view(models[view], view)
     for stage in (tuple(DIMENSIONS), MARTS):
         built = materialize_tables({f"{database}.{t}": models[t] for t in stage}, warehouse_root)
         for t in stage:
