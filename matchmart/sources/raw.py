@@ -53,9 +53,23 @@ def scan_raw_table(spark: SparkSession, table: str, name: str) -> DataFrame:
     return df.select(*spec.columns)
 
 
-def create_raw_tables(spark: SparkSession, location: str, database: str = "raw") -> list[str]:
-    """Create the raw namespace and its five typed, empty Parquet tables; safe to repeat."""
+def create_raw_tables(
+    spark: SparkSession,
+    location: str,
+    database: str = "raw",
+    analytics_database: str | None = None,
+) -> list[str]:
+    """Create the raw namespace and its five typed, empty Parquet tables; safe to repeat.
+
+    With ``analytics_database`` the namespace the refresh publishes into is
+    created as well, next to the raw one.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    if analytics_database:
+        parent = location.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {analytics_database} LOCATION '{parent}/{analytics_database}'"
+        )
     names = []
     for name, spec in RAW_TABLES.items():
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields)

@@ -94,3 +94,13 @@ def test_file_view_sees_appended_files(spark, scratch_dir):
     assert [r.team_name for r in spark.table("stg_teams_files").collect()] == ["b"]
     plan = spark.table("stg_teams_files")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_create_tables_twice(spark, scratch_dir):
+    names = create_raw_tables(spark, f"{scratch_dir}/raw", database="raw_ddl", analytics_database="analytics_ddl")
+    again = create_raw_tables(spark, f"{scratch_dir}/raw", database="raw_ddl", analytics_database="analytics_ddl")
+    assert names == again and len(names) == 5
+    assert spark.catalog.databaseExists("analytics_ddl")
+    cols = [(c.name, c.dataType) for c in spark.catalog.listColumns("raw_ddl.matches")]
+    assert cols[0] == ("match_id", "bigint") and cols[-1] == ("_ingest_seq", "bigint") and len(cols) == 21
+    assert spark.table("raw_ddl.teams").count() == 0
