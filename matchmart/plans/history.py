@@ -91,10 +91,12 @@ class LatestState:
         filter that confines both the read and the rewrite.
         """
         keys = list(self.spec.keys)
-        incoming = self._with_bucket(latest_per_key(batch.select(*self.spec.columns), keys))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        batch = batch.select(*self.spec.columns)
+        # A key's bucket depends on the key alone, so the key column suffices.
+        touched = [r[0] for r in self._with_bucket(batch).select(BUCKET).distinct().collect()]
         if not touched:
             return
+        incoming = self._with_bucket(latest_per_key(batch, keys))
         stored = self._with_bucket(
             self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
         )
