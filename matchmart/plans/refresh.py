@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchmart.functions import timestamp_ntz_literal
 from matchmart.operators.quality import check_suite, raise_on_failures
 from matchmart.plans.ingest import RawStore, ingest_all
 from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models, staging_view_sql
@@ -77,12 +79,17 @@ def daily_run(
     warehouse_root: str,
     database: str = "analytics",
     fail_on_check: bool = False,
+    fetched_since=None,
 ) -> DataFrame:
     """Append the five loads of the landed pages to the raw tables, then refresh.
 
-    Missed days are not replayed: the run loads exactly the pages it is given.
-    Because staging keeps the latest row per key, running it twice on the same
-    pages leaves the marts and the report unchanged.
+    Missed days are not replayed: the run loads exactly the pages it is given,
+    or with ``fetched_since`` only those fetched at or after that time (a
+    filter the Parquet scan applies).  Because staging keeps the latest row per
+    key, running it twice on the same pages leaves the marts and the report
+    unchanged.
     """
+    if fetched_since is not None:
+        pages = pages.where(F.col("fetched_at") >= timestamp_ntz_literal(fetched_since))
     ingest_all(pages, store)
     return refresh_warehouse(spark, store.read_all(), warehouse_root, database, fail_on_check)

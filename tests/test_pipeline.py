@@ -65,3 +65,12 @@ def test_failing_checks_raise_after_publishing(spark, scratch_dir):
     with pytest.raises(ChecksFailed):
         daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_fail", fail_on_check=True)
     assert spark.table("analytics_fail.dim_teams").count() == 3, "tables are published before the checks run"
+
+
+def test_daily_run_loads_only_pages_fetched_since(spark, scratch_dir):
+    base = {name: raw(spark, name, []) for name in ("leagues", "tournaments", "teams", "tournament_rosters", "matches")}
+    store = RawStore(spark, f"{scratch_dir}/raw", base)
+    daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_since", fetched_since="2024-01-06 00:00:00")
+    assert store.read("teams").count() == 0
+    daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_since", fetched_since="2024-01-05 00:00:00")
+    assert store.read("teams").count() == 2
