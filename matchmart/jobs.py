@@ -527,20 +527,16 @@ def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "entity string, page bigint, per_page bigint, position int, record_id bigint"
         )
-    scanned = None
-    for entity in ("leagues", "tournaments", "teams", "matches"):
-        for per_page in (50, 100):
-            part = (
-                spark.read.format("matchmart_api")
-                .option("entity", entity)
-                .option("transport", "landed")
-                .option("path", pages_path(tables_dir))
-                .option("per_page", per_page)
-                .option("pages", n_pages)
-                .option("stop_at_empty", "false")
-                .load()
-            )
-            scanned = part if scanned is None else scanned.unionByName(part)
+    scanned = (
+        spark.read.format("matchmart_api")
+        .option("entities", "leagues,tournaments,teams,matches")
+        .option("page_sizes", "50,100")
+        .option("transport", "landed")
+        .option("path", pages_path(tables_dir))
+        .option("pages", n_pages)
+        .option("stop_at_empty", "false")
+        .load()
+    )
     elements = F.from_json("body", T.ArrayType(T.StringType()))
     return (
         scanned.where(landed.is_array_body())

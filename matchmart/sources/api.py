@@ -46,15 +46,21 @@ def endpoint(entity: str) -> str:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    """Pages ``first`` to ``last`` of one endpoint at one page size."""
+
+    def __init__(self, first: int, last: int, entity: str | None = None, per_page: int | None = None):
         self.first = first
         self.last = last
+        self.entity = entity
+        self.per_page = per_page
 
 
 class PagedApiDataSource(DataSource):
     """``spark.read.format("matchmart_api").option("entity", ...)``.
 
-    Options: ``entity`` (required), ``per_page`` (50), ``pages`` (1, the number
+    Options: ``entity`` (or ``entities``, comma-separated, to read several
+    endpoints in one scan), ``per_page`` (50; or ``page_sizes``,
+    comma-separated), ``pages`` (1, the number
     of pages to request), ``pages_per_partition`` (10), ``max_partitions``
     (widens the page ranges so that at most this many tasks call the API at
     once, which bounds the request rate), ``transport``
@@ -75,11 +81,17 @@ class PagedApiDataSource(DataSource):
 
 class PagedApiReader(DataSourceReader):
     def __init__(self, options):
-        self.entity = options.get("entity")
-        if not self.entity:
+        names = options.get("entities") or options.get("entity")
+        if not names:
             raise ValueError("option 'entity' is required")
+        self.entities = [e.strip() for e in names.split(",") if e.strip()]
+        for e in self.entities:
+            endpoint(e)
+        self.entity = self.entities[0]
         self.path = endpoint(self.entity)
-        self.per_page = int(options.get("per_page", 50))
+        sizes = options.get("page_sizes") or options.get("per_page", "50")
+        self.page_sizes = [int(x) for x in str(sizes).split(",")]
+        self.per_page = self.page_sizes[0]
         self.pages = int(options.get("pages", 1))
         self.step = max(1, int(options.get("pages_per_partition", 10)))
         cap = int(options.get("max_partitions", 0))
@@ -98,47 +110,59 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         return [
-            PageRange(first, min(first + self.step - 1, self.pages))
+            PageRange(first, min(first + self.step - 1, self.pages), entity, per_page)
+            for entity in self.entities
+            for per_page in self.page_sizes
             for first in range(1, self.pages + 1, self.step)
         ]
 
     def read(self, partition: PageRange):
-        fetch = self._http if self.transport == "http" else self._landed(partition.first, partition.last)
+        entity = partition.entity or self.entity
+        per_page = partition.per_page or self.per_page
+        if self.transport == "http":
+            def fetch(page):
+                return self._http(page, entity, per_page)
+        else:
+            fetch = self._landed(partition.first, partition.last, entity, per_page)
         for page in range(partition.first, partition.last + 1):
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             body, fetched = fetch(page)
-            yield (self.entity, page, self.per_page, fetched or fetched_at, body)
+            yield (entity, page, per_page, fetched or fetched_at, body)
             if self.stop_at_empty and _is_empty(body):
                 return
 
-    def _http(self, page: int):
+    def _http(self, page: int, entity: str | None = None, per_page: int | None = None):
+        path = endpoint(entity or self.entity)
+        per_page = per_page or self.per_page
         token = os.environ.get(self.token_env, "") if self.token_env else ""
         if not token:
             raise ApiError("API token is not set (option 'token_env' names its variable)")
-        query = urllib.parse.urlencode({"page": page, "per_page": self.per_page})
+        query = urllib.parse.urlencode({"page": page, "per_page": per_page})
         req = urllib.request.Request(
-            f"{self.base_url.rstrip('/')}{self.path}?{query}",
+            f"{self.base_url.rstrip('/')}{path}?{query}",
             headers={"Authorization": f"Bearer {token}", "Accept": "application/json"},
         )
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
-            raise ApiError(f"{self.path} page {page}: HTTP {exc.code}") from None
+            raise ApiError(f"{path} page {page}: HTTP {exc.code}") from None
         except (urllib.error.URLError, TimeoutError) as exc:
-            raise ApiError(f"{self.path} page {page}: {type(exc).__name__}") from None
+            raise ApiError(f"{path} page {page}: {type(exc).__name__}") from None
 
-    def _landed(self, first: int, last: int):
+    def _landed(self, first: int, last: int, entity: str | None = None, per_page: int | None = None):
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        source = "tournaments" if self.entity == "tournament_rosters" else self.entity
+        entity = entity or self.entity
+        per_page = per_page or self.per_page
+        source = "tournaments" if entity == "tournament_rosters" else entity
         table = pq.read_table(
             self.landed,
             columns=["entity", "page", "per_page", "fetched_at", "body"],
             filters=[
                 ("entity", "=", source),
-                ("per_page", "=", self.per_page),
+                ("per_page", "=", per_page),
                 ("page", ">=", first),
                 ("page", "<=", last),
             ],

@@ -131,3 +131,19 @@ def test_http_requests_pages_with_bearer_token(monkeypatch):
     with pytest.raises(ApiError) as err:
         list(reader.read(PageRange(1, 1)))
     assert "500" in str(err.value) and "made-up-token" not in str(err.value)
+
+
+def test_one_scan_reads_several_endpoints(spark, scratch_dir):
+    register(spark)
+    path = _landed(scratch_dir)
+    df = (
+        spark.read.format("matchmart_api")
+        .option("entities", "teams,matches")
+        .option("transport", "landed")
+        .option("path", path)
+        .option("pages", 2)
+        .option("stop_at_empty", "false")
+        .load()
+    )
+    got = sorted((r.entity, r.page, len(json.loads(r.body))) for r in df.collect())
+    assert got == [("matches", 1, 1), ("matches", 2, 0), ("teams", 1, 3), ("teams", 2, 1)]
