@@ -74,3 +74,25 @@ def test_daily_run_loads_only_pages_fetched_since(spark, scratch_dir):
     assert store.read("teams").count() == 0
     daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_since", fetched_since="2024-01-05 00:00:00")
     assert store.read("teams").count() == 2
+
+
+def test_ingest_all_counts_refused_pages_per_endpoint(spark, scratch_dir):
+    from matchmart.plans.ingest import ingest_all, quarantine_by_entity
+
+    fetched = dt.datetime(2024, 1, 5)
+    extra = spark.createDataFrame(
+        [
+            (6, "series", 1, 50, fetched, "[]"),
+            (7, "tournaments", 1, 50, fetched, json.dumps([{"id": 1, "teams": [{"id": "x"}]}])),
+        ],
+        API_PAGES,
+    )
+    pages = _pages(spark).unionByName(extra)
+    store = RawStore(spark, f"{scratch_dir}/raw")
+    results = {r.table: (r.rows_appended, r.pages_rejected) for r in ingest_all(pages, store)}
+    assert results["matches"] == (1, 1)
+    assert results["tournaments"] == (2, 1), "the bad team id refuses the roster rows only"
+    assert results["tournament_rosters"] == (2, 1)
+    assert results["teams"] == (2, 0)
+    counts = quarantine_by_entity(pages, f"{scratch_dir}/again")
+    assert counts == {"leagues": 0, "tournaments": 1, "teams": 0, "matches": 1, "unknown": 1}
