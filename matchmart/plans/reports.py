@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.latest import latest_struct
 from matchmart.operators.sequence import number_within_groups
 from matchmart.operators.sides import team_matches
+from matchmart.plans.models import Models
 from matchmart.schemas import FINISHED, RAW_TABLES
 
 
@@ -317,7 +318,7 @@ def _orphans(reference: str, source: DataFrame, column: str, known: DataFrame) -
     return counts.join(known, "id", "left_anti").select(F.lit(reference).alias("reference"), "id", "rows")
 
 
-def orphan_references(models) -> DataFrame:
+def orphan_references(models: Models) -> DataFrame:
     """Ids that current facts refer to but no current dimension row holds, with row counts.
 
     Source ids are counted per id before the anti-join, so a popular id is one
@@ -345,7 +346,7 @@ def orphan_references(models) -> DataFrame:
     return out
 
 
-def layer_tables(models) -> list[tuple[str, str, DataFrame]]:
+def layer_tables(models: Models) -> list[tuple[str, str, DataFrame]]:
     """(layer, table_name, rows) of every raw table and every built table, for counting.
 
     Where a built table has one row per distinct raw key (dimensions, facts,
