@@ -121,9 +121,10 @@ def _sort_key(row) -> tuple:
 
 def _contribution(match_id, row, sign: int) -> dict:
     counted = match_id is not None and not pd.isna(match_id)
+    tournament = row["tournament_id"]
     status = row["match_status"]
     return {
-        "tournament_id": row["tournament_id"],
+        "tournament_id": None if tournament is None else int(tournament),
         "present": sign,
         "total": sign if counted else 0,
         "finished": sign if counted and status == FINISHED else 0,
@@ -135,10 +136,14 @@ def _track(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     match_id = key[0]
     best = None
     for pdf in pdfs:
-        for raw_row in pdf[_ORDER].to_dict("records"):
-            row = _normalize(raw_row)
-            if best is None or _sort_key(row) > _sort_key(best):
-                best = row
+        if pdf.empty:
+            continue
+        # The batch's candidate by a vectorised sort: descending with NULLs
+        # last is the latest-row order with NULL lowest.
+        top = pdf[_ORDER].sort_values(_ORDER, ascending=False, na_position="last", kind="mergesort")
+        row = _normalize(top.iloc[0].to_dict())
+        if best is None or _sort_key(row) > _sort_key(best):
+            best = row
     old = None
     if state.exists:
         old = _normalize(dict(zip(_ORDER, state.get)))
@@ -160,7 +165,12 @@ def start_match_counts(stream: DataFrame, state_root: str, checkpoint: str, avai
     changes nothing.  The deltas are appended exactly once per micro-batch.
     """
     ship_package(stream.sparkSession)
-    deltas = stream.groupBy("match_id").applyInPandasWithState(
+    # Integers go to pandas as decimals: a nullable bigint column would arrive
+    # as float64 and compare inexactly beyond 2**53.
+    exact = stream.select(
+        *[F.col(c).cast("decimal(20,0)").alias(c) if c in _LONGS else F.col(c) for c in stream.columns]
+    )
+    deltas = exact.groupBy("match_id").applyInPandasWithState(
         _track, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = (
