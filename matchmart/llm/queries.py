@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import byte_bpe, token_counts
+from matchmart.llm import byte_bpe, html_text, language, line_quality, pseudonyms, token_counts, toxicity
+from matchmart.llm.linear import fold
 from matchmart.llm.texts import tokenizer_file
 
 #: Longest text, in tokens, that a training sequence takes.
 TOKEN_LIMIT = 4096
+#: Probability from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def pseudonym_key() -> bytes:
+    """The secret in ``PSEUDONYM_KEY``; without one, a public key that protects nobody."""
+    return os.environ.get("PSEUDONYM_KEY", "set PSEUDONYM_KEY to a secret").encode()[:64]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +50,49 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of the held-out quarter."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model that never saw the language labels of the held-out fifth of the documents."""
+    return language.train(docs.where(fold(F.col("doc_id"), 5) != 0))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    predicted = language.predict(F.col("text"), language_model(docs))
+    return docs.select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), predicted.alias("predicted")
+    ).select("doc_id", "held_out", F.col("predicted.language").alias("lang_pred"), "predicted.score")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for personal data, and how many were put in."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    replaced = pseudonyms.pseudonymised(F.col("text"), pseudonym_key())
+    return docs.select("doc_id", replaced.alias("replaced")).select("doc_id", "replaced.*")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, share of content lines and verdict for every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratings = table(spark, tables_dir, "labels").select("doc_id", "quality")
+    labeller = line_quality.train(docs.join(ratings, "doc_id"))
+    assessed = line_quality.assessed(F.col("text"), labeller)
+    return docs.select("doc_id", assessed.alias("assessed")).select("doc_id", "assessed.*")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    pages = table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
