@@ -26,7 +26,7 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Words whose ids a Python worker keeps at most, besides those of the group at hand.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 WALL, MERGED = -1, -2  # between words; the right half of a merge
 SHIFT = 1 << 20  # a pair's key is left * SHIFT + right; ids are smaller

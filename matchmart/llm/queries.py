@@ -7,14 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import byte_bpe, html_text, language, line_quality, pseudonyms, token_counts, toxicity
+from matchmart.llm import (
+    byte_bpe,
+    contamination,
+    html_text,
+    language,
+    line_quality,
+    near_duplicates,
+    pseudonyms,
+    token_counts,
+    toxicity,
+    training_order,
+)
 from matchmart.llm.linear import fold
-from matchmart.llm.texts import tokenizer_file
+from matchmart.llm.texts import prepare, tokenizer_file
+from matchmart.session import new_run_dir
 
 #: Longest text, in tokens, that a training sequence takes.
 TOKEN_LIMIT = 4096
 #: Probability from which a document counts as toxic.
 TOXIC_FROM = 0.3
+#: Another key gives another training order.
+ORDER_KEY = 1
 
 
 def pseudonym_key() -> bytes:
@@ -23,6 +37,7 @@ def pseudonym_key() -> bytes:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -96,3 +111,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
     pages = table(spark, tables_dir, "pages")
     return pages.select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token sequences in training order; where each sequence went."""
+    docs = table(spark, tables_dir, "documents")
+    folder = new_run_dir(spark, "training-order")
+    return training_order.write_shards(docs, tokenizer_file("byte_bpe_50k.tiktoken"), folder, ORDER_KEY)
+
+
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the least id among its near copies."""
+    found = near_duplicates.near_duplicate_classes(table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, and where."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = contamination.benchmark_matches(F.col("text"), table(spark, tables_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")

@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 
+from pyspark.sql import SparkSession
+
+from matchmart.session import ship_package
+
 
 def grouped(texts: Iterable[str], max_chars: int = 400_000) -> Iterator[list[str]]:
     """Consecutive texts, together ``max_chars`` long at most; a longer text stands alone."""
@@ -20,6 +24,17 @@ def grouped(texts: Iterable[str], max_chars: int = 400_000) -> Iterator[list[str
         yield group
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for the text operators.
+
+    Python workers get this package, and take texts in small batches, as a few long ones
+    fill the memory.  The settings hold for the session.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file; the folder defaults to the one in ``TOKENIZER_DIR``.
 

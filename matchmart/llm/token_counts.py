@@ -29,7 +29,7 @@ from matchmart.llm.texts import grouped
 SPACE = "▁"  # stands for a space in the vocabulary
 WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 #: Words, and pairs of tokens, that a Python worker keeps at most.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 KEPT_PAIRS = 300_000
 
 
