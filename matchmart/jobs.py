@@ -21,7 +21,6 @@ from matchmart.plans import approx, history, refresh, reports
 from matchmart.plans import ingest as loads
 from matchmart.plans.models import Models, latest_rows, staging_view_sql
 from matchmart.schemas import MATCH_WIRE, RAW_TABLES, RAW_TEAMS
-from matchmart.sources import api
 from matchmart.sources import pages as landed
 from matchmart.sources.raw import scan_raw
 from matchmart.streaming import ingest as stream_ingest
@@ -79,36 +78,43 @@ def stg_tournament_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models(spark, tables_dir)["stg_tournament_rosters"]
 
 
+def _rebuilt(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+    """Overwrite the stored table of a model and read it back."""
+    root = session.new_run_dir(spark, model)
+    return sinks.materialize_table(models(spark, tables_dir)[model], f"analytics.{model}", root)
+
+
 def dim_leagues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["dim_leagues"]
+    return _rebuilt(spark, tables_dir, "dim_leagues")
 
 
 def dim_tournaments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["dim_tournaments"]
+    return _rebuilt(spark, tables_dir, "dim_tournaments")
 
 
 def dim_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["dim_teams"]
+    return _rebuilt(spark, tables_dir, "dim_teams")
 
 
 def fact_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["fact_matches"]
+    return _rebuilt(spark, tables_dir, "fact_matches")
 
 
 def fact_tournament_team_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["fact_tournament_team_participation"]
+    return _rebuilt(spark, tables_dir, "fact_tournament_team_participation")
 
 
 def int_match_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["int_match_opponents"]
+    """The sides of current matches, published as a view."""
+    return sinks.publish_dataframe_view(models(spark, tables_dir)["int_match_opponents"], "int_match_opponents")
 
 
 def mart_team_match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["mart_team_match_results"]
+    return _rebuilt(spark, tables_dir, "mart_team_match_results")
 
 
 def mart_tournament_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models(spark, tables_dir)["mart_tournament_activity"]
+    return _rebuilt(spark, tables_dir, "mart_tournament_activity")
 
 
 def latest_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,24 +299,27 @@ def ingest_recurring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed page table into fresh raw tables and report their totals."""
     root = session.new_run_dir(spark, "ingest_recurring")
     return stream_ingest.ingest_recurring(
-        spark, tables_dir, f"{root}/raw", f"{root}/checkpoint", file_glob="api_pages.parquet"
+        spark, pages_path(tables_dir), f"{root}/raw", f"{root}/checkpoint"
     )
 
 
-def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _warehouse(tables_dir: str) -> dict[str, str]:
+    """Each raw table as a relation for the staging views."""
+    return {name: f"parquet.`{raw_path(tables_dir, name)}`" for name in RAW_TABLES}
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str, fail_on_check: bool = False) -> DataFrame:
     """Rebuild every model from the raw files and return the 23-check report."""
-    sources = {name: f"parquet.`{raw_path(tables_dir, name)}`" for name in RAW_TABLES}
+    root = session.new_run_dir(spark, "warehouse")
+    sources = _warehouse(tables_dir)
     return refresh.refresh_warehouse(
-        spark,
-        raw_tables(spark, tables_dir),
-        session.new_run_dir(spark, "warehouse"),
-        view_sources=sources,
+        spark, raw_tables(spark, tables_dir), root, fail_on_check=fail_on_check, view_sources=sources
     )
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed pages to the raw history, refresh, and return the check report."""
-    store = _store(spark, "daily_raw", raw_tables(spark, tables_dir))
+    store = _store(spark, "daily_raw", {name: raw_path(tables_dir, name) for name in RAW_TABLES})
     return refresh.daily_run(
         spark, pages(spark, tables_dir), store, session.new_run_dir(spark, "daily_warehouse")
     )
@@ -357,8 +366,7 @@ def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild analytics.dim_teams in full and read it back."""
-    root = session.new_run_dir(spark, "materialize_table")
-    return sinks.materialize_table(models(spark, tables_dir)["dim_teams"], "analytics.dim_teams", root)
+    return _rebuilt(spark, tables_dir, "dim_teams")
 
 
 # Sides, flags and counts.
@@ -401,24 +409,24 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(raw_table(spark, tables_dir, "matches"))
 
 
-def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 23 checks; each staging view is checked on the dimension or fact built from it.
+def check_suite(spark: SparkSession, tables_dir: str, fail_on_check: bool = False) -> DataFrame:
+    """The 23 checks on the published views and tables; ``fail_on_check`` raises if one fails."""
+    return refresh_warehouse(spark, tables_dir, fail_on_check)
 
-    A dimension or fact is its staging view without the load stamp and keeps
-    every checked column, so both models' checks come from one aggregate.
-    """
-    m = models(spark, tables_dir)
-    checked = {view: m[table] for view, table in refresh.STORED_FROM.items()}
-    checked.update({table: m[table] for table in refresh.STORED_FROM.values()})
-    return quality.check_suite(checked)
+
+def _layers(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, DataFrame]]:
+    """Every raw table, and every built table after a refresh."""
+    raw = raw_tables(spark, tables_dir)
+    root = session.new_run_dir(spark, "warehouse")
+    return reports.layer_tables(raw, refresh.publish_models(spark, raw, root, view_sources=_warehouse(tables_dir)))
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_empty(reports.layer_tables(models(spark, tables_dir)))
+    return quality.check_not_empty(_layers(spark, tables_dir))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.table_row_counts(reports.layer_tables(models(spark, tables_dir)))
+    return quality.table_row_counts(_layers(spark, tables_dir))
 
 
 def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,14 +506,14 @@ def upsert_latest_state(spark: SparkSession, tables_dir: str, cutoff: str = AS_O
 def stream_latest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.new_run_dir(spark, "stream_latest_matches")
     return stream_state.stream_latest_matches(
-        spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet"
+        spark, raw_path(tables_dir, "matches"), f"{root}/state", f"{root}/checkpoint"
     )
 
 
 def stream_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.new_run_dir(spark, "stream_match_counts")
     return stream_state.stream_match_counts(
-        spark, tables_dir, f"{root}/state", f"{root}/checkpoint", file_glob="raw_matches.parquet"
+        spark, raw_path(tables_dir, "matches"), f"{root}/state", f"{root}/checkpoint"
     )
 
 
@@ -517,38 +525,17 @@ def approx_tournament_activity(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def scan_paged_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read every page of every endpoint through the API source, replaying landed pages.
+    """One row per record that the API's pages hold: entity, page, per_page, position, record id.
 
-    Returns one row per record: entity, page, per_page, position and record id.
+    Landed pages stand in for the API.  Of a page fetched again, the newest body that
+    is a JSON array counts, so an error answer doesn't hide the records fetched before.
     """
-    api.register(spark)
-    n_pages = int(pages(spark, tables_dir).agg(F.max("page").alias("pages")).first()["pages"] or 0)
-    if n_pages == 0:
-        return spark.createDataFrame(
-            [], "entity string, page bigint, per_page bigint, position int, record_id bigint"
-        )
-    scanned = (
-        spark.read.format("matchmart_api")
-        .option("entities", "leagues,tournaments,teams,matches")
-        .option("page_sizes", "50,100")
-        .option("transport", "landed")
-        .option("path", pages_path(tables_dir))
-        .option("pages", n_pages)
-        .option("stop_at_empty", "false")
-        .load()
-    )
-    elements = F.from_json("body", T.ArrayType(T.StringType()))
-    return (
-        scanned.where(landed.is_array_body())
-        .select("entity", "page", "per_page", F.posexplode(elements).alias("position", "element"))
-        .select(
-            "entity",
-            "page",
-            "per_page",
-            "position",
-            fn.parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
-        )
-    )
+    fetched = pages(spark, tables_dir).where(landed.known_entity() & landed.is_array_body())
+    newest = F.max(F.struct("fetched_at", "page_id")).alias("newest")
+    chosen = fetched.groupBy("entity", "page", "per_page").agg(newest)
+    chosen = chosen.select(F.col("newest.page_id").alias("page_id"), "page", "per_page")
+    records = landed.parse_json_pages(fetched)
+    return records.join(chosen, "page_id").select("entity", "page", "per_page", "position", "record_id")
 
 
 # DuckDB oracle SQL for the storage and stream jobs whose results are stated

@@ -65,12 +65,16 @@ class Flattener:
             return null_placeholder(T.StringType())
         return text
 
-    def is_bad(self, item: Column) -> Column:
-        """True when some value of the item cannot be read as its column's type."""
+    def is_bad(self, item: Column, of_record: bool | None = None) -> Column:
+        """True when some value of the item cannot be read as its column's type.
+
+        Of a (record, team) pair, ``of_record`` tests only the values of the
+        record (True) or of the team (False).
+        """
         flags = [
             is_bad_id(extract(item, path)) if kind == ID else is_bad_timestamp(extract(item, path))
             for _, kind, path in self.fields
-            if kind in (ID, TS)
+            if kind in (ID, TS) and (of_record is None or (path[0] == "rec") == of_record)
         ]
         out = F.lit(False)
         for f in flags:
@@ -227,7 +231,7 @@ def page_has_bad_value(flattener: Flattener, records: Column | None = None) -> C
     array is referenced once, so the body is decoded once.
     """
     records = F.col("records") if records is None else records
-    return F.coalesce(F.exists(flattener.items(records), flattener.is_bad), F.lit(True))
+    return _records_bad([flattener], records)
 
 
 def flatten_pages(pages: DataFrame, table: str, ids: bool = True) -> DataFrame:
@@ -293,17 +297,20 @@ def rejection_reason() -> Column:
 
 
 def _records_bad(loads: list[Flattener], records: Column) -> Column:
-    """Whether any load of one endpoint refuses the decoded array, referencing it once."""
+    """Whether any load of one endpoint refuses the decoded array, referencing it once.
+
+    A record's own values count even if it lists no team.
+    """
 
-    def pair_bad(fl: Flattener, r: Column):
-        return lambda t: fl.is_bad(F.struct(r.alias("rec"), t.alias("team")))
+    def team_bad(fl: Flattener):
+        return lambda t: fl.is_bad(F.struct(t.alias("team")), of_record=False)
 
     def record_bad(r: Column) -> Column:
         out = F.lit(False)
         for fl in loads:
             if fl.fans_out_teams:
-                team_bad = F.exists(r.getField("teams"), pair_bad(fl, r))
-                out = out | F.coalesce(team_bad, F.lit(False))
+                out = out | fl.is_bad(F.struct(r.alias("rec")), of_record=True)
+                out = out | F.coalesce(F.exists(r.getField("teams"), team_bad(fl)), F.lit(False))
             else:
                 out = out | fl.is_bad(r)
         return out

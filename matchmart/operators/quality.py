@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,32 +139,8 @@ def evaluate_model_checks(df: DataFrame, spec: ModelChecks) -> DataFrame:
 def check_suite(
     models: Mapping[str, DataFrame], checks: Iterable[ModelChecks] = DECLARED_CHECKS
 ) -> DataFrame:
-    """Evaluate every declared check on the given models, as one report.
-
-    Models given as the same DataFrame (a staging view checked on the table
-    built from it) with the same uniqueness column are evaluated in one
-    aggregate, and their report rows are copied per model.
-    """
-    groups: dict[tuple[int, tuple[str, ...]], list[ModelChecks]] = {}
-    frames: dict[int, DataFrame] = {}
-    for c in checks:
-        df = models[c.model]
-        frames[id(df)] = df
-        groups.setdefault((id(df), c.unique), []).append(c)
-    parts = []
-    for (frame, unique), specs in groups.items():
-        not_null = tuple(dict.fromkeys(col for spec in specs for col in spec.not_null))
-        merged = evaluate_model_checks(frames[frame], ModelChecks("_shared", unique, not_null))
-        for spec in specs:
-            wanted = [(u, "unique") for u in spec.unique] + [(c, "not_null") for c in spec.not_null]
-            cond = F.lit(False)
-            for col, name in wanted:
-                cond = cond | ((F.col("column_name") == col) & (F.col("check_name") == name))
-            parts.append(merged.where(cond).withColumn("model", F.lit(spec.model)))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    """Evaluate every declared check on the given models, as one report."""
+    return reduce(DataFrame.unionByName, [evaluate_model_checks(models[c.model], c) for c in checks])
 
 
 class ChecksFailed(RuntimeError):

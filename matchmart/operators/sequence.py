@@ -2,15 +2,9 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` sorts every group inside a
 single task, so one group holding a third of the data becomes one straggler
-task.  Here the rows are range-partitioned on (group, order): a large group
-spans several partitions, each numbers its slice locally, and a small table of
-per-partition counts gives each slice its offset.
-
-The numbered slices are checkpointed before the offsets are taken, so the
-counts and the rows they apply to come from one and the same range
-partitioning (range bounds are sampled, and a recomputed branch could
-otherwise be cut differently); the checkpoint also cuts the lineage, so a lost
-executor does not send the job back to the start.
+task.  Here each group is cut into slices that follow the order, such as the
+months of a schedule.  Every slice numbers its own rows, and the number of rows
+in the slices before it, from a small table of counts, is added.
 """
 
 from __future__ import annotations
@@ -20,56 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.session import checkpoint_root
-
-_PID = "_range_part"
-_LOCAL = "_local_number"
-_COUNT = "_slice_rows"
-_OFFSET = "_slice_offset"
+_SLICE = "_slice"
+_EARLIER = "_earlier_rows"
 
 
 def number_within_groups(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    num_partitions: int | None = None,
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], slice_of: Column, name: str
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row inside its group, by ``order``.
 
-    ``order`` must make rows unique within a group for the numbering to be
-    deterministic.  The result equals ``row_number()`` over the same window.
+    ``slice_of`` is a number that never falls along ``order`` and, like the
+    groups, is never NULL.  ``order`` must make rows unique within a group.  The
+    result equals ``row_number()`` over the same window.
     """
-    groups = list(groups)
-    if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [F.col(g).asc_nulls_last() for g in groups]
-    ranged = df.repartitionByRange(num_partitions, *group_cols, *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
-    local_spec = Window.partitionBy(_PID, *groups).orderBy(*order)
-    checkpoint_root(df.sparkSession)
-    local = (
-        ranged.withColumn(_LOCAL, F.row_number().over(local_spec))
-        .withColumn(_COUNT, F.count(F.lit(1)).over(Window.partitionBy(_PID, *groups)))
-        .checkpoint(eager=True)
-    )
-    slices = local.groupBy(_PID, *groups).agg(F.max(_COUNT).alias(_COUNT))
-    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    renamed = [F.col(g).alias(f"_group_{i}") for i, g in enumerate(groups)]
-    offsets = slices.select(
-        F.col(_PID).alias("_slice_part"),
-        *renamed,
-        F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
-    )
-    cond = [F.col(_PID) == F.col("_slice_part")] + [
-        F.col(g).eqNullSafe(F.col(f"_group_{i}")) for i, g in enumerate(groups)
-    ]
-    joined = local.join(offsets, cond, "inner").drop(
-        "_slice_part", *[f"_group_{i}" for i in range(len(groups))]
-    )
-    return joined.withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int")).drop(
-        _PID, _LOCAL, _COUNT, _OFFSET
+    sliced = df.withColumn(_SLICE, slice_of)
+    keys = [*groups, _SLICE]
+    before = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(*keys).count()
+    earlier = sizes.select(*keys, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_EARLIER))
+    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return (
+        numbered.join(earlier, keys)
+        .withColumn(name, (F.col(name) + F.col(_EARLIER)).cast("int"))
+        .drop(_SLICE, _EARLIER)
     )

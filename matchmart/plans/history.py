@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from matchmart.functions import timestamp_ntz_literal
 from matchmart.operators.latest import latest_per_key
 from matchmart.schemas import RAW_TABLES
+from matchmart.session import child_names, path_exists
 
-BUCKET = "_bucket"
-SLOT = "_slot"
+FULL, CHANGES = "full", "changes"
+STORED = "_stored"
 
 
 def _ts(value: dt.datetime | str):
@@ -32,90 +35,74 @@ def matches_as_of(raw_matches: DataFrame, as_of: dt.datetime | str) -> DataFrame
 class LatestState:
     """A stored current-state table (latest row per key) kept up to date by merges.
 
-    The table is partitioned into key ranges: bucket ``floor(key / bucket_width)``
-    of its first key column (NULL keys in bucket -1).  Ids grow over time and
-    updates mostly concern recent records, so a day's batch touches few
-    buckets.  A merge reads and rewrites only those buckets, in place, with a
-    partition filter and dynamic partition overwrite; every other bucket's
-    files are left untouched.  The merged rows are checkpointed before the
-    overwrite, so the write never reads the files it replaces.
-
-    Within a bucket, rows are spread over ``files_per_bucket`` writers by a
-    hash of the key, so a crowded range is not written by a single task.
+    The table is a series of folders: a full version, then what each merge since
+    then changed.  A merge writes only rows that beat the stored ones, so it
+    touches nothing that the batch doesn't, and a batch merged again writes
+    nothing.  After ``most_changes`` merges the next one writes a full version.
+    A folder counts once its write has finished, so readers never see half a
+    merge.  One writer at a time; older versions may be deleted when no reader
+    uses them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        table: str = "matches",
-        bucket_width: int = 1_000_000,
-        files_per_bucket: int = 4,
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: str = "matches", most_changes: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = RAW_TABLES[table]
-        self.bucket_width = bucket_width
-        self.files_per_bucket = files_per_bucket
-
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        first = F.col(self.spec.keys[0])
-        bucket = F.when(first.isNull(), F.lit(-1)).otherwise(F.floor(first / F.lit(self.bucket_width)))
-        slot = F.pmod(F.xxhash64(*[F.col(k) for k in self.spec.keys]), F.lit(self.files_per_bucket))
-        return (
-            df.select(*self.spec.columns)
-            .withColumn(BUCKET, bucket.cast("bigint"))
-            .withColumn(SLOT, slot.cast("int"))
-        )
-
-    def _write(self, df: DataFrame, writer_mode: str) -> None:
-        out = df.repartition(BUCKET, SLOT).drop(SLOT).write.mode(writer_mode)
-        if writer_mode == "overwrite":
-            out = out.option("partitionOverwriteMode", "dynamic")
-        out.partitionBy(BUCKET).parquet(self.path)
-
-    def initialize(self, history: DataFrame) -> None:
-        """Store the latest row per key of ``history`` as the state table."""
-        state = self._with_bucket(latest_per_key(history.select(*self.spec.columns), self.spec.keys))
-        self._write(state, "errorifexists")
+        self.most_changes = most_changes
+
+    def _folders(self) -> list[str]:
+        """The latest full version, if there is one, and the changes after it."""
+        finished = [
+            name for name in child_names(self.spark, self.path) if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+        ]
+        full = max((name for name in finished if name.endswith(FULL)), default="")
+        return sorted(name for name in finished if name >= full)
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.spec.schema)
+        rows = self.spark.read.schema(self.spec.schema).parquet(*[f"{self.path}/{name}" for name in folders])
+        return rows if len(folders) == 1 else latest_per_key(rows, self.spec.keys)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.spec.columns)
+        """The current row of each key, with all raw columns; no rows before the first merge."""
+        return self._rows(self._folders())
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge a batch of raw rows: each touched key keeps its latest row.
+        """Merge a batch of raw rows: each key in it keeps its latest row, stored or new.
 
-        An older late row never replaces a newer stored one, and merging the
-        same batch again changes nothing.  The touched bucket ids (at most the
-        number of buckets, never rows) are gathered to form the partition
-        filter that confines both the read and the rewrite.
+        An older late row never replaces a newer stored one.
         """
-        keys = list(self.spec.keys)
-        batch = batch.select(*self.spec.columns)
-        # A key's bucket depends on the key alone, so the key column suffices.
-        touched = [r[0] for r in self._with_bucket(batch).select(BUCKET).distinct().collect()]
-        if not touched:
+        keys = self.spec.keys
+        folders = self._folders()
+        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
+        incoming = latest_per_key(batch.select(*self.spec.columns), keys)
+        if not folders:
+            incoming.write.parquet(f"{self.path}/{number:08}-{FULL}")
             return
-        incoming = self._with_bucket(latest_per_key(batch, keys))
-        stored = self._with_bucket(
-            self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        )
-        merged = latest_per_key(stored.unionByName(incoming), keys).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+        stored = self._rows(folders)
+        same_key = reduce(and_, [stored[k].eqNullSafe(F.col(f"_incoming_{k}")) for k in keys])
+        touched = stored.join(incoming.select(*[F.col(k).alias(f"_incoming_{k}") for k in keys]), same_key, "left_semi")
+        # Of two equal rows the stored one wins, so that it isn't written again.
+        both = touched.withColumn(STORED, F.lit(1)).unionByName(incoming.withColumn(STORED, F.lit(0)))
+        changed = latest_per_key(both, keys).where(F.col(STORED) == 0).drop(STORED).persist()
+        try:
+            if changed.isEmpty():
+                return
+            if len(folders) <= self.most_changes:
+                changed.write.parquet(f"{self.path}/{number:08}-{CHANGES}")
+            else:
+                full = latest_per_key(stored.unionByName(changed), keys)
+                full.write.parquet(f"{self.path}/{number:08}-{FULL}")
+        finally:
+            changed.unpersist()
 
 
 def upsert_latest_state(
-    spark: SparkSession,
-    raw_matches: DataFrame,
-    path: str,
-    cutoff: dt.datetime | str,
-    bucket_width: int = 1_000_000,
-    files_per_bucket: int = 4,
+    spark: SparkSession, raw_matches: DataFrame, path: str, cutoff: dt.datetime | str
 ) -> DataFrame:
     """Store the state of rows loaded before ``cutoff``, merge the rest as a batch, read it back."""
-    state = LatestState(spark, path, "matches", bucket_width, files_per_bucket)
-    before = raw_matches.where(F.col("ingested_at") < _ts(cutoff))
-    after = raw_matches.where(F.col("ingested_at") >= _ts(cutoff))
-    state.initialize(before)
-    state.merge(after)
+    state = LatestState(spark, path)
+    state.merge(raw_matches.where(F.col("ingested_at") < _ts(cutoff)))
+    state.merge(raw_matches.where(F.col("ingested_at") >= _ts(cutoff)))
     return state.read()

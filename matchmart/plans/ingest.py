@@ -8,6 +8,7 @@ and staging's latest-row rule hides repeated loads.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from matchmart.sinks import append_raw
 from matchmart.sources.pages import known_entity
 from matchmart.sources.raw import scan_raw
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_COLUMNS = ["page_id", "entity", "page", "per_page", "fetched_at", "reason", "body"]
 
 
@@ -34,12 +37,12 @@ class LoadResult:
 class RawStore:
     """Raw tables kept as Parquet folders under ``root``, one per table.
 
-    ``base`` optionally gives an existing history per table (for instance a
-    snapshot kept elsewhere); reads return the base rows followed by every
-    batch appended under ``root``.
+    ``base`` optionally gives the path of an existing history per table (for
+    instance a snapshot kept elsewhere); reads return the base rows followed by
+    every batch appended under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
@@ -61,7 +64,7 @@ class RawStore:
         spec = RAW_TABLES[table]
         parts = []
         if table in self.base:
-            parts.append(self.base[table].select(*spec.columns))
+            parts.append(scan_raw(self.spark, self.base[table], table))
         if table in self._written or path_exists(self.spark, self.path(table)):
             parts.append(scan_raw(self.spark, self.path(table), table))
         if not parts:
@@ -71,6 +74,15 @@ class RawStore:
             out = out.unionByName(p)
         return out
 
+    def relation(self, table: str) -> str:
+        """The table as a relation for Spark SQL, which lists the files anew on every read."""
+        if not path_exists(self.spark, self.path(table)):
+            self.spark.createDataFrame([], RAW_TABLES[table].schema).write.parquet(self.path(table))
+        columns = ", ".join(RAW_TABLES[table].columns)
+        paths = [self.base[table]] if table in self.base else []
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in (*paths, self.path(table))]
+        return f"({' UNION ALL '.join(parts)})"
+
     def read_all(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in RAW_TABLES}
 
@@ -111,6 +123,7 @@ def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refu
     if quarantine_refused:
         own = pages.where(F.col("entity") == spec.source_entity)
         refused = quarantine(own, store.quarantine_path())
+    log.info("%s: %d rows appended, %d pages refused", table, appended, refused)
     return LoadResult(table, appended, refused)
 
 
@@ -130,6 +143,8 @@ def ingest_all(pages: DataFrame, store: RawStore) -> list[LoadResult]:
         }
         appended = {table: f.result() for table, f in futures.items()}
     refused = quarantine_by_entity(pages, store.quarantine_path())
+    for table, spec in RAW_TABLES.items():
+        log.info("%s: %d rows appended, %d pages refused", table, appended[table], refused.get(spec.source_entity, 0))
     return [
         LoadResult(table, appended[table], refused.get(spec.source_entity, 0))
         for table, spec in RAW_TABLES.items()

@@ -17,38 +17,30 @@ from matchmart.functions import timestamp_ntz_literal
 from matchmart.operators.quality import check_suite, raise_on_failures
 from matchmart.plans.ingest import RawStore, ingest_all
 from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models, staging_view_sql
+from matchmart.schemas import RAW_TABLES
 from matchmart.sinks import materialize_tables, publish_dataframe_view, publish_view
 
-# The stored table each staging view is published into.
-STORED_FROM = {f"stg_{name}": table for table, name in DIMENSIONS.items()}
 
 
-def refresh_warehouse(
+def publish_models(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
     warehouse_root: str,
     database: str = "analytics",
-    fail_on_check: bool = False,
     view_sources: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Rebuild every model from ``raw`` and return the check report.
+) -> dict[str, DataFrame]:
+    """Rebuild every model from ``raw``; return reads of the published views and tables.
 
     Staging and the side view are published as temporary views; dimensions,
     facts and marts are rebuilt in full as tables of ``database`` stored under
     ``warehouse_root``.  Each table is written once and later models read the
-    written table, so the latest-row window over matches runs once per refresh.
-    The five dimensions and facts are independent and are written as
-    concurrent jobs, then the two marts, which read them.
+    written table.  The five dimensions and facts are independent and are written
+    as concurrent jobs, then the two marts, which read them.
 
     ``view_sources`` names each raw table as a relation Spark SQL resolves (a
-    catalog table or ``parquet.`path```); the staging views are then SQL text
-    over it and see rows appended after the refresh.  Without it they are
+    catalog table, ``parquet.`path``` or a subquery); the staging views are then
+    SQL text over it and see rows appended after the refresh.  Without it they are
     plans over the ``raw`` DataFrames of this run.
-
-    The staging checks are evaluated on the stored table built from the same
-    staging rows (a dimension or fact is its staging view without the load
-    stamp, over the same raw snapshot, and every checked column is kept), so
-    checking does not rescan and re-sort the raw history a second time.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_root.rstrip('/')}/{database}'")
     models = Models(raw)
@@ -63,10 +55,23 @@ def refresh_warehouse(
             models.use(t, built[f"{database}.{t}"])
         if "fact_matches" in stage:
             publish_dataframe_view(models["int_match_opponents"], "int_match_opponents")
-    stored = {t: spark.table(f"{database}.{t}") for t in DIMENSIONS}
-    checked = {view: stored[STORED_FROM[view]] for view in STAGING}
-    checked.update(stored)
-    report = check_suite(checked)
+    views = {view: spark.table(view) for view in (*STAGING, "int_match_opponents")}
+    return views | {t: spark.table(f"{database}.{t}") for t in (*DIMENSIONS, *MARTS)}
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    warehouse_root: str,
+    database: str = "analytics",
+    fail_on_check: bool = False,
+    view_sources: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish every model, then return the report of the checks on what was published.
+
+    With ``fail_on_check`` a failing check raises; the tables stay published.
+    """
+    report = check_suite(publish_models(spark, raw, warehouse_root, database, view_sources))
     if fail_on_check:
         raise_on_failures(report.collect())
     return report
@@ -92,4 +97,5 @@ def daily_run(
     if fetched_since is not None:
         pages = pages.where(F.col("fetched_at") >= timestamp_ntz_literal(fetched_since))
     ingest_all(pages, store)
-    return refresh_warehouse(spark, store.read_all(), warehouse_root, database, fail_on_check)
+    sources = {name: store.relation(name) for name in RAW_TABLES}
+    return refresh_warehouse(spark, store.read_all(), warehouse_root, database, fail_on_check, sources)

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from matchmart.operators.latest import latest_struct
 from matchmart.operators.sequence import number_within_groups
 from matchmart.operators.sides import team_matches
-from matchmart.plans.models import Models
+from matchmart.plans.models import DIMENSIONS, MARTS, Models
 from matchmart.schemas import FINISHED, RAW_TABLES
 
 
+#: Slices of unscheduled matches come after those of all months, even for negative ids.
+UNSCHEDULED = 1 << 60
+IDS_PER_SLICE = 100_000
+
+
 def _finished() -> Column:
     return F.col("match_status") == FINISHED
 
@@ -42,20 +47,18 @@ def team_win_rates(fact_matches: DataFrame) -> DataFrame:
     )
 
 
-def team_match_history(fact_matches: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def team_match_history(fact_matches: DataFrame) -> DataFrame:
     """Each team's matches numbered by schedule (NULL last), then match id.
 
-    The numbering is range-partitioned, so a team that plays a large share of
-    all matches is spread over many tasks.
+    A team's matches are numbered month by month, and unscheduled ones by ranges
+    of ids, so a team that plays a large share of all matches is spread over
+    many tasks.
     """
     tm = team_matches(fact_matches, ["match_id", "match_status", "scheduled_at", "winner_id"])
-    numbered = number_within_groups(
-        tm,
-        ["team_id"],
-        [F.col("scheduled_at").asc_nulls_last(), F.col("match_id").asc()],
-        "match_seq",
-        num_partitions,
-    )
+    month = F.year("scheduled_at").cast("long") * 12 + F.month("scheduled_at")
+    id_range = UNSCHEDULED + F.floor(F.col("match_id") / IDS_PER_SLICE)
+    order = [F.col("scheduled_at").asc_nulls_last(), F.col("match_id").asc()]
+    numbered = number_within_groups(tm, ["team_id"], order, F.coalesce(month, id_range), "match_seq")
     return numbered.select(
         "team_id", "match_id", "match_seq", "scheduled_at", "match_status", "opponent_id", "is_winner"
     )
@@ -346,31 +349,10 @@ def orphan_references(models: Models) -> DataFrame:
     return out
 
 
-def layer_tables(models: Models) -> list[tuple[str, str, DataFrame]]:
-    """(layer, table_name, rows) of every raw table and every built table, for counting.
-
-    Where a built table has one row per distinct raw key (dimensions, facts,
-    and the activity mart, one row per tournament of the dimension), its rows
-    are stood in for by that key set, which has the same count and emptiness
-    and reads only key columns.  The match results mart needs the latest match
-    rows and is built.
-    """
-    raw = models.raw
-    out = [("raw", name, df) for name, df in raw.items()]
-    out += [
-        ("analytics", "dim_leagues", distinct_keys(raw["leagues"], "leagues")),
-        ("analytics", "dim_tournaments", distinct_keys(raw["tournaments"], "tournaments")),
-        ("analytics", "dim_teams", distinct_keys(raw["teams"], "teams")),
-        ("analytics", "fact_matches", distinct_keys(raw["matches"], "matches")),
-        (
-            "analytics",
-            "fact_tournament_team_participation",
-            distinct_keys(raw["tournament_rosters"], "tournament_rosters"),
-        ),
-        ("analytics", "mart_team_match_results", models["mart_team_match_results"]),
-        ("analytics", "mart_tournament_activity", distinct_keys(raw["tournaments"], "tournaments")),
-    ]
-    return out
+def layer_tables(raw: Mapping[str, DataFrame], built: Mapping[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
+    """(layer, table_name, rows) of every raw table and every built table, for counting."""
+    tables = [("raw", name, rows) for name, rows in raw.items()]
+    return tables + [("analytics", name, built[name]) for name in (*DIMENSIONS, *MARTS)]
 
 
 def raw_load_summary(raw: Mapping[str, DataFrame]) -> DataFrame:

@@ -106,6 +106,9 @@ def point_table_at(spark: SparkSession, table: str, target: str, location: str)
     if "." in table:
         database = table.split(".")[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}'")
+    columns = spark.read.parquet(target).dtypes
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != columns:
+        spark.sql(f"DROP TABLE {table}")  # the catalog keeps no files of its own
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
         spark.sql(f"REFRESH TABLE {table}")

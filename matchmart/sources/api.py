@@ -19,6 +19,7 @@ import os
 import urllib.error
 import urllib.parse
 import urllib.request
+from itertools import count
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -46,9 +47,9 @@ def endpoint(entity: str) -> str:
 
 
 class PageRange(InputPartition):
-    """Pages ``first`` to ``last`` of one endpoint at one page size."""
+    """Pages ``first`` to ``last`` of one endpoint at one page size; no ``last`` means all that follow."""
 
-    def __init__(self, first: int, last: int, entity: str | None = None, per_page: int | None = None):
+    def __init__(self, first: int, last: int | None, entity: str | None = None, per_page: int | None = None):
         self.first = first
         self.last = last
         self.entity = entity
@@ -60,8 +61,9 @@ class PagedApiDataSource(DataSource):
 
     Options: ``entity`` (or ``entities``, comma-separated, to read several
     endpoints in one scan), ``per_page`` (50; or ``page_sizes``,
-    comma-separated), ``pages`` (1, the number
-    of pages to request), ``pages_per_partition`` (10), ``max_partitions``
+    comma-separated), ``pages`` (the number of pages to request; without it one
+    task per endpoint reads on until the first empty page),
+    ``pages_per_partition`` (10), ``max_partitions``
     (widens the page ranges so that at most this many tasks call the API at
     once, which bounds the request rate), ``transport``
     (``http`` or ``landed``), ``base_url`` and ``token_env`` for http, ``path``
@@ -92,10 +94,10 @@ class PagedApiReader(DataSourceReader):
         sizes = options.get("page_sizes") or options.get("per_page", "50")
         self.page_sizes = [int(x) for x in str(sizes).split(",")]
         self.per_page = self.page_sizes[0]
-        self.pages = int(options.get("pages", 1))
+        self.pages = int(options["pages"]) if options.get("pages") else None
         self.step = max(1, int(options.get("pages_per_partition", 10)))
         cap = int(options.get("max_partitions", 0))
-        if cap > 0 and -(-self.pages // self.step) > cap:
+        if self.pages and cap > 0 and -(-self.pages // self.step) > cap:
             self.step = -(-self.pages // cap)
         self.transport = options.get("transport", "http")
         self.base_url = options.get("base_url", "")
@@ -109,6 +111,8 @@ class PagedApiReader(DataSourceReader):
             raise ValueError("option 'path' is required for the landed transport")
 
     def partitions(self):
+        if self.pages is None:
+            return [PageRange(1, None, entity, size) for entity in self.entities for size in self.page_sizes]
         return [
             PageRange(first, min(first + self.step - 1, self.pages), entity, per_page)
             for entity in self.entities
@@ -124,11 +128,11 @@ class PagedApiReader(DataSourceReader):
                 return self._http(page, entity, per_page)
         else:
             fetch = self._landed(partition.first, partition.last, entity, per_page)
-        for page in range(partition.first, partition.last + 1):
+        for page in count(partition.first) if partition.last is None else range(partition.first, partition.last + 1):
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             body, fetched = fetch(page)
             yield (entity, page, per_page, fetched or fetched_at, body)
-            if self.stop_at_empty and _is_empty(body):
+            if (self.stop_at_empty or partition.last is None) and _is_empty(body):
                 return
 
     def _http(self, page: int, entity: str | None = None, per_page: int | None = None):
@@ -150,7 +154,7 @@ class PagedApiReader(DataSourceReader):
         except (urllib.error.URLError, TimeoutError) as exc:
             raise ApiError(f"{path} page {page}: {type(exc).__name__}") from None
 
-    def _landed(self, first: int, last: int, entity: str | None = None, per_page: int | None = None):
+    def _landed(self, first: int, last: int | None, entity: str | None = None, per_page: int | None = None):
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
@@ -164,7 +168,7 @@ class PagedApiReader(DataSourceReader):
                 ("entity", "=", source),
                 ("per_page", "=", per_page),
                 ("page", ">=", first),
-                ("page", "<=", last),
+                *([("page", "<=", last)] if last is not None else []),
             ],
         )
         newest: dict[int, tuple] = {}

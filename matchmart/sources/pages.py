@@ -15,19 +15,28 @@ from matchmart.functions import parse_id
 from matchmart.schemas import API_PAGES, ENTITIES
 
 
+END_OF_BODY = "matchmart end of body"
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """The landed page table at ``path`` under its declared schema."""
     return spark.read.schema(API_PAGES).parquet(path)
 
 
 def element_count(body: Column | str = "body") -> Column:
-    """Number of elements when the body is a JSON array, else NULL.
+    """Number of elements when the body is exactly one JSON array, else NULL.
+
+    Empty or blank text, broken or truncated JSON, objects, scalars, null and an
+    array with anything but white space after it all give NULL; ``[]`` gives 0.
 
-    Empty or blank text, broken or truncated JSON, objects, scalars and null all
-    give NULL; ``[]`` gives 0.
+    JSON functions stop reading at the end of the first value.  So the body is
+    also read as a member of an object: text after the array then either breaks
+    the object or changes its keys.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(b)
+    wrapped = F.concat(F.lit('{"body":'), b, F.lit(f',"{END_OF_BODY}":0}}'))
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("body"), F.lit(END_OF_BODY))
+    return F.when(whole, F.json_array_length(b))
 
 
 def is_array_body(body: Column | str = "body") -> Column:
@@ -50,8 +59,14 @@ def explode_elements(pages: DataFrame) -> DataFrame:
 
     ``element`` is the element's JSON text (NULL for a JSON null element), so
     elements that are not objects are kept rather than failing the page.
+    A string that reads like an object isn't one and gives NULL.
     """
-    elems = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    texts = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    # Decoding drops the quotes of strings.  Only bodies where one could pass for an
+    # object are decoded again with their types.
+    typed = F.variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    objects = F.zip_with(texts, typed, lambda t, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), t))
+    elems = F.when(F.col("body").rlike(r'[\[,]\s*"\s*\{'), objects).otherwise(texts)
     return pages.where(is_array_body()).select(
         "page_id",
         "entity",

@@ -38,20 +38,20 @@ def _load_batch(raw_root: str):
 
 def start_page_stream(
     spark: SparkSession,
-    landing_dir: str,
+    source: str,
     raw_root: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream from ``landing_dir`` into raw tables under ``raw_root``."""
+    """Start the stream from the page table at ``source`` into raw tables under ``raw_root``.
+
+    ``source`` is a file or a folder that part files are added to.
+    """
     reader = spark.readStream.schema(API_PAGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(landing_dir)
+    pages = reader.parquet(source)
     writer = pages.writeStream.foreachBatch(_load_batch(raw_root.rstrip("/"))).option(
         "checkpointLocation", checkpoint
     )
@@ -100,15 +100,14 @@ def stream_load_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def ingest_recurring(
     spark: SparkSession,
-    landing_dir: str,
+    source: str,
     raw_root: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume every landed page not yet loaded, then report the raw tables' totals."""
     query = start_page_stream(
-        spark, landing_dir, raw_root, checkpoint, file_glob, max_files_per_trigger, True
+        spark, source, raw_root, checkpoint, max_files_per_trigger, True
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -1,216 +1,77 @@
 """Live current state of matches, and live per-tournament counts, from raw rows as a stream.
 
-Rows may arrive in any order and any number of times.  The latest row per
-match is kept in the stream's state store (checkpointed), so restarts resume
-without loss or double counting, and the answer is the latest row by load
-order, not the last to arrive.
+Rows may arrive in any order and any number of times.  Each micro-batch is merged
+into a stored table with the latest row per match, so the answer is the latest row
+by load order, not the last to arrive.  The stream's checkpoint records which files
+were read; a batch that runs again after a failure changes nothing.  The counts are
+taken from the same table, in which a match stands once, with its current status.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from matchmart.operators.latest import latest_per_key, latest_struct
+from matchmart.plans.history import LatestState
 from matchmart.schemas import FINISHED, NOT_STARTED, RAW_MATCHES, RAW_TABLES
-from matchmart.session import ship_package
-from matchmart.streaming.sinks import write_batch
 
 MATCHES = RAW_TABLES["matches"]
 
 
-def read_raw_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw match rows of the table at ``source``, a file or a folder of part files."""
     reader = spark.readStream.schema(RAW_MATCHES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
-def _changes_sink(root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
-
-    return run
+    return reader.parquet(source)
 
 
 def start_latest_matches(stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True):
-    """Keep the latest row per match in the state store; emit changed keys each batch.
+    """Keep the latest row per match in the table at ``state_root``."""
 
-    The aggregate is a ``max`` of the row as a struct ordered like the latest
-    rule, so each emitted row is the latest seen so far for its key.
-    """
-    keys = list(MATCHES.keys)
-    latest = stream.groupBy(*keys).agg(latest_struct(stream, keys))
-    rows = latest.select(*keys, "_latest_row.*").select(*MATCHES.columns)
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(_changes_sink(f"{state_root.rstrip('/')}/changes"))
-        .option("checkpointLocation", checkpoint)
-    )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        LatestState(batch.sparkSession, state_root).merge(batch)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_matches(spark: SparkSession, state_root: str) -> DataFrame:
-    """The published current state: the latest of the emitted versions per match."""
-    changes = spark.read.schema(RAW_MATCHES).parquet(f"{state_root.rstrip('/')}/changes")
-    return latest_per_key(changes.select(*MATCHES.columns), MATCHES.keys).select(*MATCHES.staging_columns)
+def _consume(
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Merge all rows not yet read, then return the state table."""
+    query = start_latest_matches(read_raw_stream(spark, source, max_files_per_trigger), state_root, checkpoint)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return LatestState(spark, state_root).read()
 
 
 def stream_latest_matches(
-    spark: SparkSession,
-    source_dir: str,
-    state_root: str,
-    checkpoint: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume all available raw match rows, then return the current row per match."""
-    q = start_latest_matches(read_raw_stream(spark, source_dir, file_glob, max_files_per_trigger), state_root, checkpoint)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return current_matches(spark, state_root)
-
-
-# Per-match state for the counts: the current row's order key and what it counts.
-_ORDER = ["ingested_at", "_ingest_seq"] + [
-    c for c in MATCHES.columns if c not in MATCHES.keys and c not in ("ingested_at", "_ingest_seq")
-]
-_TYPES = {f.name: f.dataType.simpleString() for f in RAW_MATCHES.fields}
-_STATE_SCHEMA = ", ".join(f"{c} {_TYPES[c]}" for c in _ORDER)
-DELTA_SCHEMA = "tournament_id bigint, present bigint, total bigint, finished bigint, upcoming bigint"
-
-
-_LONGS = {f.name for f in RAW_MATCHES.fields if f.dataType.simpleString() == "bigint"}
-
-
-def _normalize(row: dict) -> dict:
-    """Plain Python values: None for missing, int for ids, datetime for times."""
-    out = {}
-    for c in _ORDER:
-        v = row[c]
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            out[c] = None
-        elif c in _LONGS:
-            out[c] = int(v)
-        elif isinstance(v, pd.Timestamp):
-            out[c] = v.to_pydatetime()
-        else:
-            out[c] = v
-    return out
-
-
-def _sort_key(row) -> tuple:
-    """Latest-row order with NULL lowest, for plain Python comparison."""
-    out = []
-    for c in _ORDER:
-        v = row[c]
-        out.append((0, 0) if v is None else (1, v))
-    return tuple(out)
-
-
-def _contribution(match_id, row, sign: int) -> dict:
-    counted = match_id is not None and not pd.isna(match_id)
-    tournament = row["tournament_id"]
-    status = row["match_status"]
-    return {
-        "tournament_id": None if tournament is None else int(tournament),
-        "present": sign,
-        "total": sign if counted else 0,
-        "finished": sign if counted and status == FINISHED else 0,
-        "upcoming": sign if counted and status == NOT_STARTED else 0,
-    }
-
-
-def _track(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_id = key[0]
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        # The batch's candidate by a vectorised sort: descending with NULLs
-        # last is the latest-row order with NULL lowest.
-        top = pdf[_ORDER].sort_values(_ORDER, ascending=False, na_position="last", kind="mergesort")
-        row = _normalize(top.iloc[0].to_dict())
-        if best is None or _sort_key(row) > _sort_key(best):
-            best = row
-    old = None
-    if state.exists:
-        old = _normalize(dict(zip(_ORDER, state.get)))
-    if best is None or (old is not None and _sort_key(best) <= _sort_key(old)):
-        return
-    deltas = []
-    if old is not None:
-        deltas.append(_contribution(match_id, old, -1))
-    deltas.append(_contribution(match_id, best, 1))
-    state.update(tuple(best[c] for c in _ORDER))
-    yield pd.DataFrame(deltas, columns=["tournament_id", "present", "total", "finished", "upcoming"])
-
-
-def start_match_counts(stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True):
-    """Emit, per changed match, a retraction of its old counts and its new counts.
-
-    The state (the current row's order key per match) lives in the checkpointed
-    state store; a newer version replaces the older one and an older late row
-    changes nothing.  The deltas are appended exactly once per micro-batch.
-    """
-    ship_package(stream.sparkSession)
-    # Integers go to pandas as decimals: a nullable bigint column would arrive
-    # as float64 and compare inexactly beyond 2**53.
-    exact = stream.select(
-        *[F.col(c).cast("decimal(20,0)").alias(c) if c in _LONGS else F.col(c) for c in stream.columns]
-    )
-    deltas = exact.groupBy("match_id").applyInPandasWithState(
-        _track, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(_changes_sink(f"{state_root.rstrip('/')}/deltas"))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    current = _consume(spark, source, state_root, checkpoint, max_files_per_trigger)
+    return current.select(*MATCHES.staging_columns)
 
 
-def current_match_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """Per tournament (NULL a group): total, finished and upcoming current matches."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{state_root.rstrip('/')}/deltas")
-    sums = deltas.groupBy("tournament_id").agg(
-        F.sum("present").alias("present"),
-        F.sum("total").alias("total_matches"),
-        F.sum("finished").alias("finished_matches"),
-        F.sum("upcoming").alias("upcoming_matches"),
-    )
-    return sums.where(F.col("present") > 0).select(
-        "tournament_id",
-        F.col("total_matches").cast("bigint"),
-        F.col("finished_matches").cast("bigint"),
-        F.col("upcoming_matches").cast("bigint"),
+def counts_by_tournament(current: DataFrame) -> DataFrame:
+    """Total, finished and upcoming matches of each tournament that a current match row names.
+
+    The row without a match id names its tournament but isn't counted.
+    """
+    known = F.col("match_id").isNotNull()
+    return current.groupBy("tournament_id").agg(
+        F.count("match_id").alias("total_matches"),
+        F.count_if(known & (F.col("match_status") == FINISHED)).alias("finished_matches"),
+        F.count_if(known & (F.col("match_status") == NOT_STARTED)).alias("upcoming_matches"),
     )
 
 
 def stream_match_counts(
-    spark: SparkSession,
-    source_dir: str,
-    state_root: str,
-    checkpoint: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume all available raw match rows, then return the per-tournament counts."""
-    q = start_match_counts(read_raw_stream(spark, source_dir, file_glob, max_files_per_trigger), state_root, checkpoint)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return current_match_counts(spark, state_root)
+    return counts_by_tournament(_consume(spark, source, state_root, checkpoint, max_files_per_trigger))

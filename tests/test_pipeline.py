@@ -26,6 +26,13 @@ def _pages(spark):
     return spark.createDataFrame(rows, API_PAGES)
 
 
+def _stored(tables, folder):
+    """Write each table and return its path."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/base/{name}")
+    return {name: f"{folder}/base/{name}" for name in tables}
+
+
 def test_daily_run_twice_changes_nothing(spark, scratch_dir):
     base = {
         "leagues": raw(spark, "leagues", []),
@@ -34,7 +41,7 @@ def test_daily_run_twice_changes_nothing(spark, scratch_dir):
         "tournament_rosters": raw(spark, "tournament_rosters", []),
         "matches": raw(spark, "matches", [match(100, LOAD_1, 1, "not_started", 10, None, None)]),
     }
-    store = RawStore(spark, f"{scratch_dir}/raw", base)
+    store = RawStore(spark, f"{scratch_dir}/raw", _stored(base, scratch_dir))
     pages = _pages(spark)
     first = bag(daily_run(spark, pages, store, f"{scratch_dir}/wh").collect())
     tables = {t: bag(spark.table(f"analytics.{t}").collect()) for t in tuple(DIMENSIONS) + MARTS}
@@ -61,7 +68,7 @@ def test_failing_checks_raise_after_publishing(spark, scratch_dir):
         "tournament_rosters": raw(spark, "tournament_rosters", []),
         "matches": raw(spark, "matches", []),
     }
-    store = RawStore(spark, f"{scratch_dir}/raw", base)
+    store = RawStore(spark, f"{scratch_dir}/raw", _stored(base, scratch_dir))
     with pytest.raises(ChecksFailed):
         daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_fail", fail_on_check=True)
     assert spark.table("analytics_fail.dim_teams").count() == 3, "tables are published before the checks run"
@@ -69,7 +76,7 @@ def test_failing_checks_raise_after_publishing(spark, scratch_dir):
 
 def test_daily_run_loads_only_pages_fetched_since(spark, scratch_dir):
     base = {name: raw(spark, name, []) for name in ("leagues", "tournaments", "teams", "tournament_rosters", "matches")}
-    store = RawStore(spark, f"{scratch_dir}/raw", base)
+    store = RawStore(spark, f"{scratch_dir}/raw", _stored(base, scratch_dir))
     daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_since", fetched_since="2024-01-06 00:00:00")
     assert store.read("teams").count() == 0
     daily_run(spark, _pages(spark), store, f"{scratch_dir}/wh", database="analytics_since", fetched_since="2024-01-05 00:00:00")
