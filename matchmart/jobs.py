@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from matchmart import functions as fn
 from matchmart import session, sinks
 from matchmart.operators import counts, flatten, quality, route, sides
-from matchmart.plans import approx, history, refresh, reports
+from matchmart.plans import approx, history, refresh, reports, timing, versions
 from matchmart.plans import ingest as loads
 from matchmart.plans.models import Models, latest_rows, staging_view_sql
 from matchmart.schemas import MATCH_WIRE, RAW_TABLES, RAW_TEAMS
@@ -491,9 +491,27 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.roster_changes(raw_table(spark, tables_dir, "tournament_rosters"))
 
 
+def schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.schedule_conflicts(models(spark, tables_dir)["fact_matches"])
+
+
+def match_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.match_timing(models(spark, tables_dir)["fact_matches"])
+
+
 # History, streams and estimates.
 
 
+def match_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.match_changes(raw_table(spark, tables_dir, "matches"))
+
+
+def dim_teams_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite the stored team history and read it back."""
+    periods = versions.dim_teams_history(raw_table(spark, tables_dir, "teams"))
+    return sinks.materialize_table(periods, "analytics.dim_teams_history", session.new_run_dir(spark, "dim_teams_history"))
+
+
 def matches_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     return history.matches_as_of(raw_table(spark, tables_dir, "matches"), as_of)
 

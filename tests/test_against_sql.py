@@ -7,6 +7,7 @@ from matchmart.operators import pages_sql as P
 from matchmart.operators import quality as Q
 from matchmart.plans import models as M
 from matchmart.plans import reports as R
+from matchmart.plans import timing, versions
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -67,6 +68,10 @@ CASES = [
     (jobs.tournament_size_distribution, R.TOURNAMENT_SIZE_DISTRIBUTION_SQL),
     (jobs.tournament_standings, R.TOURNAMENT_STANDINGS_SQL),
     (jobs.team_recent_form, R.TEAM_RECENT_FORM_SQL),
+    (jobs.match_changes, versions.MATCH_CHANGES_SQL),
+    (jobs.dim_teams_history, versions.TEAM_PERIODS_SQL),
+    (jobs.schedule_conflicts, timing.SCHEDULE_CONFLICTS_SQL),
+    (jobs.match_timing, timing.MATCH_TIMING_SQL),
     (jobs.roster_changes, R.ROSTER_CHANGES_SQL),
     (jobs.refresh_warehouse, R.DECLARED_CHECKS_SQL),
     (jobs.upsert_latest_state, M.LATEST_MATCH_ROWS_SQL),
