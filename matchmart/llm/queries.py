@@ -129,5 +129,7 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, and where."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = contamination.benchmark_matches(F.col("text"), table(spark, tables_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+    benchmark = table(spark, tables_dir, "benchmark")
+    found = contamination.benchmark_matches(F.col("text"), benchmark)
+    leaks = docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+    return leaks.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
