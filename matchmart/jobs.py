@@ -470,9 +470,8 @@ def most_active_tournaments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def league_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
-    return reports.league_activity_summary(
-        m["mart_tournament_activity"], m["fact_tournament_team_participation"], m["dim_leagues"]
-    )
+    listed = reports.distinct_keys(m.raw["tournament_rosters"], "tournament_rosters")
+    return reports.league_activity_summary(m["mart_tournament_activity"], listed, m["dim_leagues"])
 
 
 def tournament_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

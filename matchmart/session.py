@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -78,3 +79,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(folder)]
+
+
+def stream_table(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    """Read the table at ``path`` as a stream, be it one file or a folder that part files are added to.
+
+    Streams watch folders only, so a single file is picked out of its folder by name.
+    """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(table).isFile():
+        return reader.option("pathGlobFilter", table.getName()).parquet(table.getParent().toString())
+    return reader.parquet(path)

@@ -27,17 +27,6 @@ def append_raw(df: DataFrame, path: str, schema: T.StructType) -> int:
     return int(seen.get["rows"])
 
 
-def append_raw_table(df: DataFrame, table: str) -> int:
-    """Append a batch to a catalog table by column name; return the rows written."""
-    spark = df.sparkSession
-    batch = conform_columns(df, spark.table(table).schema)
-    if batch.isEmpty():
-        return 0
-    seen = Observation("appended")
-    batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").saveAsTable(table)
-    return int(seen.get["rows"])
-
-
 def append_jdbc(
     df: DataFrame,
     url: str,

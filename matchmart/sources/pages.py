@@ -49,11 +49,6 @@ def known_entity(entity: Column | str = "entity") -> Column:
     return F.coalesce(e.isin(*ENTITIES), F.lit(False))
 
 
-def accepted_array_pages(pages: DataFrame) -> DataFrame:
-    """Pages of a known entity whose body is a JSON array."""
-    return pages.where(known_entity() & is_array_body())
-
-
 def explode_elements(pages: DataFrame) -> DataFrame:
     """One row per element of each array body: page columns, ``position`` and ``element``.
 

@@ -45,14 +45,6 @@ def scan_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
 
-def scan_raw_table(spark: SparkSession, table: str, name: str) -> DataFrame:
-    """Read a catalog table holding raw rows of ``name`` with its declared column list."""
-    spec = raw_spec(name)
-    df = spark.table(table)
-    _check_columns(df.schema, spec.schema, table)
-    return df.select(*spec.columns)
-
-
 def create_raw_tables(
     spark: SparkSession,
     location: str,

@@ -10,12 +10,14 @@ when the raw tables are read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.flatten import flatten_pages, with_rejection
 from matchmart.schemas import API_PAGES, RAW_TABLES
-from matchmart.session import path_exists
+from matchmart.session import path_exists, stream_table
 from matchmart.streaming.sinks import write_batch
 
 QUARANTINE = "_quarantine"
@@ -25,11 +27,12 @@ def _load_batch(raw_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for table in RAW_TABLES:
-                rows = flatten_pages(batch, table, ids=False)
-                write_batch(rows, f"{raw_root}/{table}", batch_id)
-            refused = with_rejection(batch, batch.columns)
-            write_batch(refused, f"{raw_root}/{QUARANTINE}", batch_id)
+            parts = {table: flatten_pages(batch, table, ids=False) for table in RAW_TABLES}
+            parts[QUARANTINE] = with_rejection(batch, batch.columns)
+            with ThreadPoolExecutor(max_workers=len(parts)) as pool:  # separate tables, concurrent jobs
+                written = [pool.submit(write_batch, rows, f"{raw_root}/{name}", batch_id) for name, rows in parts.items()]
+            for one in written:
+                one.result()
         finally:
             batch.unpersist()
 
@@ -51,7 +54,7 @@ def start_page_stream(
     reader = spark.readStream.schema(API_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(source)
+    pages = stream_table(reader, spark, source)
     writer = pages.writeStream.foreachBatch(_load_batch(raw_root.rstrip("/"))).option(
         "checkpointLocation", checkpoint
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchmart.plans.history import LatestState
 from matchmart.schemas import FINISHED, NOT_STARTED, RAW_MATCHES, RAW_TABLES
+from matchmart.session import stream_table
 
 MATCHES = RAW_TABLES["matches"]
 
@@ -23,7 +24,7 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RAW_MATCHES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return stream_table(reader, spark, source)
 
 
 def start_latest_matches(stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchmart import jobs
 from matchmart.operators.counts import match_activity_counts
 from matchmart.operators.flatten import flatten_pages
 from matchmart.plans.models import staging
@@ -83,3 +84,13 @@ def test_latest_and_counts_streams_survive_restarts(spark, scratch_dir):
     stg = staging(raw_matches, "matches")
     assert_same_rows(latest, stg.collect())
     assert_same_rows(counts, match_activity_counts(stg).collect())
+
+
+def test_jobs_read_a_table_from_one_file_or_many(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    for name in ("api_pages", "raw_matches"):
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.ingest_recurring, jobs.stream_latest_matches, jobs.stream_match_counts):
+        expected = job(spark, tables).collect()
+        assert expected
+        assert_same_rows(job(spark, scratch_dir), expected)
