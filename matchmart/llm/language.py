@@ -8,12 +8,12 @@ probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ SIZES = range(1, 4)
 BUCKETS = 1 << 15
 #: Labelled documents per language that the weights are learned from, on average.
 SAMPLE_PER_LANGUAGE = 800
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.linear import sampled
+from matchmart.llm.linear import labelled_sample
 
 #: Rated documents per class that the field is learned from, on average.
 SAMPLE_PER_CLASS = 600
@@ -131,23 +131,21 @@ class LineLabeller:
 
     def labels(self, features: np.ndarray) -> np.ndarray:
         """The likeliest labels of consecutive lines (Viterbi); content wins a tie."""
-        (to_0, to_1), (from_1_to_0, stay_1) = self.steps.tolist()
-        best_0 = best_1 = 0.0
+        if not len(features):
+            return np.zeros(0, int)
+        (stay_0, to_1), (to_0, stay_1) = self.steps.tolist()
+        (best_0, best_1), *others = (features @ self.weights).tolist()
         origins = []
-        for score_0, score_1 in (features @ self.weights).tolist():
-            origin_0 = best_1 + from_1_to_0 >= best_0 + to_0
-            origin_1 = best_1 + stay_1 >= best_0 + to_1
+        for score_0, score_1 in others:
+            origins.append((best_1 + to_0 >= best_0 + stay_0, best_1 + stay_1 >= best_0 + to_1))
             best_0, best_1 = (
-                score_0 + (best_1 + from_1_to_0 if origin_0 else best_0 + to_0),
-                score_1 + (best_1 + stay_1 if origin_1 else best_0 + to_1),
+                score_0 + max(best_0 + stay_0, best_1 + to_0),
+                score_1 + max(best_0 + to_1, best_1 + stay_1),
             )
-            origins.append((origin_0, origin_1))
-        label = int(best_1 >= best_0)
-        found = []
+        found = [int(best_1 >= best_0)]
         for origin in reversed(origins):
-            found.append(label)
-            label = int(origin[label])
-        return np.array(found[::-1], int)
+            found.append(int(origin[found[-1]]))
+        return np.array(found[::-1])
 
     def content_share(self, measures: Measures) -> float:
         """Share of words on content lines; 0 without words."""
@@ -205,24 +203,23 @@ def fit(features: np.ndarray, labels: np.ndarray, chained: bool, steps: int = 12
     return model
 
 
-def train(rated: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> LineLabeller:
-    """Learn from the columns ``doc_id``, ``text`` and ``quality`` (1 good, 0 poor).
+def train(docs: DataFrame, ratings: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> LineLabeller:
+    """Learn from the column ``quality`` (1 good, 0 poor) of rated documents.
 
     Without rated documents of both kinds every line is content.
     """
-    rated = rated.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
-    sizes = {r.quality: r.n for r in rated.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    sample, sizes, _ = labelled_sample(docs, ratings, "quality", per_class)
     if len(sizes) < 2:
         return LineLabeller(np.zeros((FEATURES, 2)), np.zeros((2, 2)))
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [measure(text).features.astype("<f4").tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"quality": batch["quality"], "features": found})
+            yield pd.DataFrame({"quality": batch["label"], "features": found})
 
-    share = F.when(F.col("quality") == 1, sample_per_class / sizes[1]).otherwise(sample_per_class / sizes[0])
-    sample = rated.where(sampled(F.col("doc_id"), share)).select(F.col("quality").cast("int"), "text")
-    rows = sorted(map(tuple, sample.mapInPandas(measured, "quality int, features binary").collect()))
+    rows = sorted(
+        map(tuple, sample.select("label", "text").mapInPandas(measured, "quality int, features binary").collect())
+    )
     lines = [np.frombuffer(raw, "<f4").reshape(-1, FEATURES) for _, raw in rows]
     if not any(map(len, lines)):
         return LineLabeller(np.zeros((FEATURES, 2)), np.zeros((2, 2)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Example = tuple[np.ndarray, np.ndarray, int]  # feature indices, their values, class
@@ -35,6 +35,24 @@ def sampled(doc_id: Column, share: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id.cast("string"), F.lit("sample")), F.lit(million)) < share * million
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int
+) -> tuple[DataFrame, dict[int, int], dict[int, float]]:
+    """About ``per_class`` texts of each class, how many labels there are, and the shares taken.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and a column of 0 and 1; other
+    labels and rows without a text or an id teach nothing.  The labels are sampled first:
+    that leaves so few that every executor can hold them, and no text is shuffled.
+    """
+    labels = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    sizes = {row.label: row.n for row in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    shares = {value: min(1.0, per_class / n) for value, n in sizes.items()}
+    share = F.when(F.col("label") == 1, shares.get(1, 0.0)).otherwise(shares.get(0, 0.0))
+    chosen = labels.where(sampled(F.col("doc_id"), share))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), "doc_id"), sizes, shares
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     shifted = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return shifted / shifted.sum(axis=-1, keepdims=True)

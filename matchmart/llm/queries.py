@@ -70,9 +70,8 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out quarter."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = fold(F.col("doc_id"), 4) == 2
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train(docs, table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -101,8 +100,7 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, share of content lines and verdict for every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ratings = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    labeller = line_quality.train(docs.join(ratings, "doc_id"))
+    labeller = line_quality.train(docs, table(spark, tables_dir, "labels"))
     assessed = line_quality.assessed(F.col("text"), labeller)
     return docs.select("doc_id", assessed.alias("assessed")).select("doc_id", "assessed.*")
 

@@ -1,9 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
 Every n-gram is weighed by its naive Bayes log-count ratio: how much likelier it is to
-stand in a toxic labelled document than in another one.  The ratios come from all
-labelled documents.  A logistic regression over the ratios of the n-grams that tell the
-classes apart best is then learned from a bounded sample.
+stand in a toxic labelled document than in another one.  A logistic regression over the
+ratios of the n-grams that tell the classes apart best is then learned.  Both learn from
+bounded samples of the labelled documents, so training costs the same for any corpus.
 """
 
 from __future__ import annotations
@@ -16,15 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.linear import FollowTheRegularisedLeader, ngrams, sampled
+from matchmart.llm.linear import FollowTheRegularisedLeader, labelled_sample, ngrams
 
 SIZES = range(4, 6)
 #: N-grams that the regression may use.
 VOCABULARY = 20_000
 #: An n-gram counts if it stands in so many labelled documents at least.
 LEAST_DOCUMENTS = 5
-#: Labelled documents per class that the regression is learned from, on average.
-SAMPLE_PER_CLASS = 3000
+#: Labelled documents per class, on average, that give the ratios, and those of them that the
+#: regression is learned from.
+RATIO_SAMPLE = 20_000
+REGRESSION_SAMPLE = 3000
 #: N-grams that a task gathers before it counts them.
 GATHERED = 4_000_000
 FILTER_BITS = 22
@@ -70,7 +72,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                     parts.clear()
 
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            for text, toxic in zip(batch["text"], batch["label"], strict=True):
                 grams = np.unique(np.concatenate([*ngrams(text, SIZES), np.zeros(0, np.uint32)]))
                 gathered[toxic].append(grams)
                 size += len(grams)
@@ -79,11 +81,11 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                     size = 0
         yield from counted()
 
-    counts = labelled.select("text", "toxic").mapInPandas(per_task, "gram long, toxic long, other long")
+    counts = labelled.select("text", "label").mapInPandas(per_task, "gram long, toxic long, other long")
     return counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def telling_grams(labelled: DataFrame, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+def telling_grams(labelled: DataFrame, toxic: float, other: float) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams whose log-count ratio stands out most from chance, and their ratios."""
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("other") + 1) / (other + 2))
     spread = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
@@ -99,31 +101,25 @@ def telling_grams(labelled: DataFrame, toxic: int, other: int) -> tuple[np.ndarr
     return rows["gram"].to_numpy(np.uint32), rows["ratio"].to_numpy(float)
 
 
-def train(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Learn from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the column ``toxic`` (0 or 1) of labelled documents.
 
-    Rows without a text or a label teach nothing.  If a class has no row at all, every
-    text scores the share of toxic labels (0 without any label).
+    If a class has no label at all, every text gets the other one, and 0 without any.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("toxic")
-    )
-    sizes = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    other, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    if not toxic or not other:
-        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 50.0 if toxic else -50.0)
-    grams, ratios = telling_grams(labelled, toxic, other)
+    labelled, sizes, shares = labelled_sample(docs, labels, "toxic", RATIO_SAMPLE)
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 50.0 if 1 in sizes else -50.0)
+    grams, ratios = telling_grams(labelled, sizes[1] * shares[1], sizes[0] * shares[0])
     vocabulary = ToxicityModel(grams, ratios, 0.0)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             present = [vocabulary.present(text).astype("<u4").tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "present": present})
+            yield pd.DataFrame({"toxic": batch["label"], "present": present})
 
-    shares = {label: min(1.0, sample_per_class / n) for label, n in sizes.items()}
-    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    sample = labelled.where(sampled(F.col("doc_id"), share)).select("text", "toxic")
-    rows = sorted(map(tuple, sample.mapInPandas(features, "toxic int, present binary").collect()))
+    sample, _, shares = labelled_sample(docs, labels, "toxic", REGRESSION_SAMPLE)
+    rows = sample.select("text", "label").mapInPandas(features, "toxic int, present binary").collect()
+    rows = sorted(map(tuple, rows))
     learner = FollowTheRegularisedLeader(len(grams) + 1, 2, rate=0.1, absolute=1.0, squared=1.0)
     constant = len(grams)  # a feature that every text has
     examples = []

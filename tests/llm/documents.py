@@ -4,7 +4,7 @@ import random
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 #: Texts that operators must take as they come.
-ODD_TEXTS = [None, "", " ", "\n\n", "a", "?!", "日本語 のテキスト 😀", "é" * 5000, "word " * 5000, "\x00\x1c "]
+ODD_TEXTS = [None, "", " ", "\n\n", "a", "?! ½²", "日本語 のテキスト 😀", "é" * 5000, "word " * 5000, "\x00\x1c "]
 
 
 def frame(spark, texts, langs=None):
