@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def saved(frame: DataFrame, folder: str) -> DataFrame:
     """The rows, read back from a new table in ``folder``, so that lost executors cost no rework."""
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

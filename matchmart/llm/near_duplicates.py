@@ -4,8 +4,8 @@ Equal texts are one node.  Of each distinct text, order MinHash draws sketches:
 picks the few runs of five words with the least hashes, counting repeated runs apart,
 and keeps them in text order.  Two texts share a sketch the likelier, the more runs
 they share in the same order.  Texts that share one meet in a bucket, where each is
-aligned with a single member, never with all; those that differ from it meet another
-member, until a round links nothing more.
+aligned with a few leaders, never with all others.  Those that stay apart meet anew in
+smaller buckets, until that links nothing more.
 
 Two texts are linked if an alignment matches 80 % of their runs of five words: matched
 runs over all runs of both, each match counted once.
@@ -14,11 +14,12 @@ runs over all runs of both, each match counted once.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.components import components, saved
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 #: Two texts at the least similarity share one of these sketches with a chance of 99.999 %.
 SKETCHES = 16
 PICKED = 3
+#: Texts of a bucket that all others in it are compared to.
+LEADERS = 4
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -49,15 +52,19 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+@lru_cache(maxsize=256)
+def runs_of(words: bytes) -> np.ndarray:
+    """Runs of a text given as 16 bits a word; a leader's are used again and again."""
+    return by_occurrence(shingles(np.frombuffer(words, "<u2").astype(np.uint64)))
+
+
 def aligned_similarity(left: bytes, right: bytes) -> float:
     """Similarity of two texts, given as 16 bits a word; 0 if it is below the limit.
 
     Matches further off the diagonal than the limit allows are left out.  As no run
     occurs twice, the longest alignment is the longest rising sequence of positions.
     """
-    a, b = (
-        by_occurrence(shingles(np.frombuffer(words, "<u2").astype(np.uint64))) for words in (left, right)
-    )
+    a, b = runs_of(left), runs_of(right)
     total = len(a) + len(b)
     if not total or min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return 0.0
@@ -110,34 +117,58 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
+def met_in_buckets(texts: DataFrame, turn: int) -> DataFrame:
+    """``node``, ``size``, ``bucket``: texts meet by each sketch at first, then by each two that lie ``turn`` apart."""
+    other = F.element_at("sketches", (F.col("seed") + turn) % SKETCHES + 1)
+    sketches = texts.select(
+        "node", F.octet_length("words").alias("size"), "sketches", F.posexplode("sketches").alias("seed", "sketch")
+    )
+    return sketches.select("node", "size", F.xxhash64("seed", "sketch", other).alias("bucket"))
+
+
 def similar_texts(texts: DataFrame, folder: str) -> DataFrame:
-    """``node`` and ``component`` of the distinct texts that have near copies."""
-    buckets = texts.select(
-        "node", F.octet_length("words").alias("size"), F.posexplode("sketches").alias("seed", "sketch")
-    ).select("node", "size", F.xxhash64("seed", "sketch").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = saved(buckets.join(shared, "bucket"), folder)
+    """``node`` and ``component`` of the distinct texts that have near copies.
+
+    At first each text meets one leader, the text that shares most sketches with others, as
+    copies do with their original.  That links nearly all copies.  Texts still apart from
+    others in a bucket then meet in smaller ones, by two sketches at a time.  There each is
+    compared to several leaders; so in buckets with no more texts than leaders, all are.
+    Two texts at the least similarity share such a bucket in the first two turns with a
+    chance of 99.9 %.
+    """
     links = None
     found = texts.sparkSession.createDataFrame([], "node long, component long")
-    while True:
-        # One member leads each bucket; those not yet linked with it are compared to it.
-        placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = placed.groupBy("bucket").agg(
-            F.min(F.struct("component", "node", "size")).alias("leader"), F.max("component").alias("last")
-        ).where("leader.component <> last")
-        apart = saved(placed.join(leaders, "bucket").where("component <> leader.component"), folder)
-        alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
-        pairs = apart.where(alike).groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
-        if links is None:  # most texts are linked by the pair with most sketches in common
-            best = F.max(F.struct("count", "b")).alias("best")
-            pairs = pairs.groupBy("a").agg(best).select("a", "best.b")
-        new = saved(linked(pairs.select("a", "b"), texts), folder)
-        if new.isEmpty():
+    for turn in count():
+        placed = met_in_buckets(texts, turn).join(found, "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        spread = placed.groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("last"), F.count("*").alias("texts")
+        )
+        placed = saved(placed.join(spread.where("least <> last").select("bucket", "texts"), "bucket"), folder)
+        if turn:
+            ranked = placed.withColumn("weight", F.xxhash64("node", "bucket"))
+        else:
+            ranked = placed.join(placed.groupBy("node").agg(F.sum("texts").alias("weight")), "node")
+        drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+        leaders = ranked.withColumn("drawn", drawn).where(F.col("drawn") <= (LEADERS if turn else 1)).select(
+            "bucket", *[F.col(name).alias(f"leader_{name}") for name in ("node", "size", "component")]
+        )
+        alike = F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size")
+        met = placed.join(leaders, "bucket").where(alike & (F.col("component") != F.col("leader_component")))
+        if turn:
+            pairs = met.select(F.greatest("node", "leader_node").alias("a"), F.least("node", "leader_node").alias("b"))
+            pairs = pairs.distinct()
+        else:
+            shared = met.groupBy(F.col("node").alias("a"), F.col("leader_node").alias("b")).count()
+            pairs = shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+            texts = texts.join(placed.select("node").distinct(), "node", "left_semi")
+        new = saved(linked(pairs, texts), folder)
+        nothing = new.isEmpty()
+        if nothing and turn > 1:
             return found
-        first, links = links is None, new if links is None else links.union(new)
-        found = components(links, folder)
-        if not first:  # the others go on without the leader that they differ from
-            buckets = apart.select("node", "size", "bucket")
+        if not nothing:
+            links = new if links is None else links.union(new)
+            found = components(links, folder)
 
 
 def classes(rows: DataFrame) -> DataFrame:
