@@ -1,14 +1,16 @@
 """Groups of texts that are copies of each other, exact or with small edits.
 
-Equal texts are one node.  Of each distinct text, order MinHash draws sketches: a seed
-picks the few runs of five words with the least hashes, counting repeated runs apart,
-and keeps them in text order.  Two texts share a sketch the likelier, the more runs
-they share in the same order.  Texts that share one meet in a bucket, where each is
-aligned with a few leaders, never with all others.  Those that stay apart meet anew in
-smaller buckets, until that links nothing more.
-
 Two texts are linked if an alignment matches 80 % of their runs of five words: matched
-runs over all runs of both, each match counted once.
+runs over all runs of both, each match counted once.  Equal texts are one node.
+
+Order MinHash finds most copies at little cost: a seed picks the few runs of a text with
+the least hashes, counting repeated runs apart, and keeps them in text order.  Texts that
+share such a sketch meet in a bucket, where each is aligned with one leader.
+
+A search without gaps then links the rest.  It puts the runs of every text in one order
+for all texts, the common ones last.  Two texts that are similar enough must share a run
+early in that order, as too few are left otherwise; so all pairs that do, and aren't
+linked yet, are aligned.
 """
 
 from __future__ import annotations
@@ -27,11 +29,15 @@ from matchmart.llm.shingles import by_occurrence, shingles, word_hashes
 from matchmart.session import new_run_dir
 
 SIMILARITY = 0.8
-#: Two texts at the least similarity share one of these sketches with a chance of 99.999 %.
-SKETCHES = 16
+#: Share of the runs of two texts, all counted, that must match.
+MATCHED = SIMILARITY / (1 + SIMILARITY)
+#: Keeps bounds on numbers of runs from being a run too low.
+ROUNDING = 1e-6
+SKETCHES = 8
 PICKED = 3
-#: Texts of a bucket that all others in it are compared to.
-LEADERS = 4
+#: Texts that show which runs are common, and the most such runs that are told apart.
+SAMPLE = 10_000
+COMMON_RUNS = 500_000
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -117,58 +123,116 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
-def met_in_buckets(texts: DataFrame, turn: int) -> DataFrame:
-    """``node``, ``size``, ``bucket``: texts meet by each sketch at first, then by each two that lie ``turn`` apart."""
-    other = F.element_at("sketches", (F.col("seed") + turn) % SKETCHES + 1)
-    sketches = texts.select(
-        "node", F.octet_length("words").alias("size"), "sketches", F.posexplode("sketches").alias("seed", "sketch")
+def sketch_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, ``size`` and ``component`` of each text, once for each of its sketches."""
+    rows = texts.select(
+        F.posexplode("sketches").alias("seed", "sketch"),
+        "node",
+        F.octet_length("words").alias("size"),
+        F.col("node").alias("component"),
+    )
+    return rows.select(F.xxhash64("seed", "sketch").alias("bucket"), "node", "size", "component")
+
+
+def leader_pairs(placed: DataFrame, folder: str) -> DataFrame:
+    """Each text of the buckets with one leader of another component.
+
+    A bucket's leader is the text that meets most others in all its buckets, as originals
+    meet their copies.  Of its leaders, a text gets the one that it shares most buckets with.
+    """
+    placed = placed.withColumn("texts", F.count("*").over(Window.partitionBy("bucket"))).where("texts > 1")
+    placed = saved(placed, folder)
+    weights = placed.groupBy("node").agg(F.sum("texts").alias("weight"))
+    leader = F.max(F.struct("weight", "node", "size", "component")).alias("leader")
+    leaders = placed.join(weights, "node").groupBy("bucket").agg(leader)
+    alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
+    met = placed.join(leaders, "bucket").where(alike & (F.col("component") != F.col("leader.component")))
+    shared = met.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
+    return shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+
+
+def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted runs that several texts of a sample hold, and how many do."""
+
+    @F.pandas_udf("array<long>")
+    def runs(words: pd.Series) -> pd.Series:
+        return words.map(lambda x: runs_of(x).view(np.int64))
+
+    share = min(1.0, SAMPLE / max(1, texts.count()))
+    chosen = texts.where(F.pmod("node", F.lit(1_000_000)) < share * 1_000_000)
+    counts = chosen.select(F.explode(runs("words")).alias("run")).groupBy("run").count().where("count > 2")
+    rows = counts.orderBy(F.desc("count"), "run").limit(COMMON_RUNS).toPandas()
+    known = rows["run"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    return known[order], rows["count"].to_numpy(np.int64)[order]
+
+
+def early_runs(texts: DataFrame) -> DataFrame:
+    """The runs by which each text can meet similar ones, as ``bucket``, with all columns but its words.
+
+    ``size`` counts all runs of the text.  If a run is the first that it shares with another
+    text, only one of up to ``reach`` runs can be similar enough.
+    """
+    known, counts = common_runs(texts)
+
+    def early(words: bytes) -> tuple[int, np.ndarray]:
+        runs = runs_of(words)
+        often = np.zeros(len(runs), np.int64)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+            often = np.where(known[at] == runs, counts[at], 0)
+        most = int((1 - SIMILARITY) * len(runs) + ROUNDING) + 1
+        return len(runs), runs[np.lexsort((runs, often))[:most]].view(np.int64)
+
+    @F.pandas_udf("size int, runs array<long>")
+    def parsed(words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([early(x) for x in words], columns=["size", "runs"])
+
+    rows = texts.select("node", "component", "members", parsed("words").alias("early")).select(
+        "node", "component", "members", "early.size", F.posexplode("early.runs").alias("at", "bucket")
+    )
+    reach = F.floor((F.col("size") - F.col("at")) / MATCHED - F.col("size") + ROUNDING)
+    return rows.withColumn("reach", reach.cast("int")).drop("at")
+
+
+def with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows with the ``component`` of their node and about how many ``members`` it has."""
+    known = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
+    return rows.join(known, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(0))}
     )
-    return sketches.select("node", "size", F.xxhash64("seed", "sketch", other).alias("bucket"))
+
+
+def still_apart(placed: DataFrame) -> DataFrame:
+    """Rows of the buckets with several components; those outside a bucket's largest one are ``minor``."""
+    bucket = Window.partitionBy("bucket")
+    largest = F.max(F.struct("members", "component")).over(bucket)["component"]
+    rows = placed.withColumn("minor", F.col("component") != largest)
+    return rows.withColumn("mixed", F.max("minor").over(bucket)).where("mixed").drop("members", "mixed")
+
+
+def pairs_apart(placed: DataFrame) -> DataFrame:
+    """All pairs of texts in different components that can be similar enough."""
+    a, b = placed.where("minor").alias("a"), placed.alias("b")
+    once = "(not b.minor or a.node > b.node) and a.component <> b.component"
+    met = a.join(b, F.expr(f"a.bucket = b.bucket and {once} and a.size <= b.reach and b.size <= a.reach"))
+    return met.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct()
 
 
 def similar_texts(texts: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` of the distinct texts that have near copies.
 
-    At first each text meets one leader, the text that shares most sketches with others, as
-    copies do with their original.  That links nearly all copies.  Texts still apart from
-    others in a bucket then meet in smaller ones, by two sketches at a time.  There each is
-    compared to several leaders; so in buckets with no more texts than leaders, all are.
-    Two texts at the least similarity share such a bucket in the first two turns with a
-    chance of 99.9 %.
+    Leaders link most copies, first by sketches and then by early runs, so that few pairs
+    are left for the search of all.
     """
-    links = None
-    found = texts.sparkSession.createDataFrame([], "node long, component long")
-    for turn in count():
-        placed = met_in_buckets(texts, turn).join(found, "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
-        spread = placed.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("last"), F.count("*").alias("texts")
-        )
-        placed = saved(placed.join(spread.where("least <> last").select("bucket", "texts"), "bucket"), folder)
-        if turn:
-            ranked = placed.withColumn("weight", F.xxhash64("node", "bucket"))
-        else:
-            ranked = placed.join(placed.groupBy("node").agg(F.sum("texts").alias("weight")), "node")
-        drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-        leaders = ranked.withColumn("drawn", drawn).where(F.col("drawn") <= (LEADERS if turn else 1)).select(
-            "bucket", *[F.col(name).alias(f"leader_{name}") for name in ("node", "size", "component")]
-        )
-        alike = F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size")
-        met = placed.join(leaders, "bucket").where(alike & (F.col("component") != F.col("leader_component")))
-        if turn:
-            pairs = met.select(F.greatest("node", "leader_node").alias("a"), F.least("node", "leader_node").alias("b"))
-            pairs = pairs.distinct()
-        else:
-            shared = met.groupBy(F.col("node").alias("a"), F.col("leader_node").alias("b")).count()
-            pairs = shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-            texts = texts.join(placed.select("node").distinct(), "node", "left_semi")
-        new = saved(linked(pairs, texts), folder)
-        nothing = new.isEmpty()
-        if nothing and turn > 1:
-            return found
-        if not nothing:
-            links = new if links is None else links.union(new)
-            found = components(links, folder)
+    links = saved(linked(leader_pairs(sketch_buckets(texts), folder), texts), folder)
+    found = components(links, folder)
+    placed = saved(still_apart(early_runs(with_components(texts.select("node", "words"), found))), folder)
+    pairs = leader_pairs(placed, folder).union(leader_pairs(placed.where("minor"), folder)).distinct()
+    links = links.union(saved(linked(pairs, texts), folder))
+    found = components(links, folder)
+    placed = saved(still_apart(with_components(placed.drop("component", "minor"), found)), folder)
+    return components(links.union(saved(linked(pairs_apart(placed), texts), folder)), folder)
 
 
 def classes(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,20 @@ def test_classes_equal_brute_force(spark):
     assert [r.class_id for r in sorted(found)] == expected
 
 
+def test_copies_of_copies_are_found_in_a_large_group(spark):
+    original = prose(7, 150).split()
+
+    def rewritten(words, at, name):
+        return [*words[:at], *(f"{name}x{k}" for k in range(11)), *words[at + 11 :]]
+
+    copies = [rewritten(original, k % 60, f"copy{k}") for k in range(200)]
+    further = [rewritten(words, 75 + k % 60, f"further{k}") for k, words in enumerate(copies)]
+    texts = [" ".join(words) for words in [original, *copies, *further]]
+    assert jaccard(texts[0], texts[1]) >= 0.8 and jaccard(texts[1], texts[201]) >= 0.8
+    assert max(jaccard(texts[201], text) for k, text in enumerate(texts) if k not in (1, 201)) < 0.8
+    assert set(classes(frame(spark, texts)).values()) == {0}
+
+
 def test_odd_rows_have_classes_too(spark):
     texts = [*ODD_TEXTS, "Word " * 5000, None, "A!"]
     found = classes(frame(spark, texts))
