@@ -79,6 +79,11 @@ def test_formats_and_checks_are_kept():
         assert new(plain) == plain
 
 
+def test_secrets_without_digits_are_replaced():
+    text, replaced = HIDDEN.replace("password = abcdefghijklmnop")  # made up for this test
+    assert replaced == 1 and text.startswith("password = ") and "abcdefghijklmnop" not in text
+
+
 def test_other_columns_and_odd_texts_stay(spark):
     docs = frame(spark, [*ODD_TEXTS, "to 217-555-0143"]).withColumn("n_replaced", F.lit("clash"))
     found = pseudonyms.with_pseudonyms(docs, b"k").orderBy("doc_id").collect()
