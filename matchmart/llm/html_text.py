@@ -28,6 +28,8 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style title template iframe noembed noframes object audio video canvas datalist".split())
+#: Elements that a head can hold; any other ends it, as text does.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements on lines of their own, and those that an empty line sets apart too.
 BLOCKS = set(
     "address article aside body caption center dd details dialog div dt fieldset footer form header "
@@ -146,6 +148,8 @@ class Page:
         self.canvases = [Canvas()]
 
     def start(self, name: str, given: dict[str, str]) -> None:
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self.finish()
         if name in ENDS_PARAGRAPH:
             self.end_nearest({"p"}, CLOSED_IN)
         if name in ENDS:
@@ -238,6 +242,8 @@ class Page:
                 return
 
     def text(self, text: str) -> None:
+        if self.open[-1].name == "head" and SPACES.sub("", text):
+            self.finish()
         element = self.open[-1]
         if text and not element.hidden:
             (self.canvases[-1].keep_lines if element.preformatted else self.canvases[-1].flow)(unescape(text))

@@ -109,6 +109,12 @@ def test_pages_read_as_shown(html):
     assert html_text.Page().read(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("body", ["<p>Shown", "Shown", "<b>Shown</b>"])
+def test_a_head_ends_without_its_end_tag(body):
+    head = "<html><head>\n<title>Hidden</title><meta charset=utf-8>\n<style>p {}</style>\n"
+    assert html_text.Page().read(head + body) == "Shown"
+
+
 def test_deep_and_long_pages(spark):
     pages = ["<div>" * 20000 + "x", "<table><tr><td>" * 300 + "y", "<b>" * 5000 + "z" + "<p>" * 5000, None]
     found = frame(spark, pages).select(html_text.visible_text(F.col("text")).alias("t")).collect()
