@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from matchmart.llm import (
     byte_bpe,
     contamination,
+    fill_in_middle,
     html_text,
     language,
+    line_dedup,
     line_quality,
     near_duplicates,
     pseudonyms,
+    token_alignment,
     token_counts,
     toxicity,
     training_order,
@@ -131,3 +134,37 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination.benchmark_matches(F.col("text"), benchmark)
     leaks = docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
     return leaks.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the new text and the one rebuilt from it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    moved = docs.select("doc_id", fill_in_middle.middle_last(F.col("text"), F.col("doc_id")).alias("moved"))
+    restored = fill_in_middle.original(F.col("moved.text"), F.col("moved.form"))
+    return moved.select(
+        "doc_id",
+        "moved.n",
+        "moved.form",
+        "moved.prefix_chars",
+        "moved.middle_chars",
+        F.sha2("moved.text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document loses to earlier documents, with a digest of the text that stays."""
+    kept = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = docs.select("doc_id", token_alignment.alignment(F.col("text"), *files).alias("found"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_corpus_counts(
+        aligned.select("doc_id", "found.*").withColumn("groups_sha256", digest).drop("groups")
+    )
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

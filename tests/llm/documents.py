@@ -18,3 +18,10 @@ def prose(seed, words, syllables="ka lo mi ter un sha ble dor en ing pre sto vi
     pick = random.Random(seed)
     made = ["".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(words)]
     return " ".join(w + ("." if k % 9 == 8 else "") for k, w in enumerate(made))
+
+
+def stored(folder, **tables):
+    """A folder with these tables, as the queries read them."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
