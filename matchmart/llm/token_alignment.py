@@ -34,6 +34,7 @@ PARTIAL = 4_000_000
 #: A pair of ids is frequent if it is more than this part of all pairs in documents: so at most 200,000 are.
 FREQUENT = 1 / 200_000
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, links array<long>"
+NOTHING = {name: np.zeros(0, np.int64) for name in ("rows", "columns", "values")}
 SHIFT = 32  # a pair of ids is one number: a << SHIFT | b
 
 
@@ -56,7 +57,7 @@ class Sparse:
             first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
             places, values = places[first], np.add.reduceat(values, first)
         rows, columns = np.divmod(places, width)
-        return cls(np.searchsorted(rows, np.arange(height + 1)), columns, values, width)
+        return cls(np.cumsum(np.append(0, np.bincount(rows, minlength=height))), columns, values, width)
 
     @property
     def rows(self) -> np.ndarray:
@@ -78,11 +79,12 @@ class Sparse:
             within = np.arange(size.sum()) - np.repeat(ends[start:stop] - size - done, size)
             at = np.repeat(other.starts[self.columns[start:stop]], size) + within
             entries = (np.repeat(rows[start:stop], size), other.columns[at])
-            part = Sparse.summed(*entries, np.repeat(self.values[start:stop], size) * other.values[at], height, other.width)
-            parts.append((part.rows, part.columns, part.values))
+            values = np.repeat(self.values[start:stop], size) * other.values[at]
+            parts.append(Sparse.summed(*entries, values, height, other.width))
             start = stop
-        none = np.zeros(0, np.int64)
-        joined = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [none, none, none]
+        if len(parts) == 1:
+            return parts[0]
+        joined = [np.concatenate([x, *(getattr(part, name) for part in parts)]) for name, x in NOTHING.items()]
         return Sparse.summed(*joined, height, other.width)
 
 

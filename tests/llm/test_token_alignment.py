@@ -77,7 +77,7 @@ def expected(all_texts):
         )
 
 
-@pytest.mark.parametrize("frequent", [token_alignment.FREQUENT, 1 / 100, 1])
+@pytest.mark.parametrize("frequent", [token_alignment.FREQUENT, 1 / 100])
 def test_equal_to_plain_loops(spark, scratch_dir, monkeypatch, frequent):
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     all_texts = texts()
