@@ -104,22 +104,21 @@ def json_path_or_default(
 
     Returns ``default`` when a step is missing or is not an object, NULL when
     the leaf is present and JSON null, and otherwise the leaf read as
-    ``data_type`` (integers also from digit strings).  Keys are case-sensitive.
+    ``data_type`` (integers also from digit strings), or NULL if it can't be.
+    Keys are case-sensitive; of a repeated key, the last value counts.
     """
-    v = F.try_parse_json(_col(record))
-    json_path = "$." + path
-    leaf = F.try_variant_get(v, json_path, "variant")
-    as_text = F.try_variant_get(v, json_path, "string")
-    if data_type in ("bigint", "long", "int", "integer"):
-        value = parse_id(as_text)
-    else:
-        value = F.try_variant_get(v, json_path, data_type)
-    return (
-        F.when(leaf.isNull(), F.lit(default))
-        .when(F.is_variant_null(leaf), F.lit(None))
-        .otherwise(value)
-        .cast(data_type)
-    )
+    *parents, leaf = path.split(".")
+    layout = "map<string,string>"
+    for name in reversed(parents):
+        layout = f"struct<`{name}`:{layout}>"
+    members = F.from_json(_col(record), layout)
+    for name in parents:
+        members = members.getField(name)
+    found = F.filter(F.map_entries(members), lambda entry: entry["key"] == leaf)
+    last = F.get(found, F.size(found) - 1)
+    integer = data_type in ("bigint", "long", "int", "integer")
+    value = parse_id(last["value"]) if integer else last["value"].try_cast(data_type)
+    return F.when(last.isNull(), F.lit(default)).otherwise(value).cast(data_type)
 
 
 def winner_flag(winner_id: Column | str, team_id: Column | str) -> Column:

@@ -8,6 +8,7 @@ folder inside the session's checkpoint directory (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from matchmart.sources.raw import scan_raw
 from matchmart.streaming import ingest as stream_ingest
 from matchmart.streaming import state as stream_state
 
+log = logging.getLogger(__name__)
+
 # Run time stamped on records, and the cut-off of the history jobs.
 RUN_TS = "2026-01-01 00:00:00"
 AS_OF = "2025-01-01 00:00:00"
@@ -164,7 +167,7 @@ def stamp_ingested_at(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS
 
 def parse_iso_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """scheduled_at of every match record, as text and as a zone-less timestamp."""
-    text = F.get_json_object("element", "$.scheduled_at")
+    text = landed.member("element", "scheduled_at")
     return _elements(spark, tables_dir, "matches").select(
         "page_id",
         "position",
@@ -221,7 +224,7 @@ def array_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed NULL player columns for every team listed in a tournament record."""
-    teams = F.from_json(F.get_json_object("element", "$.teams"), T.ArrayType(T.StringType()))
+    teams = landed.member("element", "teams", "array<string>")
     return (
         _elements(spark, tables_dir, "tournaments")
         .select("page_id", "position", F.posexplode(teams).alias("team_position", "team"))
@@ -258,8 +261,15 @@ def rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each accepted record routed to its entity, tournaments also fanned out into rosters."""
-    return route.route_pages(pages(spark, tables_dir)).rows
+    """Each accepted record routed to its entity, tournaments also fanned out into rosters.
+
+    Pages of entities that no load handles are reported in the log.
+    """
+    routed = route.route_pages(pages(spark, tables_dir))
+    unknown = routed.unknown_entity_pages.count()
+    if unknown:
+        log.error("%d pages of unknown entities give no rows", unknown)
+    return routed.rows
 
 
 # Loads into raw tables.

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchmart.functions import parse_id
 from matchmart.operators.flatten import flatten_pages, flattener_for
-from matchmart.sources.pages import explode_elements, is_array_body, known_entity
+from matchmart.sources.pages import explode_elements, is_array_body, known_entity, member
 
 
 @dataclass(frozen=True)
@@ -33,15 +32,15 @@ def route_pages(pages: DataFrame) -> RoutedPages:
     record = F.struct(
         F.col("entity").alias("entity"),
         F.lit(None).cast("int").alias("team_position"),
-        parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
+        parse_id(member("element", "id")).alias("record_id"),
     )
-    teams = F.from_json(F.get_json_object("element", "$.teams"), T.ArrayType(T.StringType()))
+    teams = member("element", "teams", "array<string>")
     roster = F.transform(
         teams,
         lambda t, j: F.struct(
             F.lit("tournament_rosters").alias("entity"),
             j.alias("team_position"),
-            parse_id(F.get_json_object(t, "$.id")).alias("record_id"),
+            parse_id(member(t, "id")).alias("record_id"),
         ),
     )
     fanned = F.when(

@@ -49,27 +49,41 @@ def known_entity(entity: Column | str = "entity") -> Column:
     return F.coalesce(e.isin(*ENTITIES), F.lit(False))
 
 
+def _objects(body: Column) -> Column:
+    """The elements of a JSON array as texts, NULL for those that aren't objects.
+
+    Decoding drops the quotes of strings, so a string that reads like an object would
+    pass for one.  Bodies that hold such a string are decoded once more with a mark in
+    front of its brace.  No type is built from a record, so keys may repeat.
+    """
+    strings = T.ArrayType(T.StringType())
+    texts = F.from_json(body, strings)
+    marked = F.from_json(F.replace(body, F.lit('"{'), F.lit('"-{')), strings)
+    told_apart = F.zip_with(texts, marked, lambda text, mark: F.when(mark.startswith("{"), text))
+    return F.when(body.contains('"{'), told_apart).otherwise(
+        F.transform(texts, lambda text: F.when(text.startswith("{"), text))
+    )
+
+
 def explode_elements(pages: DataFrame) -> DataFrame:
     """One row per element of each array body: page columns, ``position`` and ``element``.
 
-    ``element`` is the element's JSON text (NULL for a JSON null element), so
-    elements that are not objects are kept rather than failing the page.
-    A string that reads like an object isn't one and gives NULL.
+    ``element`` is the record's JSON text; elements that aren't objects keep their row,
+    with NULL, rather than failing the page.
     """
-    texts = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
-    # Decoding drops the quotes of strings.  Only bodies where one could pass for an
-    # object are decoded again with their types.
-    typed = F.variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    objects = F.zip_with(texts, typed, lambda t, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), t))
-    elems = F.when(F.col("body").rlike(r'[\[,]\s*"\s*\{'), objects).otherwise(texts)
     return pages.where(is_array_body()).select(
         "page_id",
         "entity",
         "fetched_at",
-        F.posexplode(elems).alias("position", "element"),
+        F.posexplode(_objects(F.col("body"))).alias("position", "element"),
     )
 
 
+def member(element: Column | str, name: str, data_type: str = "string") -> Column:
+    """A top-level value of a record given as JSON text; of a repeated key, the last value."""
+    return F.from_json(element, f"{name} {data_type}").getField(name)
+
+
 def parse_json_pages(pages: DataFrame) -> DataFrame:
     """One row per record of accepted pages: page_id, entity, position, record_id.
 
@@ -82,7 +96,7 @@ def parse_json_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "entity",
         "position",
-        parse_id(F.get_json_object("element", "$.id")).alias("record_id"),
+        parse_id(member("element", "id")).alias("record_id"),
     )
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,15 +38,38 @@ def _check_columns(found: T.StructType, declared: T.StructType, where: str) -> N
         raise MissingColumnError(f"{where} has columns of another type: {wrong}")
 
 
+def _incomplete_files(spark: SparkSession, files: list[str], columns: list[str]) -> list[str]:
+    """Which of the Parquet files lack one of the columns; a Spark job reads their footers."""
+
+    def incomplete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lacking = []
+            for uri in batch["file"]:
+                store, path = fs.FileSystem.from_uri(uri)
+                if not set(columns) <= set(read_schema(path, filesystem=store).names):
+                    lacking.append(uri)
+            yield pd.DataFrame({"file": lacking}, dtype=object)
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+    return [row.file for row in listed.mapInPandas(incomplete, "file string").limit(10).collect()]
+
+
 def scan_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the raw table ``name`` stored at ``path`` with its declared column list.
 
     The declared schema is applied to the scan, so nothing is inferred from
-    the files beyond a footer check; a declared column missing from the files
-    raises instead of being filled with NULLs.
+    the files beyond a check of their footers.  Spark reads a column that a
+    file lacks as NULL; here, one that any file lacks raises instead.
     """
     spec = raw_spec(name)
-    _check_columns(spark.read.parquet(path).schema, spec.schema, path)
+    found = spark.read.parquet(path)
+    _check_columns(found.schema, spec.schema, path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        incomplete = _incomplete_files(spark, files, spec.columns)
+        if incomplete:
+            raise MissingColumnError(f"{path} has files that lack declared columns, among them {sorted(incomplete)}")
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
 

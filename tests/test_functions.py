@@ -55,10 +55,16 @@ def test_json_path_or_default(spark):
         ('{}',),
         ('{"Winner": {"id": 5}}',),
         ('5',),
+        ('{"winner": {"id": 7, "id": 8}, "name": 1, "name": 2}',),
+        ('{"winner": "{\\"id\\": 5}"}',),
+        ('{"winner": [{"id": 5}]}',),
+        ('{"winner": {"id": "x"}}',),
     ]
     df = spark.createDataFrame(rows, "j string")
     got = [r[0] for r in df.select(json_path_or_default("j", "winner.id", -1)).collect()]
-    assert got == [5, 6, None, -1, -1, -1, -1, -1, -1]
+    assert got == [5, 6, None, -1, -1, -1, -1, -1, -1, 8, -1, -1, None]
+    names = df.select(json_path_or_default("j", "name", "none", "string")).collect()
+    assert [r[0] for r in names] == [*["none"] * 9, "2", *["none"] * 3]
 
 
 def test_array_slot_never_raises_on_short_arrays(spark):

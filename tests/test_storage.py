@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from matchmart.plans.models import staging
-from matchmart.schemas import RAW_TEAMS
+from matchmart.schemas import RAW_TABLES, RAW_TEAMS
 from matchmart.sinks import append_jdbc, append_raw, materialize_table, publish_dataframe_view, read_jdbc
 from matchmart.sources.raw import MissingColumnError, create_raw_tables, scan_raw
 from tests.conftest import assert_same_rows
@@ -104,3 +104,14 @@ def test_create_tables_twice(spark, scratch_dir):
     cols = [(c.name, c.dataType) for c in spark.catalog.listColumns("raw_ddl.matches")]
     assert cols[0] == ("match_id", "bigint") and cols[-1] == ("_ingest_seq", "bigint") and len(cols) == 21
     assert spark.table("raw_ddl.teams").count() == 0
+
+
+def test_one_file_without_a_declared_column_is_refused(spark, scratch_dir):
+    path = f"{scratch_dir}/raw_leagues"
+    complete = spark.createDataFrame([], RAW_TABLES["leagues"].schema)
+    for _ in range(6):
+        complete.write.mode("append").parquet(path)
+    assert scan_raw(spark, path, "leagues").count() == 0
+    complete.drop("league_url").write.mode("append").parquet(path)
+    with pytest.raises(MissingColumnError, match="lacks? declared columns"):
+        scan_raw(spark, path, "leagues")
