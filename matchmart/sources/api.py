@@ -1,8 +1,10 @@
 """A Spark data source for the paged competition API.
 
-Pages are fetched on executors, one input partition per range of page
-numbers, so a large endpoint is read in parallel and no record passes through
-the driver.  A partition stops at its first empty page.  The bearer token is
+Pages are fetched on executors, so a large endpoint is read in parallel and no
+record passes through the driver.  If the number of pages is known, each task
+takes a range of them; if not, each of ``n`` tasks takes every ``n``-th page.  A
+task stops at its first empty page.  As a stream, the source goes on at the page
+where the last batch ended.  The bearer token is
 read from an environment variable named by an option, so it never appears in
 options, plans or error messages.
 
@@ -21,7 +23,7 @@ import urllib.parse
 import urllib.request
 from itertools import count
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Endpoint path of each entity; rosters are read from the tournaments endpoint.
 ENDPOINTS = {
@@ -47,13 +49,22 @@ def endpoint(entity: str) -> str:
 
 
 class PageRange(InputPartition):
-    """Pages ``first`` to ``last`` of one endpoint at one page size; no ``last`` means all that follow."""
+    """Every ``step``-th page from ``first`` to ``last`` of one endpoint at one page size.
 
-    def __init__(self, first: int, last: int | None, entity: str | None = None, per_page: int | None = None):
+    Without ``last``, all that follow.
+    """
+
+    def __init__(
+        self, first: int, last: int | None, entity: str | None = None, per_page: int | None = None, step: int = 1
+    ):
         self.first = first
         self.last = last
         self.entity = entity
         self.per_page = per_page
+        self.step = step
+
+    def pages(self):
+        return count(self.first, self.step) if self.last is None else range(self.first, self.last + 1, self.step)
 
 
 class PagedApiDataSource(DataSource):
@@ -61,13 +72,16 @@ class PagedApiDataSource(DataSource):
 
     Options: ``entity`` (or ``entities``, comma-separated, to read several
     endpoints in one scan), ``per_page`` (50; or ``page_sizes``,
-    comma-separated), ``pages`` (the number of pages to request; without it one
-    task per endpoint reads on until the first empty page),
-    ``pages_per_partition`` (10), ``max_partitions``
-    (widens the page ranges so that at most this many tasks call the API at
-    once, which bounds the request rate), ``transport``
+    comma-separated), ``pages`` (the number of pages to request; without it each
+    task reads on until its first empty page), ``pages_per_partition`` (10),
+    ``max_partitions`` (at most this many tasks call the API for an endpoint at
+    once, which bounds the request rate; 8 if ``pages`` isn't set), ``transport``
     (``http`` or ``landed``), ``base_url`` and ``token_env`` for http, ``path``
     for landed, ``timeout`` in seconds (30).
+
+    ``spark.readStream`` takes the same options, but for ``pages``.  Each batch
+    has the pages that the API has filled since the last one, and each page is
+    read once: records added to it later come with the next read of a batch job.
     """
 
     @classmethod
@@ -80,6 +94,9 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema):
         return PagedApiReader(self.options)
 
+    def streamReader(self, schema):
+        return PagedApiStreamReader(self.options)
+
 
 class PagedApiReader(DataSourceReader):
     def __init__(self, options):
@@ -97,6 +114,7 @@ class PagedApiReader(DataSourceReader):
         self.pages = int(options["pages"]) if options.get("pages") else None
         self.step = max(1, int(options.get("pages_per_partition", 10)))
         cap = int(options.get("max_partitions", 0))
+        self.tasks = cap if cap > 0 else 8
         if self.pages and cap > 0 and -(-self.pages // self.step) > cap:
             self.step = -(-self.pages // cap)
         self.transport = options.get("transport", "http")
@@ -112,7 +130,12 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         if self.pages is None:
-            return [PageRange(1, None, entity, size) for entity in self.entities for size in self.page_sizes]
+            return [
+                PageRange(first, None, entity, size, step=self.tasks)
+                for entity in self.entities
+                for size in self.page_sizes
+                for first in range(1, self.tasks + 1)
+            ]
         return [
             PageRange(first, min(first + self.step - 1, self.pages), entity, per_page)
             for entity in self.entities
@@ -123,18 +146,20 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: PageRange):
         entity = partition.entity or self.entity
         per_page = partition.per_page or self.per_page
-        if self.transport == "http":
-            def fetch(page):
-                return self._http(page, entity, per_page)
-        else:
-            fetch = self._landed(partition.first, partition.last, entity, per_page)
-        for page in count(partition.first) if partition.last is None else range(partition.first, partition.last + 1):
+        fetch = self._fetcher(entity, per_page, partition.first, partition.last)
+        for page in partition.pages():
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             body, fetched = fetch(page)
             yield (entity, page, per_page, fetched or fetched_at, body)
             if (self.stop_at_empty or partition.last is None) and _is_empty(body):
                 return
 
+    def _fetcher(self, entity: str, per_page: int, first: int, last: int | None):
+        """A function that gives the body of a page, and when it was fetched if that was earlier."""
+        if self.transport == "landed":
+            return self._landed(first, last, entity, per_page)
+        return lambda page: self._http(page, entity, per_page)
+
     def _http(self, page: int, entity: str | None = None, per_page: int | None = None):
         path = endpoint(entity or self.entity)
         per_page = per_page or self.per_page
@@ -188,6 +213,42 @@ class PagedApiReader(DataSourceReader):
         return fetch
 
 
+class PagedApiStreamReader(PagedApiReader, DataSourceStreamReader):
+    """Offsets are the next page to read of each endpoint and page size."""
+
+    def __init__(self, options):
+        super().__init__({**options, "pages": ""})
+        self.stop_at_empty = False
+        self.known = self.initialOffset()
+
+    def initialOffset(self) -> dict:
+        return {f"{entity}/{size}": 1 for entity in self.entities for size in self.page_sizes}
+
+    def latestOffset(self) -> dict:
+        """The first empty page of each endpoint, found in steps that double and then halve."""
+        for name, page in self.known.items():
+            entity, size = name.split("/")
+            fetch = self._fetcher(entity, int(size), page, None)
+            step = 1
+            while not _is_empty(fetch(page + step - 1)[0]):
+                page, step = page + step, step * 2
+            while step > 1:
+                step //= 2
+                if not _is_empty(fetch(page + step - 1)[0]):
+                    page += step
+            self.known[name] = page
+        return dict(self.known)
+
+    def partitions(self, start: dict, end: dict) -> list[PageRange]:
+        self.known = {name: max(page, end.get(name, 1)) for name, page in self.known.items()}
+        ranges = []
+        for name, stop in end.items():
+            entity, size = name.split("/")
+            for first in range(start.get(name, 1), stop, self.step):
+                ranges.append(PageRange(first, min(first + self.step, stop) - 1, entity, int(size)))
+        return ranges
+
+
 def _is_empty(body: str) -> bool:
     try:
         return json.loads(body) == []

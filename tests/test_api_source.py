@@ -8,11 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from matchmart.sources.api import PagedApiReader, endpoint, register
+from matchmart.sources.api import PagedApiReader, PagedApiStreamReader, endpoint, register
 
 
-def _landed(folder):
-    rows = [
+def _landed(folder, rows=None):
+    rows = rows or [
         ("teams", 1, 50, dt.datetime(2025, 1, 1), json.dumps([{"id": 1}, {"id": 2}])),
         ("teams", 1, 50, dt.datetime(2025, 1, 2), json.dumps([{"id": 1}, {"id": 2}, {"id": 3}])),
         ("teams", 2, 50, dt.datetime(2025, 1, 1), json.dumps([{"id": 4}])),
@@ -147,3 +147,43 @@ def test_one_scan_reads_several_endpoints(spark, scratch_dir):
     )
     got = sorted((r.entity, r.page, len(json.loads(r.body))) for r in df.collect())
     assert got == [("matches", 1, 1), ("matches", 2, 0), ("teams", 1, 3), ("teams", 2, 1)]
+
+
+def teams(pages):
+    """Landed pages of teams, three records each."""
+    return [("teams", k, 50, dt.datetime(2025, 1, 1), json.dumps([{"id": 3 * k + i} for i in range(3)])) for k in pages]
+
+
+def test_several_tasks_read_an_endpoint_of_unknown_length(spark, scratch_dir):
+    register(spark)
+    path = _landed(scratch_dir, teams(range(1, 18)))
+    options = {"entity": "teams", "transport": "landed", "path": path, "max_partitions": "4"}
+    pages = spark.read.format("matchmart_api").options(**options).load()
+    assert pages.rdd.getNumPartitions() == 4
+    found = [r.page for r in pages.collect() if r.body != "[]"]
+    assert sorted(found) == list(range(1, 18))
+
+
+def test_stream_reads_each_page_once_across_restarts(spark, scratch_dir):
+    register(spark)
+    options = {"entities": "teams,matches", "transport": "landed", "pages_per_partition": "2"}
+
+    def run(n):
+        """Start the stream anew on an API that has filled ``n`` pages by now."""
+        path = _landed(scratch_dir, teams(range(1, n + 1)))
+        pages = spark.readStream.format("matchmart_api").options(path=path, **options).load()
+        writer = pages.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{scratch_dir}/out").awaitTermination()
+        return sorted(r.page for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+
+    for n in (5, 5, 12, 13):
+        assert run(n) == list(range(1, n + 1))
+
+
+@pytest.mark.parametrize("filled", range(12))
+def test_first_empty_page_is_found(scratch_dir, filled):
+    path = _landed(scratch_dir, teams(range(1, filled + 1)) or [("matches", 1, 50, dt.datetime(2025, 1, 1), "[]")])
+    for known in range(1, filled + 2):
+        reader = PagedApiStreamReader({"entity": "teams", "transport": "landed", "path": path})
+        reader.known = {"teams/50": known}
+        assert reader.latestOffset() == {"teams/50": filled + 1}
