@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from matchmart import functions as fn
 from matchmart import session, sinks
 from matchmart.operators import counts, flatten, quality, route, sides
-from matchmart.plans import approx, history, refresh, reports, timing, versions
+from matchmart.plans import approx, history, incremental, refresh, reports, timing, versions
 from matchmart.plans import ingest as loads
 from matchmart.plans.models import Models, latest_rows, staging_view_sql
 from matchmart.schemas import MATCH_WIRE, RAW_TABLES, RAW_TEAMS
@@ -327,6 +327,16 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, fail_on_check: bool
     )
 
 
+def refresh_incremental(spark: SparkSession, tables_dir: str, cutoff: str = AS_OF) -> DataFrame:
+    """Store the warehouse as of the cutoff, take in the rows loaded since, and report what changed."""
+    raw = raw_tables(spark, tables_dir)
+    before = F.col("ingested_at") < fn.timestamp_ntz_literal(cutoff)
+    root = session.new_run_dir(spark, "refresh_incremental")
+    stored = incremental.StoredWarehouse(spark, root, f"incremental_{uuid.uuid4().hex}")
+    stored.build({name: rows.where(before) for name, rows in raw.items()})
+    return stored.refresh(raw)
+
+
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed pages to the raw history, refresh, and return the check report."""
     store = _store(spark, "daily_raw", {name: raw_path(tables_dir, name) for name in RAW_TABLES})

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import and_
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,6 @@ from matchmart.operators.latest import latest_per_key
 from matchmart.schemas import RAW_TABLES
 from matchmart.session import child_names, path_exists
 
-FULL, CHANGES = "full", "changes"
-STORED = "_stored"
-
 
 def _ts(value: dt.datetime | str):
     return timestamp_ntz_literal(value)
@@ -33,69 +29,34 @@ def matches_as_of(raw_matches: DataFrame, as_of: dt.datetime | str) -> DataFrame
 
 
 class LatestState:
-    """A stored current-state table (latest row per key) kept up to date by merges.
-
-    The table is a series of folders: a full version, then what each merge since
-    then changed.  A merge writes only rows that beat the stored ones, so it
-    touches nothing that the batch doesn't, and a batch merged again writes
-    nothing.  After ``most_changes`` merges the next one writes a full version.
-    A folder counts once its write has finished, so readers never see half a
-    merge.  One writer at a time; older versions may be deleted when no reader
-    uses them.
+    """The latest row per key of a raw table, stored and kept up to date by merges.
+
+    Each merge writes the whole table anew, in a folder of its own.  Readers take the
+    newest one that was written to the end, so a merge that failed leaves the table as it
+    was.  One writer at a time; older folders may be deleted when no reader uses them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: str = "matches", most_changes: int = 8):
+    def __init__(self, spark: SparkSession, path: str, table: str = "matches"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = RAW_TABLES[table]
-        self.most_changes = most_changes
-
-    def _folders(self) -> list[str]:
-        """The latest full version, if there is one, and the changes after it."""
-        finished = [
-            name for name in child_names(self.spark, self.path) if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
-        ]
-        full = max((name for name in finished if name.endswith(FULL)), default="")
-        return sorted(name for name in finished if name >= full)
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.spec.schema)
-        rows = self.spark.read.schema(self.spec.schema).parquet(*[f"{self.path}/{name}" for name in folders])
-        return rows if len(folders) == 1 else latest_per_key(rows, self.spec.keys)
 
     def read(self) -> DataFrame:
         """The current row of each key, with all raw columns; no rows before the first merge."""
-        return self._rows(self._folders())
+        for name in sorted(child_names(self.spark, self.path), reverse=True):
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                return self.spark.read.schema(self.spec.schema).parquet(f"{self.path}/{name}")
+        return self.spark.createDataFrame([], self.spec.schema)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of raw rows: each key in it keeps its latest row, stored or new.
 
-        An older late row never replaces a newer stored one.
+        An older late row never replaces a newer stored one, and a batch merged again
+        changes nothing.
         """
-        keys = self.spec.keys
-        folders = self._folders()
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        incoming = latest_per_key(batch.select(*self.spec.columns), keys)
-        if not folders:
-            incoming.write.parquet(f"{self.path}/{number:08}-{FULL}")
-            return
-        stored = self._rows(folders)
-        same_key = reduce(and_, [stored[k].eqNullSafe(F.col(f"_incoming_{k}")) for k in keys])
-        touched = stored.join(incoming.select(*[F.col(k).alias(f"_incoming_{k}") for k in keys]), same_key, "left_semi")
-        # Of two equal rows the stored one wins, so that it isn't written again.
-        both = touched.withColumn(STORED, F.lit(1)).unionByName(incoming.withColumn(STORED, F.lit(0)))
-        changed = latest_per_key(both, keys).where(F.col(STORED) == 0).drop(STORED).persist()
-        try:
-            if changed.isEmpty():
-                return
-            if len(folders) <= self.most_changes:
-                changed.write.parquet(f"{self.path}/{number:08}-{CHANGES}")
-            else:
-                full = latest_per_key(stored.unionByName(changed), keys)
-                full.write.parquet(f"{self.path}/{number:08}-{FULL}")
-        finally:
-            changed.unpersist()
+        rows = self.read().unionByName(batch.select(*self.spec.columns))
+        number = len(child_names(self.spark, self.path))
+        latest_per_key(rows, self.spec.keys).write.parquet(f"{self.path}/{number:08}-{uuid.uuid4().hex}")
 
 
 def upsert_latest_state(
