@@ -108,8 +108,10 @@ def fact_tournament_team_participation(spark: SparkSession, tables_dir: str) ->
 
 
 def int_match_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sides of current matches, published as a view."""
-    return sinks.publish_dataframe_view(models(spark, tables_dir)["int_match_opponents"], "int_match_opponents")
+    """The sides of current matches, published as a view over the raw files."""
+    raw_table(spark, tables_dir, "matches")
+    current = staging_view_sql("matches", f"parquet.`{raw_path(tables_dir, 'matches')}`")
+    return sinks.publish_view(spark, "int_match_opponents", sides.int_match_opponents_sql(f"({current})"))
 
 
 def mart_team_match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +368,7 @@ def append_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:matchmart_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     sinks.append_jdbc(raw_table(spark, tables_dir, "leagues"), url, "RAW_LEAGUES", 1000, props)
-    return conform_raw(sinks.read_jdbc(spark, url, "RAW_LEAGUES", props), "leagues")
+    return conform_raw(sinks.read_jdbc(spark, url, "RAW_LEAGUES", props, key='"league_id"'), "leagues")
 
 
 def scan_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ refusing a page needs no shuffle and no second pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -212,12 +213,11 @@ def flattener_for(table: str) -> Flattener:
         raise ValueError(f"unknown entity {table!r}; expected one of {sorted(FLATTENERS)}") from None
 
 
-def decode(pages: DataFrame, wire: T.StructType) -> DataFrame:
-    """Page columns plus ``n_elements`` and ``records`` (the body under ``wire``)."""
-    return pages.select(
-        "page_id",
-        "entity",
-        "fetched_at",
+def decode(pages: DataFrame, entity: str, columns: Sequence[str] = ("page_id", "entity", "fetched_at")) -> DataFrame:
+    """The entity's pages with these columns, ``n_elements``, and ``records``, the body under its wire schema."""
+    wire = next(fl.wire for fl in FLATTENERS.values() if fl.entity == entity)
+    return pages.where(F.col("entity") == entity).select(
+        *columns,
         element_count("body").alias("n_elements"),
         F.from_json("body", T.ArrayType(wire)).alias("records"),
     )
@@ -242,8 +242,12 @@ def flatten_pages(pages: DataFrame, table: str, ids: bool = True) -> DataFrame:
     as the raw table, with ``_ingest_seq`` increasing with position in a page.
     ``ingested_at`` is the page's fetch time.
     """
+    return flatten_decoded(decode(pages, flattener_for(table).entity), table, ids)
+
+
+def flatten_decoded(decoded: DataFrame, table: str, ids: bool = True) -> DataFrame:
+    """:func:`flatten_pages` for pages that :func:`decode` has read already."""
     fl = flattener_for(table)
-    decoded = decode(pages.where(F.col("entity") == fl.entity), fl.wire)
     # Validity is decided inside the generator: a refused page explodes a NULL
     # array.  An outer explode keeps the optimizer from inferring a filter on
     # the array, which it would push below the decoding and so parse twice.
@@ -296,6 +300,14 @@ def rejection_reason() -> Column:
     )
 
 
+def refused_of_decoded(decoded: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
+    """The refused ones of an entity's decoded pages: ``columns`` and the ``reason``."""
+    loads = [fl for fl in FLATTENERS.values() if fl.entity == entity]
+    bad = F.when(_records_bad(loads, F.col("records")), F.lit("bad_value"))
+    reason = F.when(F.col("n_elements").isNull(), F.lit("not_array")).otherwise(bad)
+    return decoded.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def _records_bad(loads: list[Flattener], records: Column) -> Column:
     """Whether any load of one endpoint refuses the decoded array, referencing it once.
 

@@ -65,6 +65,15 @@ def int_match_opponents(fact_matches: DataFrame) -> DataFrame:
     )
 
 
+def int_match_opponents_sql(source: str) -> str:
+    """The same rows as Spark SQL over a relation, for a view in the catalog."""
+    slots = ", ".join(f"named_struct('team_id', opponent_{k}_id, 'team_name', opponent_{k}_name)" for k in (1, 2))
+    return (
+        f"SELECT {', '.join(SIDE_MATCH_COLUMNS)}, team_id, team_name, coalesce(winner_id = team_id, false) AS is_winner "
+        f"FROM {source} LATERAL VIEW inline(array({slots})) AS team_id, team_name WHERE team_id IS NOT NULL"
+    )
+
+
 def winner_flags(fact_matches: DataFrame) -> DataFrame:
     """Per match, whether slot 1 and slot 2 hold the winner (never NULL)."""
     return fact_matches.select(

@@ -1,21 +1,24 @@
 """Loads: landed pages into the raw tables, with refused pages quarantined.
 
-A load is one lazy plan (scan pages, decode, validate, explode, write) with no
-shuffle, so it scales with the number of executors and never passes records
-through the driver.  Raw tables only ever grow: nothing is deduplicated here,
+A load (scan pages, decode, validate, explode, write) needs no shuffle, so it
+scales with the number of executors, and never passes records through the driver.
+Decoded pages are kept until both their rows and the refused ones are written.  Raw tables only ever grow: nothing is deduplicated here,
 and staging's latest-row rule hides repeated loads.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.flatten import flatten_pages, with_rejection
+from matchmart.operators.flatten import decode, flatten_decoded, refused_of_decoded, with_rejection
 from matchmart.schemas import ENTITIES, RAW_TABLES
 from matchmart.session import path_exists
 from matchmart.sinks import append_raw
@@ -25,6 +28,7 @@ from matchmart.sources.raw import scan_raw
 log = logging.getLogger(__name__)
 
 QUARANTINE_COLUMNS = ["page_id", "entity", "page", "per_page", "fetched_at", "reason", "body"]
+PAGE_COLUMNS = [c for c in QUARANTINE_COLUMNS if c != "reason"]
 
 
 @dataclass(frozen=True)
@@ -87,42 +91,43 @@ class RawStore:
         return {t: self.read(t) for t in RAW_TABLES}
 
 
-def quarantine(pages: DataFrame, path: str) -> int:
-    """Append the refused pages, with their reason and body, to the quarantine at ``path``.
-
-    One pass: the reason is computed on the page rows themselves and the count
-    is observed on the write, so the usual case of no refused page costs one
-    scan, not a check followed by a write.
-    """
-    return sum(quarantine_by_entity(pages, path).values())
-
-
-def quarantine_by_entity(pages: DataFrame, path: str) -> dict[str, int]:
-    """Quarantine the refused pages in one write; return how many were refused per endpoint.
+def write_refused(refused: DataFrame, path: str) -> dict[str, int]:
+    """Append refused pages to the quarantine; return how many there are per endpoint.
 
     Pages of endpoints no load handles are counted under ``"unknown"``.
     """
-    columns = [c for c in QUARANTINE_COLUMNS if c != "reason"]
-    refused = with_rejection(pages, columns).select(*QUARANTINE_COLUMNS)
     seen = Observation("refused")
     metrics = [F.count_if(F.col("entity") == e).alias(e) for e in ENTITIES]
     metrics.append(F.count_if(~known_entity()).alias("unknown"))
-    refused.observe(seen, *metrics).write.mode("append").parquet(path)
+    refused.select(*QUARANTINE_COLUMNS).observe(seen, *metrics).write.mode("append").parquet(path)
     return {name: int(n) for name, n in seen.get.items()}
 
 
-def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refused: bool = True) -> LoadResult:
+def quarantine_by_entity(pages: DataFrame, path: str) -> dict[str, int]:
+    """Quarantine the refused ones among the pages; return how many there are per endpoint."""
+    return write_refused(with_rejection(pages, PAGE_COLUMNS), path)
+
+
+@contextmanager
+def decoded_pages(pages: DataFrame, entity: str) -> Iterator[DataFrame]:
+    """The entity's pages with their bodies read, kept for all steps that need them."""
+    decoded = decode(pages, entity, PAGE_COLUMNS).persist()
+    try:
+        yield decoded
+    finally:
+        decoded.unpersist()
+
+
+def ingest_entity(pages: DataFrame, table: str, store: RawStore) -> LoadResult:
     """Load one raw table from the landed pages: append the accepted rows, report the count.
 
     Refused pages of the table's source endpoint are written to the store's
-    quarantine with their reason (unless ``quarantine_refused`` is false).
+    quarantine with their reason.  Each body is read once, for both.
     """
-    spec = RAW_TABLES[table]
-    appended = store.append(table, flatten_pages(pages, table, ids=False))
-    refused = 0
-    if quarantine_refused:
-        own = pages.where(F.col("entity") == spec.source_entity)
-        refused = quarantine(own, store.quarantine_path())
+    entity = RAW_TABLES[table].source_entity
+    with decoded_pages(pages, entity) as decoded:
+        appended = store.append(table, flatten_decoded(decoded, table, ids=False))
+        refused = write_refused(refused_of_decoded(decoded, entity, PAGE_COLUMNS), store.quarantine_path())[entity]
     log.info("%s: %d rows appended, %d pages refused", table, appended, refused)
     return LoadResult(table, appended, refused)
 
@@ -130,25 +135,24 @@ def ingest_entity(pages: DataFrame, table: str, store: RawStore, quarantine_refu
 def ingest_all(pages: DataFrame, store: RawStore) -> list[LoadResult]:
     """The five loads, each independent: a refused page only withholds its own rows.
 
-    The five appends write to separate tables and run as concurrent Spark
-    jobs; then one pass over the pages quarantines every refused page,
-    including pages of endpoints no load handles.
+    The tables are written as concurrent Spark jobs, then all refused pages at once,
+    including those of endpoints that no load handles.  Each body is read once.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
-        futures = {
-            table: pool.submit(store.append, table, flatten_pages(pages, table, ids=False))
-            for table in RAW_TABLES
-        }
-        appended = {table: f.result() for table, f in futures.items()}
-    refused = quarantine_by_entity(pages, store.quarantine_path())
-    for table, spec in RAW_TABLES.items():
-        log.info("%s: %d rows appended, %d pages refused", table, appended[table], refused.get(spec.source_entity, 0))
-    return [
-        LoadResult(table, appended[table], refused.get(spec.source_entity, 0))
-        for table, spec in RAW_TABLES.items()
-    ]
+    with ExitStack() as kept:
+        decoded = {entity: kept.enter_context(decoded_pages(pages, entity)) for entity in ENTITIES}
+
+        def load(table: str) -> int:
+            return store.append(table, flatten_decoded(decoded[RAW_TABLES[table].source_entity], table, ids=False))
+
+        with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+            appended = dict(zip(RAW_TABLES, pool.map(load, RAW_TABLES), strict=True))
+        unknown = pages.where(~known_entity()).select(*PAGE_COLUMNS, F.lit("unknown_entity").alias("reason"))
+        refused = [refused_of_decoded(frame, entity, PAGE_COLUMNS) for entity, frame in decoded.items()]
+        counts = write_refused(reduce(DataFrame.union, [*refused, unknown]), store.quarantine_path())
+    results = [LoadResult(table, appended[table], counts[spec.source_entity]) for table, spec in RAW_TABLES.items()]
+    for result in results:
+        log.info("%s: %d rows appended, %d pages refused", result.table, result.rows_appended, result.pages_rejected)
+    return results
 
 
 def load_report(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions import timestamp_ntz_literal
+from matchmart.operators.sides import int_match_opponents_sql
 from matchmart.operators.quality import check_suite, raise_on_failures
 from matchmart.plans.ingest import RawStore, ingest_all
 from matchmart.plans.models import DIMENSIONS, MARTS, STAGING, Models, staging_view_sql
@@ -31,7 +32,7 @@ def publish_models(
 ) -> dict[str, DataFrame]:
     """Rebuild every model from ``raw``; return reads of the published views and tables.
 
-    Staging and the side view are published as temporary views; dimensions,
+    Staging and the side view are published as views; dimensions,
     facts and marts are rebuilt in full as tables of ``database`` stored under
     ``warehouse_root``.  Each table is written once and later models read the
     written table.  The five dimensions and facts are independent and are written
@@ -39,8 +40,8 @@ def publish_models(
 
     ``view_sources`` names each raw table as a relation Spark SQL resolves (a
     catalog table, ``parquet.`path``` or a subquery); the staging views are then
-    SQL text over it and see rows appended after the refresh.  Without it they are
-    plans over the ``raw`` DataFrames of this run.
+    SQL text over it, kept in the catalog, and see rows appended after the refresh.
+    Without it they are temporary views of the ``raw`` DataFrames of this run.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_root.rstrip('/')}/{database}'")
     models = Models(raw)
@@ -54,7 +55,7 @@ def publish_models(
         for t in stage:
             models.use(t, built[f"{database}.{t}"])
         if "fact_matches" in stage:
-            publish_dataframe_view(models["int_match_opponents"], "int_match_opponents")
+            publish_view(spark, "int_match_opponents", int_match_opponents_sql(f"{database}.fact_matches"))
     views = {view: spark.table(view) for view in (*STAGING, "int_match_opponents")}
     return views | {t: spark.table(f"{database}.{t}") for t in (*DIMENSIONS, *MARTS)}
 

@@ -55,21 +55,37 @@ def append_jdbc(
     return int(seen.get["rows"])
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a JDBC table back, with zone-less timestamps."""
-    return (
-        spark.read.option("preferTimestampNTZ", "true")
-        .jdbc(url, table, properties=dict(properties or {}))
-    )
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    key: str | None = None,
+    tasks: int = 8,
+) -> DataFrame:
+    """Read a JDBC table back, with zone-less timestamps.
+
+    With an integer ``key`` column, each of ``tasks`` tasks reads a range of its
+    values; rows without a key go with the first range.
+    """
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    properties = dict(properties or {})
+    if key:
+        bounds = f"(SELECT MIN({key}) AS LEAST_KEY, MAX({key}) AS GREATEST_KEY FROM {table}) BOUNDS"
+        least, greatest = reader.jdbc(url, bounds, properties=properties).first()
+        if least is not None and greatest > least:
+            return reader.jdbc(url, table, key, int(least), int(greatest) + 1, tasks, properties=properties)
+    return reader.jdbc(url, table, properties=properties)
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Publish ``sql`` as the temporary view ``name``, replacing any earlier definition.
+    """Publish ``sql`` as the view ``name`` in the catalog, replacing any earlier definition.
 
-    The view stores its query, not data: each read re-resolves the tables it
-    names, so rows appended to them later appear in the next read.
+    The view stores its query, not data: each read, in any session, re-resolves
+    the tables it names, so rows appended to them later appear in the next read.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    spark.catalog.dropTempView(name)  # one of that name would hide the view
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return spark.table(name)
 
 

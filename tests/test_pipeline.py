@@ -103,3 +103,14 @@ def test_ingest_all_counts_refused_pages_per_endpoint(spark, scratch_dir):
     assert results["teams"] == (2, 0)
     counts = quarantine_by_entity(pages, f"{scratch_dir}/again")
     assert counts == {"leagues": 0, "tournaments": 1, "teams": 0, "matches": 1, "unknown": 1}
+
+
+def test_bodies_are_decoded_once_for_rows_and_quarantine(spark):
+    from matchmart.operators.flatten import flatten_decoded, refused_of_decoded
+    from matchmart.plans.ingest import PAGE_COLUMNS, decoded_pages
+
+    with decoded_pages(_pages(spark), "matches") as decoded:
+        for rows in (flatten_decoded(decoded, "matches"), refused_of_decoded(decoded, "matches", PAGE_COLUMNS)):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            read, cached = plan.split("InMemoryRelation", 1)
+            assert "from_json" not in read and cached.count("from_json") == 1

@@ -4,9 +4,9 @@ import uuid
 
 import pytest
 
-from matchmart.plans.models import staging
+from matchmart.plans.models import staging, staging_view_sql
 from matchmart.schemas import RAW_TABLES, RAW_TEAMS
-from matchmart.sinks import append_jdbc, append_raw, materialize_table, publish_dataframe_view, read_jdbc
+from matchmart.sinks import append_jdbc, append_raw, materialize_table, publish_dataframe_view, publish_view, read_jdbc
 from matchmart.sources.raw import MissingColumnError, create_raw_tables, scan_raw
 from tests.conftest import assert_same_rows
 from tests.rows import LOAD_1, LOAD_2, raw
@@ -115,3 +115,25 @@ def test_one_file_without_a_declared_column_is_refused(spark, scratch_dir):
     complete.drop("league_url").write.mode("append").parquet(path)
     with pytest.raises(MissingColumnError, match="lacks? declared columns"):
         scan_raw(spark, path, "leagues")
+
+
+def test_views_are_shared_by_sessions(spark, scratch_dir):
+    path = f"{scratch_dir}/raw_teams"
+    row = {"team_id": 1, "team_name": "a", "ingested_at": LOAD_1, "_ingest_seq": 0}
+    append_raw(raw(spark, "teams", [row]), path, RAW_TEAMS)
+    publish_view(spark, "stg_teams_shared", staging_view_sql("teams", f"parquet.`{path}`"))
+    other = spark.newSession()
+    assert other.table("stg_teams_shared").count() == 1
+    append_raw(raw(spark, "teams", [row | {"team_id": 2}]), path, RAW_TEAMS)
+    assert other.table("stg_teams_shared").count() == 2
+
+
+@pytest.mark.parametrize("keys", [[], [None], [5], [None, 3, 9, 9, 40, -7]])
+def test_database_table_is_read_by_key_ranges(spark, keys):
+    url = f"jdbc:derby:memory:ranges_{uuid.uuid4().hex};create=true"
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(k,) for k in keys], "team_id long")
+    rows.write.jdbc(url, "TEAMS", properties=properties)
+    found = read_jdbc(spark, url, "TEAMS", properties, key='"team_id"', tasks=4)
+    assert found.rdd.getNumPartitions() == (4 if len(keys) > 1 else 1)
+    assert_same_rows(found, rows.collect())
