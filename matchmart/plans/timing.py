@@ -57,28 +57,54 @@ def schedule_conflicts(fact_matches: DataFrame) -> DataFrame:
 
 
 def _minutes(since: str, until: str) -> Column:
-    """Minutes between two zone-less times."""
-    micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in (since, until)]
-    return (micros[1] - micros[0]) / 60_000_000
+    """Minutes between two zone-less times, whatever the session's time zone."""
+    length = F.col(until) - F.col(since)
+    hours = F.extract(F.lit("DAY"), length) * 24 + F.extract(F.lit("HOUR"), length)
+    seconds = (hours * 60 + F.extract(F.lit("MINUTE"), length)) * 60 + F.extract(F.lit("SECOND"), length)
+    return (seconds * 1_000_000).cast("long") / 60_000_000
+
+
+def _percentiles(values: DataFrame, shares: dict[str, int]) -> DataFrame:
+    """For each ``game``, the least ``value`` that so many percent of the values don't exceed.
+
+    Equal values are counted first.  Totals by hour show in which hour of lengths a
+    percentile lies, and running totals within that hour find it, so a game with a large
+    share of all matches needs no task of its own.
+    """
+    counts = values.where("value is not null").groupBy("game", F.floor(F.col("value") / 60).alias("hour"), "value").count()
+    by_hour = Window.partitionBy("game").orderBy("hour")
+    hours = counts.groupBy("game", "hour").agg(F.sum("count").alias("n")).select(
+        "game",
+        "hour",
+        (F.sum("n").over(by_hour) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy("game")).alias("total"),
+    )
+    within = Window.partitionBy("game", "hour").orderBy("value")
+    ranked = counts.join(hours, ["game", "hour"]).withColumn("last", F.col("before") + F.sum("count").over(within))
+    found = [
+        F.min(F.when(F.col("last") * 100 >= F.col("total") * share, F.col("value"))).alias(name)
+        for name, share in shares.items()
+    ]
+    return ranked.groupBy("game").agg(*found)
 
 
 def match_timing(fact_matches: DataFrame) -> DataFrame:
     """Usual and long durations and delays of finished matches per videogame and number of games.
 
-    Percentiles are values that occur.  Their state holds each distinct length once.
+    Percentiles are values that occur.
     """
     timed = fact_matches.where(PLAYED).where(F.col("match_status") == FINISHED).select(
-        "videogame_name",
-        "number_of_games",
+        F.struct("videogame_name", "number_of_games").alias("game"),
         _minutes("begin_at", "end_at").alias("minutes"),
         _minutes("scheduled_at", "begin_at").alias("delay_minutes"),
     )
-    percentiles = [
-        F.expr(f"percentile_disc({share}) within group (order by {value})").alias(f"{name}_{value}")
-        for value in ("minutes", "delay_minutes")
-        for name, share in (("median", 0.5), ("p90", 0.9))
-    ]
-    return timed.groupBy("videogame_name", "number_of_games").agg(F.count("*").alias("matches"), *percentiles)
+    result = timed.groupBy("game").agg(F.count("*").alias("matches"))
+    names = []
+    for value in ("minutes", "delay_minutes"):
+        shares = {f"median_{value}": 50, f"p90_{value}": 90}
+        result = result.join(_percentiles(timed.select("game", F.col(value).alias("value")), shares), "game", "left")
+        names += shares
+    return result.select("game.*", "matches", *names)
 
 
 # Reference SQL for DuckDB.

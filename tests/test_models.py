@@ -171,3 +171,23 @@ def test_plans_scan_once_and_stay_in_the_jvm(spark, sf001):
     for model in ("stg_matches", "fact_matches", "mart_team_match_results", "mart_tournament_activity"):
         plan = m[model]._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"Python|ArrowEval|BatchEval", plan), model
+
+
+def test_lengths_of_matches_do_not_depend_on_the_time_zone(spark):
+    import datetime as dt
+
+    from matchmart.plans.timing import match_timing
+
+    # Clocks in New York skip an hour on the night of 10 March 2024.
+    begin = dt.datetime(2024, 3, 10, 1)
+    rows = [
+        match(k, LOAD_1, 1, "finished", 1, 2, 1, videogame_name=game, scheduled_at=begin, begin_at=begin, end_at=begin + dt.timedelta(minutes=m))
+        for k, (game, m) in enumerate([("a", 120)] * 3 + [("a", 240)] * 2 + [(None, k) for k in range(1, 11)])
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = {r.videogame_name: tuple(r)[2:] for r in match_timing(raw(spark, "matches", rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {"a": (5, 120.0, 240.0, 0.0, 0.0), None: (10, 5.0, 9.0, 0.0, 0.0)}
