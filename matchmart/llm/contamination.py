@@ -56,7 +56,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 class Items:
     """Benchmark items of one length."""
 
-    def __init__(self, runs: dict[str, np.ndarray]):
+    def __init__(self, runs: dict[int, np.ndarray]):
         self.names, self.runs = list(runs), list(runs.values())
         self.length = len(self.runs[0])
         start = np.zeros(1, int)
@@ -65,7 +65,7 @@ class Items:
         for item, values in enumerate(blocks(self.prints)):
             self.index[np.arange(BLOCKS), values, item] = True
 
-    def matches(self, runs: np.ndarray, windows: np.ndarray) -> Iterator[tuple[str, float, int]]:
+    def matches(self, runs: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, float, int]]:
         length = min(self.length, len(runs))
         prints = fingerprints(runs, windows, length)
         near = np.zeros((len(prints), len(self.names)), bool)
@@ -82,8 +82,8 @@ class Items:
 class Benchmark:
     """A searchable part of a benchmark."""
 
-    def __init__(self, texts: dict[str, str]):
-        by_length: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
+    def __init__(self, texts: dict[int, str]):
+        by_length: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
         lengths: dict[int, set[int]] = defaultdict(set)
         for name, text in texts.items():
             words = word_hashes(text)
@@ -98,7 +98,7 @@ class Benchmark:
         known = np.fromiter(self.lengths, np.uint64, len(self.lengths))
         self.likely[known >> np.uint64(64 - FILTER_BITS)] = True
 
-    def matches(self, text: str) -> list[tuple[str, float, int]]:
+    def matches(self, text: str) -> list[tuple[int, float, int]]:
         """Items in the text, each with its best similarity and the first word of that window."""
         words = word_hashes(text)
         if len(words) < SHINGLE:
@@ -109,7 +109,7 @@ class Benchmark:
             for length in self.lengths.get(int(runs[at]), ()):
                 last = max(0, len(runs) - length)
                 starts[length].update(range(min(last, max(0, at - length + 1)), min(at, last) + 1))
-        best: dict[str, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int]] = {}
         for length, places in starts.items():
             windows = np.sort(np.fromiter(places, int, len(places)))
             for neighbours in np.split(windows, np.flatnonzero(np.diff(windows) > 1) + 1):
@@ -118,42 +118,40 @@ class Benchmark:
         return [(name, found, -at) for name, (found, at) in sorted(best.items())]
 
 
-def benchmark_parts(benchmark: DataFrame) -> Iterator[dict[str, str]]:
-    """Texts by item id, in parts of bounded size; items without an id or a text are left out."""
-    items = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("string").alias("item_id"), "text"
-    )
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[str, list[str | None]]]]:
+    """Each distinct text with the ids of its items, in parts of bounded size."""
+    items = benchmark.where("text is not null").select("text", F.struct(F.col("item_id").cast("string").alias("id")).alias("item"))
+    texts = items.groupBy("text").agg(F.sort_array(F.collect_set("item"))["id"].alias("ids"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PART_BYTES)
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        texts: dict[str, str] = {}
-        for row in sorted(map(tuple, chosen.collect())):
-            texts.setdefault(row[0], row[1])
-        yield texts
+        yield sorted(map(tuple, texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()))
 
 
 def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
     """An array of ``item_id``, ``similarity`` and ``first_word`` for the items in a text.
 
     It is empty for NULL and for texts of fewer than five words.  Items that short aren't
-    looked for, as such phrases stand everywhere.  Of items with the same id, one counts.
+    looked for, as such phrases stand everywhere, and neither are those without a text.
+    Items of the same text are all listed, those without an id as NULL; an id with several
+    texts is listed once for each that is found.
     """
 
-    def search(texts: dict[str, str]) -> Column:
-        index = Benchmark(texts)
+    def search(items: list[tuple[str, list[str | None]]]) -> Column:
+        index = Benchmark({k: text for k, (text, _) in enumerate(items)})
+
+        def listed(text: str) -> list[dict]:
+            return [
+                {"item_id": item_id, "similarity": found, "first_word": at}
+                for k, found, at in index.matches(text)
+                for item_id in items[k][1]
+            ]
 
         @F.pandas_udf(MATCHES)
         def matches(batch: pd.Series) -> pd.Series:
-            return pd.Series(
-                [
-                    [dict(zip(("item_id", "similarity", "first_word"), x, strict=True)) for x in index.matches(text)]
-                    for text in batch
-                ],
-                dtype=object,
-            )
+            return pd.Series([listed(text) for text in batch], dtype=object)
 
         return matches(F.coalesce(text, F.lit("")))
 
-    found = [search(texts) for texts in benchmark_parts(benchmark)]
+    found = [search(items) for items in benchmark_parts(benchmark)]
     return F.concat(*found) if found else F.array().cast(MATCHES)

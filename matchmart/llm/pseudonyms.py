@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Characters that are replaced as one number.
+BLOCK = 64
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
 NUMBERS = re.compile(
@@ -70,8 +72,6 @@ class Pseudonyms:
             for n in range(ROUNDS):
                 data = f"{kind}|{size}|{n}|{right}".encode()
                 digest = hashlib.blake2b(data, key=self.key).digest()
-                if half > 512:
-                    digest = hashlib.shake_256(digest).digest(half // 8 + 1)
                 left, right = right, left ^ (int.from_bytes(digest, "big") & mask)
             value = left << half | right
             if value < size:
@@ -81,7 +81,18 @@ class Pseudonyms:
         return str(self.permuted(int(digits), 10 ** len(digits), kind)).zfill(len(digits))
 
     def characters(self, text: str, kind: str) -> str:
-        """Another text with digits, small and capital letters in the same places."""
+        """Another text with digits, small and capital letters in the same places.
+
+        Long texts are replaced block by block, each in a way that depends on all before it.
+        """
+        blocks, seen = [], hashlib.blake2b(key=self.key)
+        for k in range(0, len(text), BLOCK):
+            block = text[k : k + BLOCK]
+            blocks.append(self.block(block, f"{kind}|{seen.hexdigest()}" if k else kind))
+            seen.update(block.encode())
+        return "".join(blocks)
+
+    def block(self, text: str, kind: str) -> str:
         slots = [(i, a) for i, c in enumerate(text) for a in ALPHABETS if c in a]
         value, size = 0, 1
         for i, alphabet in slots:

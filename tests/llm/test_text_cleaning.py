@@ -119,3 +119,23 @@ def test_deep_and_long_pages(spark):
     pages = ["<div>" * 20000 + "x", "<table><tr><td>" * 300 + "y", "<b>" * 5000 + "z" + "<p>" * 5000, None]
     found = frame(spark, pages).select(html_text.visible_text(F.col("text")).alias("t")).collect()
     assert [r.t for r in found] == ["x", "y", "z", None]
+
+
+def test_long_values_and_open_tags_take_no_time():
+    # A made-up secret and a made-up name, both of a million letters.
+    long = "aB3" * 330_000
+    found, replaced = pseudonyms.Pseudonyms(b"key").replace(f"token = {long} and {long}@example.org")
+    assert replaced == 2 and long not in found and len(found) == len(f"token = {long} and {long}@example.org")
+    assert html_text.Page().read("<p>shown</p>" + "<a " * 300_000) == "shown"
+    assert html_text.Page().read("<p>shown</p>" + '<a "' * 300_001) == "shown"
+
+
+def test_every_benchmark_item_is_looked_for(spark, monkeypatch):
+    texts = [prose(k, 30) for k in range(40, 44)]
+    rows = [("a", texts[0]), ("a", texts[1]), (None, texts[2]), ("b", texts[2]), ("b", texts[2]), ("c", None), (None, None)]
+    benchmark = spark.createDataFrame(rows, "item_id string, text string")
+    docs = frame(spark, texts)
+    for size in (contamination.PART_BYTES, 200):
+        monkeypatch.setattr(contamination, "PART_BYTES", size)
+        found = docs.select(contamination.benchmark_matches(F.col("text"), benchmark).alias("found")).collect()
+        assert [sorted(str(x.item_id) for x in r.found) for r in found] == [["a"], ["a"], ["None", "b"], []]
