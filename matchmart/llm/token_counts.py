@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from operator import sub
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,7 @@ WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 #: Words, and pairs of tokens, that a Python worker keeps at most.
 KEPT_WORDS = 300_000
 KEPT_PAIRS = 300_000
+SHORT = (2, 1)
 
 
 class PrefixCounter:
@@ -46,13 +46,15 @@ class PrefixCounter:
         }
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.pieces):
             raise ValueError("a token of this vocabulary spans words")
-        #: Lengths of the tokens that end in two given characters, and of single characters.
-        sizes: dict[str, set[int]] = defaultdict(lambda: {1})
+        #: Lengths of the tokens that end in three given characters, and of shorter ones.
+        sizes: dict[str, set[int]] = defaultdict(lambda: set(SHORT))
         for piece in self.pieces:
-            sizes[piece[-2:]].add(len(piece))
+            if len(piece) > 2:
+                sizes[piece[-3:]].add(len(piece))
         self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def may_follow(self, left: str, piece: str) -> bool:
         """Whether the encoder leaves these two tokens side by side ('' for a start)."""
@@ -71,16 +73,24 @@ class PrefixCounter:
         Words come in sorted order, so that one goes on from the prefix it shares with the last.
         """
         last, counts, before = [""], [0], ""
+        pieces, follows = self.pieces, self.follows
         for word in sorted(words):
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :], counts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in self.sizes.get(word[max(0, end - 2) : end], (1,)):
+                for size in self.sizes.get(word[max(0, end - 3) : end], SHORT):
                     start = end - size
                     if start < 0:
                         continue
                     piece = word[start:end]
-                    if piece in self.pieces and self.may_follow(last[start], piece):
+                    if piece not in pieces:
+                        continue
+                    allowed = follows.get((last[start], piece))
+                    if self.may_follow(last[start], piece) if allowed is None else allowed:
                         last.append(piece)
                         counts.append(counts[start] + 1)
                         break
@@ -95,9 +105,11 @@ class PrefixCounter:
         split = [WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         distinct = set().union(*split)
         new = distinct.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, distinct
-        self.known.update(self.steps(new))
+        if len(self.known) + len(new) > KEPT_WORDS // 2:  # words that come again are kept on
+            self.known_before, self.known, new = self.known, {}, distinct
+        again = new & self.known_before.keys()
+        self.known.update((word, self.known_before[word]) for word in again)
+        self.known.update(self.steps(new - again))
         for words in split:
             steps = b"".join(map(self.known.__getitem__, words))
             yield array("b", [sum(array("b", steps[:2]))]).tobytes() + steps[2:] if steps else b""
