@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -129,6 +130,10 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int, layo
     def placed(task: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(places((task.map(starts) + number).to_numpy(), total, key))
 
+    @F.pandas_udf("binary")
+    def compressed(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda x: pa.compress(x, "zstd", asbytes=True))
+
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A task has one shard, its sequences in order; a repeated task writes the same file."""
         store, out, path = None, None, ""
@@ -142,7 +147,7 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int, layo
                     store, target = fs.FileSystem.from_uri(path)
                     part = f"{target}.{uuid.uuid4().hex}"
                     out = store.open_output_stream(part)
-                out.write(b"".join(rows["tokens"]))
+                out.write(b"".join(pa.decompress(x, layout.stride, "zstd", asbytes=True) for x in rows["tokens"]))
             yield batch[["place", "shard", "offset", "doc_ids"]]
         if out:
             out.close()
@@ -153,7 +158,7 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int, layo
         stored.withColumn("place", placed("task", "number"))
         .withColumn("shard", F.floor(F.col("place") / layout.per_shard))
         .withColumn("offset", F.col("place") % layout.per_shard * layout.stride)
-        .select("place", "shard", "offset", "doc_ids", "tokens")
+        .select("place", "shard", "offset", "doc_ids", compressed("tokens").alias("tokens"))
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("place")
     )
