@@ -7,8 +7,8 @@ Order MinHash finds most copies at little cost: a seed picks the few runs of a t
 the least hashes, counting repeated runs apart, and keeps them in text order.  Texts that
 share such a sketch meet in a bucket, where each is aligned with one leader.
 
-A search without gaps then links the rest.  It puts the runs of every text in one order
-for all texts, the common ones last.  Two texts that are similar enough must share a run
+A search without gaps then links the rest.  It counts the runs of all texts and puts
+those of every text in one order for all, the common ones last.  Two texts that are similar enough must share a run
 early in that order, as too few are left otherwise; so all pairs that do, and aren't
 linked yet, are aligned.
 """
@@ -16,11 +16,12 @@ linked yet, are aligned.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,12 @@ MATCHED = SIMILARITY / (1 + SIMILARITY)
 ROUNDING = 1e-6
 SKETCHES = 8
 PICKED = 3
-#: Texts that show which runs are common, and the most such runs that are told apart.
-SAMPLE = 10_000
-COMMON_RUNS = 500_000
+#: Runs are counted in this many cells, a byte each for every task to hold; parts of them are added up apart.
+CELL_BITS = 22
+PARTS = 64
+SHIFT = np.uint64(64 - CELL_BITS)
+#: Frequencies are told apart in so many steps from one to twice as much.
+STEPS = 8
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -151,20 +155,37 @@ def leader_pairs(placed: DataFrame, folder: str) -> DataFrame:
     return shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
-def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted runs that several texts of a sample hold, and how many do."""
+def run_frequencies(texts: DataFrame) -> np.ndarray:
+    """About how often the runs of each cell occur in all texts, on a scale of one byte.
 
-    @F.pandas_udf("array<long>")
-    def runs(words: pd.Series) -> pd.Series:
-        return words.map(lambda x: runs_of(x).view(np.int64))
+    A run's first bits name its cell.  Every task counts its own runs; the counts of all
+    tasks are then added up, a part of the cells in each task.
+    """
 
-    share = min(1.0, SAMPLE / max(1, texts.count()))
-    chosen = texts.where(F.pmod("node", F.lit(1_000_000)) < share * 1_000_000)
-    counts = chosen.select(F.explode(runs("words")).alias("run")).groupBy("run").count().where("count > 2")
-    rows = counts.orderBy(F.desc("count"), "run").limit(COMMON_RUNS).toPandas()
-    known = rows["run"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    return known[order], rows["count"].to_numpy(np.int64)[order]
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << CELL_BITS, np.uint32)
+        for batch in batches:
+            for words in batch["words"]:
+                np.add.at(counts, runs_of(words) >> SHIFT, 1)
+        for part, cells in enumerate(counts.reshape(PARTS, -1)):
+            yield pd.DataFrame({"part": [part], "counts": [pa.compress(cells, "zstd", asbytes=True)]})
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = (1 << CELL_BITS) // PARTS
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"], strict=True):
+                cells = np.frombuffer(pa.decompress(counts, 4 * size, "zstd"), np.uint32)
+                totals[part] = totals.get(part, 0) + cells.astype(np.uint64)
+        for part, cells in totals.items():
+            scale = np.minimum(np.rint(STEPS * np.log2(1.0 + cells)), 255).astype(np.uint8)
+            yield pd.DataFrame({"part": [part], "counts": [scale.tobytes()]})
+
+    layout = "part int, counts binary"
+    parts = texts.select("words").mapInPandas(counted, layout).repartition("part").mapInPandas(summed, layout)
+    found = dict(map(tuple, parts.collect()))
+    empty = bytes((1 << CELL_BITS) // PARTS)
+    return np.frombuffer(b"".join(found.get(part, empty) for part in range(PARTS)), np.uint8)
 
 
 def early_runs(texts: DataFrame) -> DataFrame:
@@ -173,16 +194,12 @@ def early_runs(texts: DataFrame) -> DataFrame:
     ``size`` counts all runs of the text.  If a run is the first that it shares with another
     text, only one of up to ``reach`` runs can be similar enough.
     """
-    known, counts = common_runs(texts)
+    frequencies = run_frequencies(texts)
 
     def early(words: bytes) -> tuple[int, np.ndarray]:
         runs = runs_of(words)
-        often = np.zeros(len(runs), np.int64)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-            often = np.where(known[at] == runs, counts[at], 0)
         most = int((1 - SIMILARITY) * len(runs) + ROUNDING) + 1
-        return len(runs), runs[np.lexsort((runs, often))[:most]].view(np.int64)
+        return len(runs), runs[np.lexsort((runs, frequencies[runs >> SHIFT]))[:most]].view(np.int64)
 
     @F.pandas_udf("size int, runs array<long>")
     def parsed(words: pd.Series) -> pd.DataFrame:
