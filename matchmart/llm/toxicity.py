@@ -1,8 +1,10 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-Every n-gram is weighed by its naive Bayes log-count ratio: how much likelier it is to
-stand in a toxic labelled document than in another one.  A logistic regression over the
-ratios of the n-grams that tell the classes apart best is then learned.  Both learn from
+Every n-gram is weighed by its naive Bayes log-count ratio: how much more of it a toxic
+labelled document holds than another one.  A logistic regression over the
+ratios of the n-grams that tell the classes apart best is then learned.  An n-gram that
+comes again in a text counts for more, by the logarithm of how often it occurs: a clean text may
+hold a telling word beginning once, a toxic one holds it several times.  Both steps learn from
 bounded samples of the labelled documents, so training costs the same for any corpus.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.linear import FollowTheRegularisedLeader, labelled_sample, ngrams
 
-SIZES = range(4, 6)
+SIZES = range(4, 7)
 #: N-grams that the regression may use.
 VOCABULARY = 20_000
 #: An n-gram counts if it stands in so many labelled documents at least.
@@ -28,8 +30,15 @@ LEAST_DOCUMENTS = 5
 RATIO_SAMPLE = 20_000
 REGRESSION_SAMPLE = 3000
 #: N-grams that a task gathers before it counts them.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 FILTER_BITS = 22
+#: Penalty that keeps the weights of n-grams at zero unless many documents speak for them.
+SPARSITY = 4.0
+
+
+def amount(times: np.ndarray) -> np.ndarray:
+    """How much an n-gram counts that occurs so many times in one text."""
+    return 1 + np.log(times)
 
 
 @dataclass
@@ -42,47 +51,61 @@ class ToxicityModel:
         self.likely = np.zeros(1 << FILTER_BITS, bool)  # most n-grams are ruled out here
         self.likely[self.grams >> np.uint32(32 - FILTER_BITS)] = True
 
-    def present(self, text: str) -> np.ndarray:
-        """Positions in ``grams`` of those that the text holds."""
+    def present(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``grams`` of those that the text holds, and how much each counts."""
         if not len(self.grams):
-            return np.zeros(0, int)
+            return np.zeros(0, int), np.zeros(0)
         candidates = [x[self.likely[x >> np.uint32(32 - FILTER_BITS)]] for x in ngrams(text, SIZES)]
-        found = np.unique(np.concatenate([*candidates, np.zeros(0, np.uint32)]))
+        found, times = np.unique(np.concatenate([*candidates, np.zeros(0, np.uint32)]), return_counts=True)
         at = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
-        return at[self.grams[at] == found]
+        known = self.grams[at] == found
+        return at[known], amount(times[known])
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.offset + self.values[self.present(text)].sum(), -50, 50))))
+        at, amounts = self.present(text)
+        return float(1 / (1 + np.exp(-np.clip(self.offset + self.values[at] @ amounts, -50, 50))))
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
-    """For each n-gram, in how many documents of each class it stands."""
+    """For each n-gram, how many ``documents`` hold it, and the amounts in which each class does."""
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gathered: dict[int, list[np.ndarray]] = {0: [], 1: []}
+        gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
         size = 0
 
         def counted() -> Iterator[pd.DataFrame]:
             for toxic, parts in gathered.items():
                 if parts:
-                    grams, documents = np.unique(np.concatenate(parts), return_counts=True)
+                    grams, at, documents = np.unique(
+                        np.concatenate([x for x, _ in parts]), return_inverse=True, return_counts=True
+                    )
+                    amounts = np.bincount(at, np.concatenate([x for _, x in parts]), len(grams))
                     yield pd.DataFrame(
-                        {"gram": grams.astype(np.int64), "toxic": documents * toxic, "other": documents * (1 - toxic)}
+                        {
+                            "gram": grams.astype(np.int64),
+                            "documents": documents,
+                            "toxic": amounts * toxic,
+                            "other": amounts * (1 - toxic),
+                        }
                     )
                     parts.clear()
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["label"], strict=True):
-                grams = np.unique(np.concatenate([*ngrams(text, SIZES), np.zeros(0, np.uint32)]))
-                gathered[toxic].append(grams)
+                found = np.concatenate([*ngrams(text, SIZES), np.zeros(0, np.uint32)])
+                grams, times = np.unique(found, return_counts=True)
+                gathered[toxic].append((grams, amount(times)))
                 size += len(grams)
                 if size > GATHERED:
                     yield from counted()
                     size = 0
         yield from counted()
 
-    counts = labelled.select("text", "label").mapInPandas(per_task, "gram long, toxic long, other long")
-    return counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    layout = "gram long, documents long, toxic double, other double"
+    counts = labelled.select("text", "label").mapInPandas(per_task, layout)
+    # Rounded, as the last digits of a sum depend on the order of its rows.
+    sums = [F.round(F.sum(x), 6).alias(x) for x in ("toxic", "other")]
+    return counts.groupBy("gram").agg(F.sum("documents").alias("documents"), *sums)
 
 
 def telling_grams(labelled: DataFrame, toxic: float, other: float) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +114,7 @@ def telling_grams(labelled: DataFrame, toxic: float, other: float) -> tuple[np.n
     spread = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
     rows = (
         gram_counts(labelled)
-        .where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS)
+        .where(F.col("documents") >= LEAST_DOCUMENTS)
         .select("gram", ratio.alias("ratio"), (F.abs(ratio) / spread).alias("weight"))
         .orderBy(F.desc("weight"), "gram")
         .limit(VOCABULARY)
@@ -114,18 +137,25 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            present = [vocabulary.present(text).astype("<u4").tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["label"], "present": present})
+            found = [vocabulary.present(text) for text in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "toxic": batch["label"],
+                    "present": [at.astype("<u4").tobytes() for at, _ in found],
+                    "amounts": [amounts.astype("<f4").tobytes() for _, amounts in found],
+                }
+            )
 
     sample, _, shares = labelled_sample(docs, labels, "toxic", REGRESSION_SAMPLE)
-    rows = sample.select("text", "label").mapInPandas(features, "toxic int, present binary").collect()
-    rows = sorted(map(tuple, rows))
-    learner = FollowTheRegularisedLeader(len(grams) + 1, 2, rate=0.1, absolute=1.0, squared=1.0)
+    rows = sample.select("text", "label").mapInPandas(features, "toxic int, present binary, amounts binary")
+    rows = sorted(map(tuple, rows.collect()))
+    learner = FollowTheRegularisedLeader(len(grams) + 1, 2, rate=0.1, absolute=SPARSITY, squared=1.0)
     constant = len(grams)  # a feature that every text has
     examples = []
-    for label, present in rows:
-        at = np.append(np.frombuffer(present, "<u4").astype(int), constant)
-        examples.append((at, np.append(ratios, 1.0)[at], label))
+    for label, present, amounts in rows:
+        at = np.frombuffer(present, "<u4").astype(int)
+        values = ratios[at] * np.frombuffer(amounts, "<f4")
+        examples.append((np.append(at, constant), np.append(values, 1.0), label))
     weights = learner.fit(examples, passes=4).weights()
     weights = weights[:, 1] - weights[:, 0]
     used = np.flatnonzero(weights[:-1])

@@ -67,6 +67,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(0 <= r.s < 0.3 for r in odd)
 
 
+def test_how_often_an_insult_stands_in_a_text_counts(spark):
+    """Clean documents hold one made-up insult once, toxic ones the same one five times."""
+    texts = []
+    for k in range(1200):
+        words = prose(k, 60).split()
+        for at in range(10, 60 if k % 4 == 0 else 20, 10):
+            words[at] = INSULTS[k // 4 % 3]
+        texts.append(" ".join(words))
+    docs = frame(spark, texts)
+    truth = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.train(docs, truth.where("doc_id < 1000"))
+    scores = {toxic: [model.score(texts[k]) for k in range(1000, 1200) if (k % 4 == 0) == toxic] for toxic in (True, False)}
+    assert min(scores[True]) > max(scores[False])
+
+
 def test_toxicity_without_both_classes(spark):
     docs = frame(spark, ["a", None])
     labels = docs.select("doc_id", F.lit(0).alias("toxic"))
