@@ -135,27 +135,24 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     grams, ratios = telling_grams(labelled, sizes[1] * shares[1], sizes[0] * shares[0])
     vocabulary = ToxicityModel(grams, ratios, 0.0)
 
+    constant = len(grams)  # a feature that every text has
+
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [vocabulary.present(text) for text in batch["text"]]
             yield pd.DataFrame(
                 {
                     "toxic": batch["label"],
-                    "present": [at.astype("<u4").tobytes() for at, _ in found],
-                    "amounts": [amounts.astype("<f4").tobytes() for _, amounts in found],
+                    "at": [np.append(at, constant).astype("<u4").tobytes() for at, _ in found],
+                    "features": [np.append(ratios[at] * x, 1.0).astype("<f4").tobytes() for at, x in found],
                 }
             )
 
     sample, _, shares = labelled_sample(docs, labels, "toxic", REGRESSION_SAMPLE)
-    rows = sample.select("text", "label").mapInPandas(features, "toxic int, present binary, amounts binary")
-    rows = sorted(map(tuple, rows.collect()))
+    rows = sample.select("text", "label").mapInPandas(features, "toxic int, at binary, features binary").collect()
+    # The arrays read the collected bytes in place, as a copy would double the memory.
+    examples = [(np.frombuffer(at, "<u4"), np.frombuffer(x, "<f4"), toxic) for toxic, at, x in sorted(map(tuple, rows))]
     learner = FollowTheRegularisedLeader(len(grams) + 1, 2, rate=0.1, absolute=SPARSITY, squared=1.0)
-    constant = len(grams)  # a feature that every text has
-    examples = []
-    for label, present, amounts in rows:
-        at = np.frombuffer(present, "<u4").astype(int)
-        values = ratios[at] * np.frombuffer(amounts, "<f4")
-        examples.append((np.append(at, constant), np.append(values, 1.0), label))
     weights = learner.fit(examples, passes=4).weights()
     weights = weights[:, 1] - weights[:, 0]
     used = np.flatnonzero(weights[:-1])
