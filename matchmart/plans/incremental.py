@@ -5,6 +5,10 @@ every stored one of its key, and history needn't be read again.  The comparison
 and new rows then shows which matches, teams and tournaments changed, and only their
 rows of the two marts are worked out anew.
 
+Most new rows have new keys, so the keys that were stored before are found first, by
+themselves.  They are few, and with them the stored rows stay where they are: no table
+is shuffled whole.
+
 A mark remembers up to which load time each raw table was read.  It is written last: a
 refresh that fails before that is repeated from the old mark, with the same result.
 """
@@ -45,7 +49,7 @@ STEP = "_step"  # -1 for a row that goes, 1 for one that comes
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -60,6 +64,34 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*old.columns).agg(F.sum(STEP).alias(STEP)).where(F.col(STEP) != 0)
 
 
+def row_hashes(rows: DataFrame) -> DataFrame:
+    """Each row as 128 bits, to compare rows without moving them; NULLs count, which the hash leaves out."""
+    values = [value for c in rows.columns for value in (F.col(c), F.col(c).isNull())]
+    return rows.select(*[F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (0, 1)])
+
+
+def change_counts(changes: DataFrame) -> tuple[int, int]:
+    """How many rows go and how many come."""
+    step = F.col(STEP)
+    return tuple(changes.agg(*[F.coalesce(F.sum(F.when(x > 0, x)), F.lit(0)) for x in (-step, step)]).first())
+
+
+def merged(stored: DataFrame, current: DataFrame, keys: tuple[str, ...], folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with the current row of each key that has one, and how they differ from before.
+
+    Both sides hold one row per key.
+    """
+    old, new = stored.select(*keys), current.select(*keys)
+    known = _stored(old.join(new, _same(old, new, keys), "left_semi"), folder)
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(known, _same(rows, known, keys), how)
+
+    changed = _stored(difference(part(stored, "left_semi"), part(current, "left_semi")), folder)
+    changes = changed.union(part(current, "left_anti").withColumn(STEP, F.lit(1)))
+    return part(stored, "left_anti").union(current), changes
+
+
 class StoredWarehouse:
     """The dimensions, facts and marts stored as tables of ``database``, with their load marks.
 
@@ -110,50 +142,48 @@ class StoredWarehouse:
             name: rows.where(F.col("ingested_at") >= F.lit(marks[name])) if marks.get(name) else rows
             for name, rows in raw.items()
         }
-        changes, tables = {}, {}
+        folder = f"{self.root}/changes"
+        changes, tables, counts = {}, {}, {}
         for table, name in DIMENSIONS.items():
             keys, columns = RAW_TABLES[name].keys, RAW_TABLES[name].model_columns
             current = latest_per_key(loaded[name].select(*RAW_TABLES[name].columns), keys).select(*columns)
-            stored = self[table]
-            known = stored.join(current, _same(stored, current, keys), "left_semi")
-            changes[table] = _stored(difference(known, current), f"{self.root}/changes")
-            gone = changes[table].where(F.col(STEP) < 0).select(*keys)
-            kept = stored.join(gone, _same(stored, gone, keys), "left_anti")
-            tables[table] = kept.union(changes[table].where(F.col(STEP) > 0).drop(STEP))
-        changed = [table for table in DIMENSIONS if not changes[table].isEmpty()]
-        self.publish({table: tables[table] for table in changed})
+            tables[table], changes[table] = merged(self[table], _stored(current, folder), keys, folder)
+            counts[table] = change_counts(changes[table])
+        self.publish({table: tables[table] for table in DIMENSIONS if any(counts[table])})
 
         marts = {
-            "mart_team_match_results": self._team_results(changes),
-            "mart_tournament_activity": self._activity(changes),
+            "mart_team_match_results": self._team_results(changes, folder),
+            "mart_tournament_activity": self._activity(changes, folder),
         }
         for table, (kept, old, new) in marts.items():
-            new = _stored(new, f"{self.root}/changes")
-            changes[table] = _stored(difference(old, new), f"{self.root}/changes")
+            new = _stored(new, folder)
+            counts[table] = change_counts(difference(row_hashes(old), row_hashes(new)))
             tables[table] = kept.union(new)
-        self.publish({table: tables[table] for table in MARTS if not changes[table].isEmpty()})
+        self.publish({table: tables[table] for table in MARTS if any(counts[table])})
         self.remember(loaded, marks)
-        return self._report(changes)
+        rows = [(table, *counted, self[table].count()) for table, counted in counts.items()]
+        return self.spark.createDataFrame(rows, REPORT)
 
-    def _team_results(self, changes: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _team_results(self, changes: Mapping[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Rows that stay, and those of changed matches and teams, before and after."""
-        matches = changes["fact_matches"].select("match_id").distinct().withColumn("_match", F.lit(True))
-        teams = changes["dim_teams"].select("team_id").distinct().withColumn("_team", F.lit(True))
-        stored, fact = self["mart_team_match_results"], self["fact_matches"]
+        facts, stored = changes["fact_matches"], self["mart_team_match_results"]
+        matches = _stored(facts.where(F.col(STEP) < 0).select("match_id"), folder).withColumn("_match", F.lit(True))
+        teams = _stored(changes["dim_teams"].select("team_id").distinct(), folder).withColumn("_team", F.lit(True))
         marked = stored.join(matches, _same(stored, matches, ("match_id",)), "left").join(
             teams, stored["team_id"] == teams["team_id"], "left"
         )
         rows = marked.select(*[stored[c] for c in stored.columns], "_match", "_team")
         affected = F.col("_match").isNotNull() | F.col("_team").isNotNull()
-        sides = int_match_opponents(fact.join(matches, _same(fact, matches, ("match_id",)), "left_semi"))
+        sides = int_match_opponents(facts.where(F.col(STEP) > 0))
         of_teams = rows.where("_match is null and _team").select(*sides.columns)
         new = mart_team_match_results(sides.union(of_teams), self["dim_teams"])
         return rows.where(~affected).select(*stored.columns), rows.where(affected).select(*stored.columns), new
 
-    def _activity(self, changes: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _activity(self, changes: Mapping[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Rows that stay, and those of tournaments with a change to them, their matches or teams."""
         facts = ("dim_tournaments", "fact_matches", "fact_tournament_team_participation")
         touched = reduce(DataFrame.union, [changes[name].select("tournament_id") for name in facts]).distinct()
+        touched = _stored(touched, folder)
 
         def part(table: str, how: str = "left_semi") -> DataFrame:
             return self[table].join(touched, _same(self[table], touched, ("tournament_id",)), how)
@@ -162,14 +192,6 @@ class StoredWarehouse:
         new = tournament_activity(tournaments, team_counts(teams), matches)
         return part("mart_tournament_activity", "left_anti"), part("mart_tournament_activity"), new
 
-    def _report(self, changes: Mapping[str, DataFrame]) -> DataFrame:
-        rows = []
-        for table, rows_changed in changes.items():
-            step = F.col(STEP)
-            sums = [F.coalesce(F.sum(F.when(x > 0, x)), F.lit(0)) for x in (-step, step)]
-            rows.append((table, *rows_changed.agg(*sums).first(), self[table].count()))
-        return self.spark.createDataFrame(rows, REPORT)
-
 
 # Reference SQL for DuckDB: each table before and after the later rows came.
 _TABLES = {

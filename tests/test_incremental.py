@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from matchmart import jobs
-from matchmart.plans.incremental import TABLE_CHANGES_SINCE_2025_SQL, StoredWarehouse
+from matchmart.plans.incremental import TABLE_CHANGES_SINCE_2025_SQL, StoredWarehouse, change_counts, merged, row_hashes
 from matchmart.plans.models import DIMENSIONS, MARTS, Models
 from tests.conftest import assert_same_rows, duck
 from tests.rows import LOAD_1, LOAD_2, match, raw
@@ -79,3 +79,27 @@ def test_first_rows_come_after_an_empty_start(spark, scratch_dir):
 
 def test_changes_since_a_cutoff_match_reference_sql(spark, sf001):
     assert_same_rows(jobs.refresh_incremental(spark, sf001), duck(sf001).execute(TABLE_CHANGES_SINCE_2025_SQL).fetchall())
+
+
+def test_stored_rows_are_not_shuffled_for_a_few_changed_keys(spark, scratch_dir):
+    def rows(first, last, name):
+        return spark.range(first, last).select(F.col("id").alias("k"), F.repeat(F.concat(F.lit(name), "id"), 20).alias("text"))
+
+    rows(0, 5000, "old").write.parquet(f"{scratch_dir}/old")
+    rows(4990, 9990, "new").write.parquet(f"{scratch_dir}/new")
+    stored, current = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("old", "new"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        table, changes = merged(stored, current, ("k",), scratch_dir)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert change_counts(changes) == (10, 5000)
+        assert table.count() == 9990
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_row_hashes_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)], "x string, y string")
+    assert row_hashes(rows).distinct().count() == 5
