@@ -42,6 +42,8 @@ PARTS = 64
 SHIFT = np.uint64(64 - CELL_BITS)
 #: Frequencies are told apart in so many steps from one to twice as much.
 STEPS = 8
+#: A text is aligned with so many of those before it in a bucket, and after it, at most.
+NEIGHBOURS = 32
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -206,10 +208,16 @@ def early_runs(texts: DataFrame) -> DataFrame:
         return pd.DataFrame([early(x) for x in words], columns=["size", "runs"])
 
     rows = texts.select("node", "component", "members", parsed("words").alias("early")).select(
-        "node", "component", "members", "early.size", F.posexplode("early.runs").alias("at", "bucket")
+        "node",
+        "component",
+        "members",
+        "early.size",
+        F.posexplode("early.runs").alias("at", "bucket"),
+        "early.runs",
     )
     reach = F.floor((F.col("size") - F.col("at")) / MATCHED - F.col("size") + ROUNDING)
-    return rows.withColumn("reach", reach.cast("int")).drop("at")
+    following = F.get("runs", F.col("at") + 1)
+    return rows.withColumns({"reach": reach.cast("int"), "next": following}).drop("at", "runs")
 
 
 def with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -228,6 +236,24 @@ def still_apart(placed: DataFrame) -> DataFrame:
     return rows.withColumn("mixed", F.max("minor").over(bucket)).where("mixed").drop("members", "mixed")
 
 
+def neighbour_pairs(placed: DataFrame) -> DataFrame:
+    """Texts of different components that stand close together in a bucket, ordered by their next early run.
+
+    Texts that share that run too are more similar than others of the bucket.  A text thus
+    meets a few of the likeliest members of a large component, however large it is.
+    """
+    before = Window.partitionBy("bucket").orderBy("next", "node").rowsBetween(-NEIGHBOURS, -1)
+    near = F.collect_list(F.struct("node", "component", "size", "reach")).over(before)
+    apart = F.filter(
+        "near",
+        lambda other: (other["component"] != F.col("component"))
+        & (other["size"] <= F.col("reach"))
+        & (F.col("size") <= other["reach"]),
+    )
+    met = placed.withColumn("near", near).select("node", F.explode(apart).alias("other"))
+    return met.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
+
+
 def pairs_apart(placed: DataFrame) -> DataFrame:
     """All pairs of texts in different components that can be similar enough."""
     a, b = placed.where("minor").alias("a"), placed.alias("b")
@@ -239,17 +265,20 @@ def pairs_apart(placed: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` of the distinct texts that have near copies.
 
-    Leaders link most copies, first by sketches and then by early runs, so that few pairs
-    are left for the search of all.
+    Leaders link most copies, first by sketches and then by early runs, where neighbours
+    link those that are too far from a leader, so that few pairs are left for the search of all.
     """
-    links = saved(linked(leader_pairs(sketch_buckets(texts), folder), texts), folder)
-    found = components(links, folder)
+    found = components(saved(linked(leader_pairs(sketch_buckets(texts), folder), texts), folder), folder)
+
+    def extended(pairs: DataFrame) -> DataFrame:
+        """The components found so far, joined where one of the pairs links them."""
+        joined = found.toDF("a", "b").union(linked(pairs, texts))
+        return components(saved(joined, folder), folder)
+
     placed = saved(still_apart(early_runs(with_components(texts.select("node", "words"), found))), folder)
-    pairs = leader_pairs(placed, folder).union(leader_pairs(placed.where("minor"), folder)).distinct()
-    links = links.union(saved(linked(pairs, texts), folder))
-    found = components(links, folder)
+    found = extended(leader_pairs(placed, folder).union(neighbour_pairs(placed)).distinct())
     placed = saved(still_apart(with_components(placed.drop("component", "minor"), found)), folder)
-    return components(links.union(saved(linked(pairs_apart(placed), texts), folder)), folder)
+    return extended(pairs_apart(placed))
 
 
 def classes(rows: DataFrame) -> DataFrame:

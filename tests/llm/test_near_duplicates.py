@@ -6,7 +6,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from matchmart.llm.components import components
-from matchmart.llm.near_duplicates import aligned_similarity, near_duplicate_classes, without_near_duplicates
+from matchmart.llm.near_duplicates import (
+    NEIGHBOURS,
+    aligned_similarity,
+    near_duplicate_classes,
+    neighbour_pairs,
+    without_near_duplicates,
+)
 from matchmart.llm.shingles import by_occurrence, shingles, word_hashes
 from tests.llm.documents import ODD_TEXTS, frame, prose
 
@@ -111,3 +117,12 @@ def test_components_equal_brute_force(spark, scratch_dir):
     pairs = [(pick.randrange(200), pick.randrange(200)) for _ in range(120)] + [(k, k + 1) for k in range(200, 260)]
     found = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long"), scratch_dir).collect()}
     assert found == {k: least for k, least in enumerate(union(pairs, 261)) if least != k}
+
+
+def test_a_text_meets_few_members_of_a_large_component(spark):
+    layout = "bucket long, next long, node long, component long, size int, reach int"
+    members = [(1, k // 10, k, 0, 100, 125) for k in range(1000)]
+    apart = [(1, 50, 5000, 5000, 100, 125), (1, 50, 6000, 6000, 200, 250)]  # the second is too long for all others
+    pairs = neighbour_pairs(spark.createDataFrame(members + apart, layout)).collect()
+    assert {p.a for p in pairs} == {5000}
+    assert {p.b for p in pairs} == set(range(510 - NEIGHBOURS, 510)) | set(range(510, 510 + NEIGHBOURS - 1))
