@@ -31,6 +31,14 @@ def stars(edges: DataFrame, upward: bool) -> DataFrame:
     return tied.where("a <> b").distinct()
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one edge, to a node ``b`` that has none of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(2).alias("weight")).union(
+        edges.select("b", F.lit(1)).distinct()
+    )
+    return not ends.groupBy("node").agg(F.sum("weight").alias("weight")).where("weight > 2").count()
+
+
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component``, the least node it is linked with, from edges ``a`` and ``b``.
 
@@ -38,10 +46,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     halves the distance to the least node at least, so few passes do.
     """
     edges = edges.where("a <> b").select("a", "b").distinct()
-    before = None
     while True:
         edges = saved(stars(stars(edges, upward=True), upward=False), folder)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if are_stars(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from matchmart.llm.components import components
+from matchmart.llm.components import are_stars, components
 from matchmart.llm.near_duplicates import (
     NEIGHBOURS,
     aligned_similarity,
@@ -126,3 +126,13 @@ def test_a_text_meets_few_members_of_a_large_component(spark):
     pairs = neighbour_pairs(spark.createDataFrame(members + apart, layout)).collect()
     assert {p.a for p in pairs} == {5000}
     assert {p.b for p in pairs} == set(range(510 - NEIGHBOURS, 510)) | set(range(510, 510 + NEIGHBOURS - 1))
+
+
+def test_only_stars_are_finished_components(spark):
+    for edges, finished in (
+        ([(2, 1), (3, 1), (5, 4)], True),
+        ([], True),
+        ([(2, 1), (3, 2)], False),
+        ([(3, 1), (3, 2)], False),
+    ):
+        assert are_stars(spark.createDataFrame(edges, "a long, b long")) == finished
