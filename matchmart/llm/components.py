@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def saved(frame: DataFrame, folder: str) -> DataFrame:
-    """The rows, read back from a new table in ``folder``, so that lost executors cost no rework."""
+def saved(frame: DataFrame, folder: str, level: int = 3) -> DataFrame:
+    """The rows, read back from a new table in ``folder``, so that lost executors cost no rework.
+
+    A higher ``level`` of compression takes less disk and more time.
+    """
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.option("compression", "zstd").parquet(path)
+    frame.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -28,6 +28,10 @@ from matchmart.llm.components import saved
 from matchmart.llm.shingles import mixed
 
 ROUNDS = 6
+#: Sequences that are compressed together on their way to a shard, at most.
+TOGETHER = 32
+#: Of zstd; beyond it, token ids hardly get smaller.
+COMPRESSION_LEVEL = 5
 
 
 def places(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -54,7 +58,7 @@ class Layout:
     """How sequences are stored: two bytes a token, so ids stay below 65,536."""
 
     length: int = 2048  # tokens of a sequence
-    per_shard: int = 8192  # sequences of a shard
+    per_shard: int = 8192  # sequences of a shard, which a task holds in memory
 
     @property
     def stride(self) -> int:
@@ -108,6 +112,21 @@ def sequences(docs: DataFrame, vocabulary: bytes, layout: Layout) -> DataFrame:
     return rows.withColumn("task", F.spark_partition_id())
 
 
+def blocks(batches: Iterator[pd.DataFrame], layout: Layout) -> Iterator[pd.DataFrame]:
+    """Sequences with the same ``shard``, compressed together: they take less room than one by one.
+
+    ``batches`` have ``place`` and ``tokens`` and are in the order of places.
+    """
+    codec = pa.Codec("zstd", compression_level=COMPRESSION_LEVEL)
+    for batch in batches:
+        rows = []
+        for shard, bound in batch.groupby(batch["place"] // layout.per_shard):
+            for k in range(0, len(bound), TOGETHER):
+                block = bound.iloc[k : k + TOGETHER]
+                rows.append((shard, block["place"].to_numpy(), codec.compress(b"".join(block["tokens"]), asbytes=True)))
+        yield pd.DataFrame(rows, columns=["shard", "places", "tokens"])
+
+
 def shard_path(folder: str, shard: int) -> str:
     return f"{folder.rstrip('/')}/shard-{shard:08}.bin"
 
@@ -120,7 +139,7 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int, layo
     of its bytes there, and its ``doc_ids``.  No document makes no shard and no row.
     """
     folder = folder.rstrip("/")
-    stored = saved(sequences(docs, vocabulary, layout), f"{folder}/sequences")
+    stored = saved(sequences(docs, vocabulary, layout), f"{folder}/sequences", COMPRESSION_LEVEL)
     # As many rows as there were tasks, which the session keeps track of anyway.
     sizes = sorted(map(tuple, stored.groupBy("task").count().collect()))
     starts = dict(zip([task for task, _ in sizes], np.cumsum([0] + [n for _, n in sizes]).tolist(), strict=False))
@@ -130,39 +149,41 @@ def write_shards(docs: DataFrame, vocabulary: bytes, folder: str, key: int, layo
     def placed(task: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(places((task.map(starts) + number).to_numpy(), total, key))
 
-    @F.pandas_udf("binary")
-    def compressed(tokens: pd.Series) -> pd.Series:
-        return tokens.map(lambda x: pa.compress(x, "zstd", asbytes=True))
-
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A task has one shard, its sequences in order; a repeated task writes the same file."""
-        store, out, path = None, None, ""
+        """A task has one shard; a repeated task writes the same file."""
+        shard, contents = None, None
         for batch in batches:
-            for shard, rows in batch.groupby("shard", sort=True):
-                if path != shard_path(folder, shard):
-                    if out:
-                        out.close()
-                        store.move(part, target)
-                    path = shard_path(folder, shard)
-                    store, target = fs.FileSystem.from_uri(path)
-                    part = f"{target}.{uuid.uuid4().hex}"
-                    out = store.open_output_stream(part)
-                out.write(b"".join(pa.decompress(x, layout.stride, "zstd", asbytes=True) for x in rows["tokens"]))
-            yield batch[["place", "shard", "offset", "doc_ids"]]
-        if out:
-            out.close()
+            for shard, found, tokens in zip(batch["shard"], batch["places"], batch["tokens"], strict=True):
+                first = shard * layout.per_shard
+                if contents is None:
+                    contents = np.zeros((min(layout.per_shard, total - first), layout.stride), np.uint8)
+                raw = pa.decompress(tokens, len(found) * layout.stride, "zstd")
+                contents[found - first] = np.frombuffer(raw, np.uint8).reshape(-1, layout.stride)
+        if contents is not None:
+            store, target = fs.FileSystem.from_uri(shard_path(folder, shard))
+            part = f"{target}.{uuid.uuid4().hex}"
+            with store.open_output_stream(part) as out:
+                out.write(contents)
             store.move(part, target)
+            yield pd.DataFrame({"shard": [shard]})
 
     shards = max(1, -(-total // layout.per_shard))
-    ordered = (
-        stored.withColumn("place", placed("task", "number"))
-        .withColumn("shard", F.floor(F.col("place") / layout.per_shard))
+    ordered = stored.withColumn("place", placed("task", "number"))
+    (
+        ordered.select("place", "tokens")
+        .sortWithinPartitions("place")
+        .mapInPandas(lambda batches: blocks(batches, layout), "shard int, places array<long>, tokens binary")
+        .repartitionById(shards, F.col("shard"))
+        .mapInPandas(written, "shard int")
+        .count()
+    )
+    index = (
+        ordered.withColumn("shard", F.floor(F.col("place") / layout.per_shard))
         .withColumn("offset", F.col("place") % layout.per_shard * layout.stride)
-        .select("place", "shard", "offset", "doc_ids", compressed("tokens").alias("tokens"))
+        .select("place", "shard", "offset", "doc_ids")
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("place")
     )
-    index = ordered.mapInPandas(written, "place long, shard long, offset long, doc_ids array<long>")
     return saved(index, f"{folder}/index")
 
 

@@ -4,6 +4,8 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -112,6 +114,22 @@ def test_shards_hold_every_token_once(spark, scratch_dir):
     assert sorted(found) == expected
 
 
+def test_sequences_of_a_shard_are_compressed_together():
+    layout = training_order.Layout(length=256, per_shard=50)
+    encoder = training_order.encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = (encoder.encode_to_numpy(prose(k, 300)).astype(np.uint16) for k in range(120))
+    sequences = [ids[: layout.length].tobytes() for ids in texts]
+    batches = (pd.DataFrame({"place": range(k, k + 60), "tokens": sequences[k : k + 60]}) for k in (0, 60))
+    blocks = pd.concat(training_order.blocks(batches, layout))
+    assert np.concatenate(blocks["places"].tolist()).tolist() == list(range(120))
+    for shard, places, tokens in blocks.itertuples(index=False):
+        assert set(places // layout.per_shard) == {shard}
+        raw = pa.decompress(tokens, len(places) * layout.stride, "zstd", asbytes=True)
+        assert raw == b"".join(sequences[place] for place in places)
+    one_by_one = sum(len(pa.compress(x, "zstd", asbytes=True)) for x in sequences)
+    assert blocks["tokens"].map(len).sum() < 0.85 * one_by_one
+
+
 def test_no_documents_make_no_sequences(spark, scratch_dir):
     index = training_order.write_shards(frame(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"), scratch_dir, key=1)
     assert index.count() == 0 and not len(training_order.read_sequences(scratch_dir, 0, 5))
